@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import gold, silver
+from tessera.plans import checks, gold, reports, silver
 from tessera.sources.tables import read_bronze, read_table
 
 
@@ -84,3 +84,174 @@ def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fact row with all customer and product attributes."""
     return star(spark, tables_dir).flat()
+
+
+# Integrity and quality checks -------------------------------------------------
+
+def orphan_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose customer key finds no dimension row (empty = the key holds)."""
+    s = star(spark, tables_dir)
+    return checks.orphan_facts(s.fact_sales, s.dim_customers, "customer_key")
+
+
+def orphan_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose product key finds no dimension row (empty = the key holds)."""
+    s = star(spark, tables_dir)
+    return checks.orphan_facts(s.fact_sales, s.dim_products, "product_key")
+
+
+def gender_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct CRM/ERP/merged gender combinations, sorted."""
+    return checks.gender_reconciliation(customer_enrichment(spark, tables_dir))
+
+
+def dimension_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Natural keys of the dimensions that are NULL or repeated."""
+    s = star(spark, tables_dir)
+    return checks.dimension_key_check(s.dim_customers, s.dim_products)
+
+
+def measure_repair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many order lines each measure and date repair changed."""
+    return checks.measure_repair_summary(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def sales_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of the three compact date columns of the order lines."""
+    return checks.sales_date_quality(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def date_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean order lines whose dates are out of order."""
+    return checks.date_order_violations(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def code_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw code values of the coded columns with their standard values and counts."""
+    return checks.code_value_profile(
+        read_table(spark, tables_dir, "crm_cust_info"), read_table(spark, tables_dir, "crm_prd_info"),
+        read_table(spark, tables_dir, "erp_cust_az12"), read_table(spark, tables_dir, "erp_loc_a101"))
+
+
+def key_conformance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well conformed ERP customer ids match CRM customer numbers."""
+    s = silver_tables(spark, tables_dir)
+    return checks.key_conformance_report(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def duplicate_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw order lines sent more than once, with their multiplicity."""
+    return checks.duplicate_sales_lines(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def customer_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CRM ids with several raw rows and whether the newest is ambiguous."""
+    return checks.customer_version_conflicts(read_table(spark, tables_dir, "crm_cust_info"))
+
+
+def product_history_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product versions with tied starts, bad source ends or shared short keys."""
+    return checks.product_history_anomalies(read_table(spark, tables_dir, "crm_prd_info"))
+
+
+def unmatched_category_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product category ids without a category row."""
+    return checks.unmatched_category_ids(silver_products(spark, tables_dir),
+                                         silver_categories(spark, tables_dir))
+
+
+def fact_line_multiplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines that the star joins turn into several fact rows."""
+    s = silver_tables(spark, tables_dir)
+    st = gold.build_star(s)
+    return checks.fact_line_multiplication(s["crm_sales_details"], st.dim_products,
+                                           st.dim_customers)
+
+
+# Reports ---------------------------------------------------------------------
+
+def report_sales_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly amount, quantity, distinct orders and customers."""
+    return reports.report_sales_monthly(fact_sales(spark, tables_dir))
+
+
+def report_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dimension customer: orders, amount, quantity, first and last order."""
+    s = star(spark, tables_dir)
+    return reports.report_customers(s.dim_customers, s.fact_sales)
+
+
+def pareto_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products ranked by amount with cumulative share and the 80% set."""
+    return reports.pareto(fact_sales(spark, tables_dir), "product_key")
+
+
+def pareto_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers ranked by amount with cumulative share and the 80% set."""
+    return reports.pareto(fact_sales(spark, tables_dir), "customer_key")
+
+
+def category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by category and subcategory with subtotals and a grand total."""
+    return reports.category_rollup(sales_flat(spark, tables_dir))
+
+
+def country_gender_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue cube over customer country and gender."""
+    return reports.country_gender_cube(sales_flat(spark, tables_dir))
+
+
+def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per order with its lines, amount, quantity, date and customers."""
+    return reports.order_totals(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def shipping_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipping days and late share per order month."""
+    return reports.shipping_lead_time(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def customer_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and customers by age band."""
+    return reports.customer_age_bands(sales_flat(spark, tables_dir))
+
+
+def running_customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact row with its customer's running amount."""
+    return reports.running_customer_revenue(fact_sales(spark, tables_dir))
+
+
+def monthly_revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month revenue growth."""
+    return reports.monthly_revenue_growth(fact_sales(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention of first-order-month cohorts."""
+    return reports.customer_cohort_retention(fact_sales(spark, tables_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New and returning customers and their revenue per month."""
+    return reports.new_vs_returning_customers(fact_sales(spark, tables_dir))
+
+
+def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five products by revenue in each category."""
+    return reports.top_n_per_group(sales_flat(spark, tables_dir), "category", "product_number", 5)
+
+
+def top_customers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten customers by revenue in each country."""
+    return reports.top_n_per_group(sales_flat(spark, tables_dir), "country", "customer_id", 10)
+
+
+def sales_product_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order line with the product version valid on its order date."""
+    return reports.sales_product_asof(silver_sales(spark, tables_dir),
+                                      silver_products(spark, tables_dir))
+
+
+def product_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product version: previous cost, change and version number."""
+    return reports.product_cost_history(read_table(spark, tables_dir, "crm_prd_info"))

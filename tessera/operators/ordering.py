@@ -32,11 +32,12 @@ def _tag_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 def with_positions(df: DataFrame, order: Sequence[Column], position: str,
                    running_sums: dict[str, Column] | None = None,
-                   label: str = "positions") -> DataFrame:
+                   label: str = "positions", with_totals: bool = False) -> DataFrame:
     """Add ``position`` (1..N, gap-free) in the total order ``order``.
 
     ``running_sums`` maps output names to columns whose inclusive running sum
-    along the same order is wanted.  Rows tied on every order column get
+    along the same order is wanted; with ``with_totals`` each row also gets
+    the grand total of each, as ``{name}_total``.  Rows tied on every order column get
     distinct positions in an unspecified order, so pass a total order when
     the numbering must be reproducible.
     """
@@ -61,7 +62,9 @@ def with_positions(df: DataFrame, order: Sequence[Column], position: str,
         _PART,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_off_{name}")
-          for name in running_sums])
+          for name in running_sums],
+        *[F.coalesce(F.sum(f"_tot_{name}").over(Window.partitionBy()), F.lit(0))
+          .alias(f"{name}_total") for name in (running_sums if with_totals else {})])
     out = tagged.join(F.broadcast(offsets), _PART)
     out = out.withColumn(position, F.col("_off_n") + F.col(_LOCAL) + 1)
     for name in running_sums:
