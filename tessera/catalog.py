@@ -9,8 +9,12 @@ scheduled run would use (load time, thresholds).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.plans import checks, gold, reports, silver
+from tessera.plans import checks, gold, loads, reports, silver
+from tessera.session import new_scratch_path
+from tessera.sources import feeds
+from tessera.sources.sinks import TableStore
 from tessera.sources.tables import read_bronze, read_table
 
 
@@ -255,3 +259,61 @@ def sales_product_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product version: previous cost, change and version number."""
     return reports.product_cost_history(read_table(spark, tables_dir, "crm_prd_info"))
+
+
+# Feeds and layer loads --------------------------------------------------------
+
+def _store(spark: SparkSession) -> TableStore:
+    """A fresh warehouse root in the cluster's scratch folder."""
+    return TableStore(spark, new_scratch_path(spark, "warehouse"))
+
+
+def csv_scan_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the CRM customer feed, text kept exactly as sent."""
+    return feeds.scan_feed(read_table(spark, tables_dir, "feed_lines"), "crm_cust_info")
+
+
+def csv_scan_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the product feed, dates and date-times read as timestamps."""
+    return feeds.scan_feed(read_table(spark, tables_dir, "feed_lines"), "crm_prd_info")
+
+
+def csv_scan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the sales-details feed, dates kept as integers."""
+    return feeds.scan_feed(read_table(spark, tables_dir, "feed_lines"), "crm_sales_details")
+
+
+def csv_reject_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines that cannot be loaded, with their target table and reason."""
+    return feeds.rejected_lines(feeds.classify_lines(read_table(spark, tables_dir, "feed_lines")))
+
+
+def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the six CSV feeds into bronze tables and report one audit row per table."""
+    audit = loads.load_bronze(_store(spark), read_table(spark, tables_dir, "feed_lines"))
+    return loads.audit_frame(spark, audit).select(
+        "layer", "table_name", F.col("rows").alias("rows_loaded"),
+        F.col("rejected").alias("rows_rejected"), "status")
+
+
+def load_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the six silver tables from the typed source tables; one audit row each."""
+    audit = loads.load_silver(_store(spark), bronze=read_bronze(spark, tables_dir))
+    return loads.audit_frame(spark, audit).select(
+        "layer", "table_name", F.col("rows").alias("rows_written"), "status")
+
+
+def load_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the star schema from one silver snapshot; one audit row per gold table."""
+    store = _store(spark)
+    loads.load_silver(store, bronze=read_bronze(spark, tables_dir))
+    audit = loads.load_gold(store)
+    return loads.audit_frame(spark, audit).select(
+        "layer", "table_name", F.col("rows").alias("rows_written"), "status")
+
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run feed lines through bronze, silver and gold; one audit row per table."""
+    audit = loads.warehouse_refresh(_store(spark), read_table(spark, tables_dir, "feed_lines"))
+    return loads.audit_frame(spark, audit).select("layer", "table_name", "rows", "rejected",
+                                                  "status")

@@ -83,17 +83,18 @@ def clean_products(raw: DataFrame, as_of: dt.datetime | None = None) -> DataFram
     return stamp(product_rules(product_intervals(raw)), as_of)
 
 
-def sales_rules(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def sales_rules(df: DataFrame, extra: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
     """Parse the compact dates and repair amount and price from the raw values.
 
-    All expressions read the raw columns, in one projection.
+    All expressions read the raw columns, in one projection.  With ``strict``
+    an impossible calendar date raises instead of becoming NULL.
     """
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     return df.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
-        parse_compact_date(F.col("sls_order_dt")).alias("sls_order_dt"),
-        parse_compact_date(F.col("sls_ship_dt")).alias("sls_ship_dt"),
-        parse_compact_date(F.col("sls_due_dt")).alias("sls_due_dt"),
+        parse_compact_date(F.col("sls_order_dt"), strict).alias("sls_order_dt"),
+        parse_compact_date(F.col("sls_ship_dt"), strict).alias("sls_ship_dt"),
+        parse_compact_date(F.col("sls_due_dt"), strict).alias("sls_due_dt"),
         repaired_amount(s, q, p).alias("sls_sales"),
         q.cast("int").alias("sls_quantity"),
         repaired_price(s, q, p).alias("sls_price"),
