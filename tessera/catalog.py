@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans import checks, gold, loads, reports, silver
+from tessera.plans import checks, gold, incremental, loads, reports, silver
 from tessera.session import new_scratch_path
 from tessera.sources import feeds
 from tessera.sources.sinks import TableStore
@@ -317,3 +317,28 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit = loads.warehouse_refresh(_store(spark), read_table(spark, tables_dir, "feed_lines"))
     return loads.audit_frame(spark, audit).select("layer", "table_name", "rows", "rejected",
                                                   "status")
+
+
+# Incremental maintenance ------------------------------------------------------
+
+def incremental_customer_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean customers after merging every change batch (equals a full reload)."""
+    return incremental.merge_customers(
+        spark, new_scratch_path(spark, "customer-merge"),
+        read_table(spark, tables_dir, "crm_cust_info"),
+        read_table(spark, tables_dir, "cust_info_updates"), per_batch=False)
+
+
+def incremental_product_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean product history after merging every version batch (equals a full reload)."""
+    return incremental.merge_products(
+        spark, new_scratch_path(spark, "product-merge"),
+        read_table(spark, tables_dir, "crm_prd_info"),
+        read_table(spark, tables_dir, "prd_info_updates"), per_batch=False)
+
+
+def sales_batch_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales built by appending arriving lines per arrival day, resends dropped."""
+    store = incremental.SalesAppend(spark, new_scratch_path(spark, "sales-append"))
+    store.append(read_table(spark, tables_dir, "sales_arrivals"))
+    return store.table()
