@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans import checks, gold, incremental, loads, reports, silver
+from tessera.plans import analytics, checks, gold, incremental, loads, reports, silver
 from tessera.session import new_scratch_path
 from tessera.sources import feeds
 from tessera.sources.sinks import TableStore
@@ -342,3 +342,57 @@ def sales_batch_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = incremental.SalesAppend(spark, new_scratch_path(spark, "sales-append"))
     store.append(read_table(spark, tables_dir, "sales_arrivals"))
     return store.table()
+
+
+# Analytics -------------------------------------------------------------------
+
+def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per order month."""
+    return analytics.approx_distinct_customers_monthly(
+        read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate amount percentiles per product line."""
+    return analytics.approx_amount_quantiles(silver_sales(spark, tables_dir),
+                                             silver_products(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products on at least one percent of all order lines."""
+    return analytics.approx_top_products(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def sales_sample_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A ten percent sample of clean order lines, the same rate in every month."""
+    return analytics.sales_sample_by_month(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product sets bought together in at least 20 orders."""
+    return analytics.frequent_product_sets(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def basket_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs bought together in at least 5 orders, with support and confidence."""
+    return analytics.basket_product_pairs(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def sales_amount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines above ten times their product's median amount."""
+    return analytics.sales_amount_anomalies(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM scores and segments of buying customers."""
+    return analytics.customer_segments(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-month quantity forecast per product from a 12-month trend."""
+    return analytics.demand_forecast(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def refresh_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed refresh keeps tables readable; the rerun equals a clean run."""
+    return loads.rerun_after_failure(_store(spark), read_table(spark, tables_dir, "feed_lines"))

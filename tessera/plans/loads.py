@@ -169,3 +169,47 @@ def warehouse_refresh(store: TableStore, feed_lines: DataFrame,
     except LoadError as exc:
         raise LoadError(str(exc), audit + exc.audit) from exc
     return audit
+
+
+WAREHOUSE_TABLES = ([("bronze", t) for t in TABLE_ORDER] + [("silver", t) for t in TABLE_ORDER]
+                    + [("gold", t) for t in GOLD_TABLES])
+
+
+def rerun_after_failure(store: TableStore, feed_lines: DataFrame,
+                        as_of: dt.datetime | None = None) -> DataFrame:
+    """Show that a failed refresh leaves readable tables and a rerun repairs them.
+
+    Runs a clean refresh, then a refresh with strict date parsing (which
+    fails on the first impossible sales date, if there is one), checks that
+    every table is still readable, reruns the normal refresh and compares
+    each table with the clean run.  Returns one row per table.
+    """
+    spark = store.spark
+    warehouse_refresh(store, feed_lines, as_of)
+    clean_versions = {key: store.current_version(*key) for key in WAREHOUSE_TABLES}
+    statuses: dict[tuple[str, str], str] = {}
+    try:
+        for row in warehouse_refresh(store, feed_lines, as_of, strict_dates=True):
+            statuses[(row.layer, row.table_name)] = row.status
+    except LoadError as exc:
+        for row in exc.audit:
+            statuses[(row.layer, row.table_name)] = row.status
+    readable = {}
+    for key in WAREHOUSE_TABLES:
+        try:
+            store.read(*key).limit(1).collect()
+            readable[key] = True
+        except Exception:
+            readable[key] = False
+    warehouse_refresh(store, feed_lines, as_of)
+    out = []
+    for layer, table in WAREHOUSE_TABLES:
+        now = store.read(layer, table)
+        before = spark.read.parquet(
+            f"{store.root}/{layer}/{table}/v={clean_versions[(layer, table)]}")
+        same = now.exceptAll(before).isEmpty() and before.exceptAll(now).isEmpty()
+        out.append((layer, table, statuses.get((layer, table), "not run"),
+                    readable[(layer, table)], now.count(), same))
+    return spark.createDataFrame(
+        out, "layer string, table_name string, status_in_failed_run string, "
+             "readable_during_failure boolean, rows_after_rerun long, same_as_clean_run boolean")
