@@ -52,7 +52,7 @@ class SalesStream:
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def start(self, arrivals: DataFrame, available_now: bool = True) -> StreamingQuery:
-        writer = (arrivals.writeStream.foreachBatch(self._process)
+        writer = (arrivals.writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", self.checkpoint))
         if available_now:
             writer = writer.trigger(availableNow=True)
@@ -62,8 +62,9 @@ class SalesStream:
         """Process everything available now, then stop."""
         run_available(self.start(arrivals))
 
-    def _process(self, batch: DataFrame, epoch: int) -> None:
-        if self.epochs.done(epoch):
+    def process(self, batch: DataFrame, epoch: int, force: bool = False) -> None:
+        """Apply one micro-batch; an epoch already recorded is skipped unless ``force``."""
+        if not force and self.epochs.done(epoch):
             return
         rows = (batch.withColumn("line_key", line_key())
                 .withColumn("arrival_day", F.to_date("received_at"))).persist()
