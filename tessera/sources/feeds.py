@@ -129,3 +129,35 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 def scan_feed(lines: DataFrame, table: str) -> DataFrame:
     """Typed scan of one feed: file, line_no and the table's columns per accepted line."""
     return typed_rows(classify_lines(lines), table, with_position=True)
+
+
+def read_feed_lines(spark, path: str) -> DataFrame:
+    """Read raw CSV feed files as (file, line_no, line) rows, in parallel.
+
+    Lines are split on LF only, so a carriage return stays part of its line
+    as the parsing rules expect.  Line numbers are exact even when a large
+    file is split over many tasks: each task numbers the lines of its split,
+    the splits' line counts (one small row per split) become offsets, and the
+    tagged lines are written once to the scratch folder so that both passes
+    see the same rows.
+    """
+    from pyspark.sql import Window
+
+    from tessera.session import materialize
+
+    raw = (spark.read.option("lineSep", "\n").text(path)
+           .select(F.col("_metadata.file_path").alias("file"),
+                   F.col("_metadata.file_block_start").alias("_split"),
+                   F.spark_partition_id().alias("_part"),
+                   F.monotonically_increasing_id().alias("_id"),
+                   F.col("value").alias("line")))
+    tagged = materialize(raw, "feed-files")
+    splits = tagged.groupBy("file", "_split").agg(F.count(F.lit(1)).alias("_n"),
+                                                  F.min("_id").alias("_first"))
+    before = Window.partitionBy("file").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select("file", "_split", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (tagged.join(offsets, ["file", "_split"])
+            .select("file", (F.col("_off") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
+                    "line"))

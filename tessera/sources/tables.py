@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.cleanse import conform
 from tessera.schemas import BRONZE, TABLE_ORDER
 
 
@@ -13,9 +14,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The six typed source tables, with their declared column order."""
-    out = {}
-    for name in TABLE_ORDER:
-        df = read_table(spark, folder, name)
-        out[name] = df.select(*[f.name for f in BRONZE[name].fields])
-    return out
+    """The six typed source tables, fitted to their declared column order and types.
+
+    Text width is enforced where raw text arrives (the CSV feeds, which set
+    over-long lines aside); already-typed extracts are taken as they are.
+    """
+    return {name: conform(read_table(spark, folder, name), BRONZE[name], text_width=None)
+            for name in TABLE_ORDER}

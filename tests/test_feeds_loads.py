@@ -93,3 +93,24 @@ def test_gold_keys_agree_with_stored_dimensions(spark, data_root, scratch):
     dangling = fact.where(F.col("customer_key").isNotNull()).join(dim, "customer_key", "left_anti")
     assert dangling.count() == 0
     assert spark.table("fact_sales").count() == fact.count()
+
+
+def test_feed_files_round_trip_with_exact_line_numbers(spark, data_root, scratch):
+    import os
+    rows = spark.read.parquet(f"{data_root}/odd/feed_lines.parquet").collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r.file, []).append((r.line_no, r.line))
+    for name, lines in files.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as handle:
+            handle.write("\n".join(text for _, text in sorted(lines)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        got = feeds.read_feed_lines(spark, f"{scratch}/*/*.csv").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    prefix = len("file:" + scratch) + 1
+    assert {(r.file[prefix:], r.line_no, r.line) for r in got} == \
+        {(r.file, r.line_no, r.line) for r in rows}

@@ -82,3 +82,17 @@ def test_whole_years(spark):
     out = [r.a for r in df.select(whole_years(F.col("b"), F.lit(dt.date(2015, 1, 1))).alias("a"))
            .collect()]
     assert out == [25, 24, 14]
+
+
+def test_conform_checks_types_and_width(spark):
+    import pytest
+    from pyspark.sql import types as T
+
+    from tessera.operators.cleanse import conform
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    ok = spark.createDataFrame([("12", "x"), (None, None)], "a string, b string")
+    assert [tuple(r) for r in conform(ok, schema).collect()] == [(12, "x"), (None, None)]
+    with pytest.raises(Exception):
+        conform(spark.createDataFrame([("1x", "y")], "a string, b string"), schema).collect()
+    with pytest.raises(Exception):
+        conform(spark.createDataFrame([("1", "y" * 51)], "a string, b string"), schema).collect()
