@@ -396,3 +396,8 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed refresh keeps tables readable; the rerun equals a clean run."""
     return loads.rerun_after_failure(_store(spark), read_table(spark, tables_dir, "feed_lines"))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five products per customer that the customer has not bought yet (ALS)."""
+    return analytics.product_recommendations(read_table(spark, tables_dir, "crm_sales_details"))

@@ -119,3 +119,29 @@ def test_segments_cover_each_buying_customer_once(spark, data_root):
     assert seg.count() == seg.select("customer_id").distinct().count()
     scores = seg.agg(F.min("r_score"), F.max("r_score"), F.min("f_score"), F.max("m_score")).first()
     assert scores[0] >= 1 and scores[1] <= 5 and scores[2] >= 1 and scores[3] <= 5
+
+
+def test_recommendations_beat_random_on_held_out_purchases(spark, data_root):
+    raw = _sales(spark, data_root).where(F.col("sls_cust_id").isNotNull()
+                                         & F.col("sls_prd_key").isNotNull())
+    key = F.upper(F.rtrim("sls_prd_key"))
+    pairs = raw.select(F.col("sls_cust_id").alias("c"), key.alias("p")).distinct()
+    # Hold out, per customer with at least three products, the product with the
+    # greatest hash; train on every line of the other products.
+    ranked = pairs.withColumn("h", F.xxhash64("c", "p")).withColumn(
+        "n", F.count("*").over(__import__("pyspark.sql").sql.Window.partitionBy("c")))
+    held = ranked.where(F.col("n") >= 3).groupBy("c").agg(F.max_by("p", "h").alias("p"))
+    train = raw.join(held, (F.col("sls_cust_id") == F.col("c")) & (key == F.col("p")),
+                     "left_anti")
+    recs = analytics.product_recommendations(train, k=5, max_iter=5)
+    bought = {(r.c, r.p) for r in train.select(F.col("sls_cust_id").alias("c"),
+                                               key.alias("p")).distinct().collect()}
+    got = recs.collect()
+    assert all((r.customer_id, r.product_key) not in bought for r in got)
+    per_customer = Counter(r.customer_id for r in got)
+    assert max(per_customer.values()) <= 5
+    hits = {(r.customer_id, r.product_key) for r in got}
+    held_rows = held.collect()
+    hit_rate = sum((r.c, r.p) in hits for r in held_rows) / len(held_rows)
+    n_items = pairs.select("p").distinct().count()
+    assert hit_rate > 2 * 5 / n_items
