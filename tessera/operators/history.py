@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import neighbours_in_group
+
 
 def require_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows whose key columns hold a NULL."""
@@ -42,12 +44,15 @@ def close_validity_intervals(df: DataFrame, partition: Column, start: str, end:
     Versions of one ``partition`` value are ordered by ``start`` (then the
     tie-breakers); a version ends the day before the next one starts and the
     last one stays open (NULL).  The source end value is discarded.  ``start``
-    may be a timestamp; the end is a date.
+    may be a timestamp; the end is a date.  The next start is found through
+    global positions, so a key with a huge history is spread over many tasks.
     """
-    w = Window.partitionBy(partition).orderBy(
-        F.col(start).asc_nulls_first(), *[F.col(t).asc_nulls_first() for t in tie_breakers])
-    nxt = F.lead(F.col(start)).over(w)
-    return df.withColumn(end, F.date_sub(nxt.cast("date"), 1))
+    order = [F.col(start).asc_nulls_first(), *[F.col(t).asc_nulls_first() for t in tie_breakers]]
+    cols = df.columns
+    with_next = neighbours_in_group(df, partition, order, start, lead="_next_start",
+                                    label="validity")
+    return with_next.withColumn(end, F.date_sub(F.col("_next_start").cast("date"), 1)) \
+        .select(*cols)
 
 
 def current_versions(df: DataFrame, end: str) -> DataFrame:

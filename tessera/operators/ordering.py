@@ -84,3 +84,40 @@ def assign_surrogate_key(df: DataFrame, key: str, order: Sequence[Column],
     cols = df.columns
     out = with_positions(df, order, key, label=label)
     return out.select(F.col(key).cast("long").alias(key), *cols)
+
+
+def neighbours_in_group(df: DataFrame, group: Column, order: Sequence[Column],
+                        value: str, lead: str | None = None, lag: str | None = None,
+                        rank: str | None = None, label: str = "neighbours") -> DataFrame:
+    """Next and previous ``value`` within each group, and the row's rank in its group.
+
+    Equivalent to ``lead``/``lag``/``row_number`` over a window partitioned
+    by ``group`` and ordered by ``order``, but no group is ever held by one
+    task: rows get global positions in (group, order) over range partitions,
+    and neighbours are equi-joins on the unique position.  NULL groups form
+    one group, as in a window.
+    """
+    keyed = df.withColumn("_grp", group)
+    ranked = with_positions(keyed, [F.col("_grp").asc_nulls_first(), *order], "_pos",
+                            label=label)
+    out = ranked
+    if lead:
+        nxt = ranked.select((F.col("_pos") - 1).alias("_pos"), F.col("_grp").alias("_ng"),
+                            F.col(value).alias("_nv"))
+        out = out.join(nxt, "_pos", "left").withColumn(
+            lead, F.when(F.col("_grp").eqNullSafe(F.col("_ng")), F.col("_nv"))) \
+            .drop("_ng", "_nv")
+    if lag:
+        prv = ranked.select((F.col("_pos") + 1).alias("_pos"), F.col("_grp").alias("_pg"),
+                            F.col(value).alias("_pv"))
+        out = out.join(prv, "_pos", "left").withColumn(
+            lag, F.when(F.col("_grp").eqNullSafe(F.col("_pg")), F.col("_pv"))) \
+            .drop("_pg", "_pv")
+    if rank:
+        # One row per group: the group's first position.  The join is on the
+        # group key, with one row per key on the small side.
+        first = ranked.groupBy("_grp").agg(F.min("_pos").alias("_first"))
+        out = out.join(first, out["_grp"].eqNullSafe(first["_grp"]), "left") \
+            .drop(first["_grp"]) \
+            .withColumn(rank, (F.col("_pos") - F.col("_first") + 1).cast("int")).drop("_first")
+    return out.drop("_grp", "_pos")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import month_start, months_between_starts, whole_years
 from tessera.functions.text import key_norm
-from tessera.operators.ordering import with_positions
+from tessera.operators.ordering import neighbours_in_group, with_positions
 from tessera.plans.silver import sales_rules
 
 
@@ -260,13 +260,19 @@ def sales_product_asof(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_cost_history(raw_products: DataFrame) -> DataFrame:
-    """Per version: previous version's cost, the change, and the version number."""
-    w = Window.partitionBy(key_norm(F.col("prd_key"))).orderBy(
-        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first())
+    """Per version: previous version's cost, the change, and the version number.
+
+    Versions of a raw key (normalised) are ordered by raw start, then id; the
+    neighbours come from global positions, so no key is held by one task.
+    """
     cost = F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int")
-    prev = F.lag(cost).over(w)
-    return raw_products.select(
+    versions = raw_products.select("prd_id", "prd_key", "prd_start_dt", cost.alias("prd_cost"))
+    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+    linked = neighbours_in_group(versions, key_norm(F.col("prd_key")), order, "prd_cost",
+                                 lag="previous_cost", rank="version_no", label="cost-history")
+    return linked.select(
         "prd_id", F.substring(F.col("prd_key"), 7, 1 << 30).alias("prd_key"),
-        F.col("prd_start_dt").cast("date").alias("prd_start_dt"), cost.alias("prd_cost"),
-        prev.alias("previous_cost"), (cost - prev).cast("int").alias("cost_change"),
-        F.row_number().over(w).cast("int").alias("version_no"))
+        F.col("prd_start_dt").cast("date").alias("prd_start_dt"), "prd_cost",
+        F.col("previous_cost").cast("int").alias("previous_cost"),
+        (F.col("prd_cost") - F.col("previous_cost")).cast("int").alias("cost_change"),
+        "version_no")

@@ -45,3 +45,19 @@ def test_latest_per_key_prefers_dates_over_nulls(spark):
     df = spark.createDataFrame(rows, "id int, d date, x string")
     out = {r.id: r.x for r in latest_per_key(df, "id", ["d"]).collect()}
     assert out[1] == "b" and out[2] == "d" and out[3] in ("e", "f")
+
+
+def test_neighbours_match_window_functions_with_a_hot_group(spark):
+    from tessera.operators.ordering import neighbours_in_group
+    rng = random.Random(11)
+    # One group holds half of the rows; NULL is a group of its own.
+    rows = [(("hot" if i % 2 else f"g{rng.randint(0, 40)}") if i % 97 else None,
+             rng.randint(0, 500), i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, v int, id int").repartition(9)
+    order = [F.col("v").asc(), F.col("id").asc()]
+    got = neighbours_in_group(df, F.col("g"), order, "v", lead="nxt", lag="prv", rank="rk")
+    w = Window.partitionBy("g").orderBy(*order)
+    expected = df.select("id", F.lead("v").over(w).alias("nxt"), F.lag("v").over(w).alias("prv"),
+                         F.row_number().over(w).alias("rk"))
+    assert {r.id: (r.nxt, r.prv, r.rk) for r in got.collect()} == \
+        {r.id: (r.nxt, r.prv, r.rk) for r in expected.collect()}
