@@ -277,7 +277,8 @@ class SalesAppend:
             first = first.join(earlier, "line_key", "left_anti")
         clean = sales_rules(first, extra=("received_at", "arrival_day", "line_key"))
         clean = materialize(clean, "sales-append")
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (clean.repartition("arrival_day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("arrival_day").parquet(self.path))
         read = rows.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("lines_read"))
         added = clean.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("lines_appended"))

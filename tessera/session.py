@@ -51,8 +51,7 @@ def scratch_root(spark: SparkSession) -> str:
             "store intermediate tables on a cluster")
     root = tempfile.mkdtemp(prefix="tessera-scratch-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:

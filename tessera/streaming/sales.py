@@ -50,6 +50,7 @@ class SalesStream:
         self.daily_path = f"{self.root}/daily_arrivals"
         self.epochs = EpochLog(spark, f"{self.root}/_epochs")
         self.checkpoint = f"{self.root}/_checkpoint"
+        self._has_lines = False
 
     def start(self, arrivals: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = (arrivals.writeStream.foreachBatch(self.process)
@@ -76,8 +77,9 @@ class SalesStream:
 
     def _apply(self, rows: DataFrame, epoch: int) -> None:
         spark = self.spark
+        # One small row per arrival day of the batch: written as one file.
         (rows.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("lines_received"))
-         .withColumn("epoch", F.lit(epoch))
+         .withColumn("epoch", F.lit(epoch)).coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(self.arrivals))
         earliest = latest_per_key(
@@ -86,14 +88,21 @@ class SalesStream:
             "line_key", ["_e"]).drop("_e")
         clean = sales_rules(earliest, extra=("received_at", "arrival_day", "line_key")) \
             .withColumn("order_bucket", _order_bucket(F.col("sls_order_dt")))
-        buckets = [r[0] for r in clean.select("order_bucket").distinct().collect()]
-        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
-        if path_exists(spark, self.lines):
+        # The order months and arrival days the batch touches (a few values).
+        touched = (sales_rules(rows, extra=("arrival_day",))
+                   .select(_order_bucket(F.col("sls_order_dt")).alias("b"), "arrival_day")
+                   .distinct().collect())
+        buckets = sorted({r["b"] for r in touched})
+        days = sorted({r["arrival_day"] for r in touched})
+        self._has_lines = self._has_lines or path_exists(spark, self.lines)
+        if self._has_lines:
             stored = spark.read.parquet(self.lines) \
                 .where(F.col("order_bucket").isin(*buckets)).select("line_key")
             clean = clean.join(stored, "line_key", "left_anti")
-        (clean.withColumn("epoch", F.lit(epoch)).write.mode("append")
-         .partitionBy("order_bucket", "epoch").parquet(self.lines))
+        # Lines of one order month go to one task, so each month of each
+        # epoch is one file rather than one file per task.
+        (clean.withColumn("epoch", F.lit(epoch)).repartition("order_bucket")
+         .write.mode("append").partitionBy("order_bucket", "epoch").parquet(self.lines))
         self._refresh_monthly(buckets)
         self._refresh_daily(days)
 
@@ -106,7 +115,7 @@ class SalesStream:
             F.coalesce(F.sum(F.col("sls_sales").cast("long")), F.lit(0)).alias("total_amount"),
             F.count(F.lit(1)).alias("line_count"),
             F.count_distinct("sls_ord_num").alias("order_count"))
-        (monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (monthly.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("order_bucket").parquet(self.monthly_path))
 
     def _refresh_daily(self, days: list) -> None:
@@ -129,7 +138,7 @@ class SalesStream:
             F.coalesce(F.col("new_lines"), F.lit(0)).cast("long").alias("new_lines"),
             F.coalesce(F.col("order_count"), F.lit(0)).cast("long").alias("order_count"),
             F.coalesce(F.col("new_amount"), F.lit(0)).cast("long").alias("new_amount"))
-        (daily.withColumn("day", F.col("arrival_day").cast("string"))
+        (daily.withColumn("day", F.col("arrival_day").cast("string")).coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.daily_path))
 
