@@ -65,6 +65,8 @@ def with_positions(df: DataFrame, order: Sequence[Column], position: str,
           for name in running_sums],
         *[F.coalesce(F.sum(f"_tot_{name}").over(Window.partitionBy()), F.lit(0))
           .alias(f"{name}_total") for name in (running_sums if with_totals else {})])
+    # The offsets hold one row per range, at most the number of shuffle
+    # partitions, so broadcasting them is bounded by configuration, not data.
     out = tagged.join(F.broadcast(offsets), _PART)
     out = out.withColumn(position, F.col("_off_n") + F.col(_LOCAL) + 1)
     for name in running_sums:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import month_start, months_between_starts
 from tessera.functions.text import key_norm
 from tessera.operators.history import current_versions
+from tessera.operators.joins import broadcast_if_small
 from tessera.plans.silver import sales_rules
 
 
@@ -132,8 +133,8 @@ def basket_product_pairs(raw_sales: DataFrame, min_orders: int = 5) -> DataFrame
         F.col("freq").alias("pair_orders"))
     a = singles.select(F.col("_item").alias("_a"), F.col("_orders").alias("_na"))
     c = singles.select(F.col("_item").alias("_b"), F.col("_orders").alias("_nb"))
-    joined = (pairs.join(F.broadcast(a), F.col("product_a") == F.col("_a"))
-              .join(F.broadcast(c), F.col("product_b") == F.col("_b")))
+    joined = (pairs.join(broadcast_if_small(a), F.col("product_a") == F.col("_a"))
+              .join(broadcast_if_small(c), F.col("product_b") == F.col("_b")))
     return joined.select(
         "product_a", "product_b", "pair_orders",
         (F.col("pair_orders") / F.lit(float(n))).alias("support"),
