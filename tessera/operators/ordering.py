@@ -23,8 +23,14 @@ _LOW_BITS = 1 << 33  # monotonically_increasing_id keeps the row index in its lo
 
 
 def _tag_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    return (df.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
+    # A random last sort key lets the range partitioner split rows that are
+    # equal in every order column (a large group of copies); only such
+    # indistinguishable rows are reordered by it.
+    ordered = [*order, F.col("_tie")]
+    return (df.withColumn("_tie", F.rand(42))
+            .repartitionByRange(*ordered)
+            .sortWithinPartitions(*ordered)
+            .drop("_tie")
             .withColumn(_PART, F.spark_partition_id())
             .withColumn(_LOCAL, F.monotonically_increasing_id()
                         - F.col(_PART).cast("long") * F.lit(_LOW_BITS)))

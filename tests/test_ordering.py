@@ -61,3 +61,14 @@ def test_neighbours_match_window_functions_with_a_hot_group(spark):
                          F.row_number().over(w).alias("rk"))
     assert {r.id: (r.nxt, r.prv, r.rk) for r in got.collect()} == \
         {r.id: (r.nxt, r.prv, r.rk) for r in expected.collect()}
+
+
+def test_copies_of_one_row_are_spread_over_ranges(spark):
+    # Made-up input: a third of the rows are copies of one row.
+    rows = [(1, "same")] * 3000 + [(i, f"r{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(8)
+    out = with_positions(df, [F.col("a"), F.col("b")], "pos")
+    assert sorted(r.pos for r in out.collect()) == list(range(1, 9001))
+    from tessera.operators.ordering import _tag_ranges
+    sizes = _tag_ranges(df, [F.col("a"), F.col("b")]).groupBy("_range_id").count().collect()
+    assert max(r["count"] for r in sizes) < 3000
