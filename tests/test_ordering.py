@@ -70,5 +70,10 @@ def test_copies_of_one_row_are_spread_over_ranges(spark):
     out = with_positions(df, [F.col("a"), F.col("b")], "pos")
     assert sorted(r.pos for r in out.collect()) == list(range(1, 9001))
     from tessera.operators.ordering import _tag_ranges
-    sizes = _tag_ranges(df, [F.col("a"), F.col("b")]).groupBy("_range_id").count().collect()
-    assert max(r["count"] for r in sizes) < 3000
+    # Small test data would be coalesced into one range; keep every range.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = _tag_ranges(df, [F.col("a"), F.col("b")]).groupBy("_range_id").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) < 3000
