@@ -76,12 +76,12 @@ def _run_layer(layer: str, steps: list[tuple[str, Callable[[], tuple[int, int]]]
 def load_bronze(store: TableStore, feed_lines: DataFrame) -> list[AuditRow]:
     """Parse the six CSV feeds into typed bronze tables; bad lines are quarantined.
 
-    Lines are classified once and staged by target table, so each bronze
-    table reads only its own lines.  Rejected lines go to
+    Lines are classified once and staged in one folder per target table
+    (no shuffle), so each bronze table reads only its own lines.  Rejected lines go to
     ``bronze/rejected_lines`` with file, line number and reason.
     """
-    classified = materialize(
-        feeds.classify_lines(feed_lines).repartition("table_name"), "feed-lines")
+    classified = materialize(feeds.classify_lines(feed_lines), "feed-lines",
+                             partition_by=["table_name"])
     store.write(feeds.rejected_lines(classified), "bronze", "rejected_lines")
     rejected = {r["table_name"]: r["n"] for r in
                 feeds.rejected_lines(classified).groupBy("table_name")

@@ -59,7 +59,7 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/tessera/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in the scratch folder and read it back.
 
     This cuts the lineage so that later passes see exactly the same rows even
@@ -68,5 +68,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     sources.
     """
     path = new_scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
