@@ -18,12 +18,21 @@ from tessera.sources.sinks import TableStore
 from tessera.sources.tables import read_bronze, read_table
 
 
-def silver_tables(spark: SparkSession, tables_dir: str, as_of=None) -> dict[str, DataFrame]:
-    """The six silver tables cleansed from the typed source tables."""
-    bronze = read_bronze(spark, tables_dir)
+def silver_tables(spark: SparkSession, tables_dir: str, as_of=None,
+                  names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """Silver tables cleansed from the typed source tables (all six, or ``names``).
+
+    Only the requested tables are built, since building product history
+    already runs a job.
+    """
+    bronze = read_bronze(spark, tables_dir, names)
     return {name: silver.CLEANERS[name](df, as_of) for name, df in bronze.items()}
 
 
+CUSTOMER_TABLES = ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")
+PRODUCT_TABLES = ("crm_prd_info", "erp_px_cat_g1v2")
+
+
 def star(spark: SparkSession, tables_dir: str, as_of=None) -> gold.Star:
     return gold.build_star(silver_tables(spark, tables_dir, as_of))
 
@@ -64,19 +73,19 @@ def silver_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean customers with ERP birth date, gender and country, before merging."""
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, names=CUSTOMER_TABLES)
     return gold.enrich_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer dimension with a gap-free surrogate key."""
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, names=CUSTOMER_TABLES)
     return gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current products with their category, with a gap-free surrogate key."""
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, names=PRODUCT_TABLES)
     return gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
@@ -139,7 +148,7 @@ def code_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_conformance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well conformed ERP customer ids match CRM customer numbers."""
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, names=CUSTOMER_TABLES)
     return checks.key_conformance_report(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 

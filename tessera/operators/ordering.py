@@ -94,18 +94,43 @@ def assign_surrogate_key(df: DataFrame, key: str, order: Sequence[Column],
     return out.select(F.col(key).cast("long").alias(key), *cols)
 
 
+# Largest group that a window may hold in one task.
+WINDOW_GROUP_LIMIT = 1_000_000
+
+
 def neighbours_in_group(df: DataFrame, group: Column, order: Sequence[Column],
                         value: str, lead: str | None = None, lag: str | None = None,
-                        rank: str | None = None, label: str = "neighbours") -> DataFrame:
+                        rank: str | None = None, label: str = "neighbours",
+                        window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Next and previous ``value`` within each group, and the row's rank in its group.
 
     Equivalent to ``lead``/``lag``/``row_number`` over a window partitioned
-    by ``group`` and ordered by ``order``, but no group is ever held by one
-    task: rows get global positions in (group, order) over range partitions,
-    and neighbours are equi-joins on the unique position.  NULL groups form
-    one group, as in a window.
+    by ``group`` and ordered by ``order``.  One aggregation measures the
+    largest group first.  If it holds at most ``window_limit`` rows the window
+    itself is used; otherwise no group may be held by one task, so rows get
+    global positions in (group, order) over range partitions and neighbours
+    are equi-joins on the unique position.  NULL groups form one group, as
+    in a window.
     """
     keyed = df.withColumn("_grp", group)
+    largest = keyed.groupBy("_grp").agg(F.count(F.lit(1)).alias("_n")) \
+        .agg(F.max("_n")).first()[0]
+    if largest is None or largest <= window_limit:
+        w = Window.partitionBy("_grp").orderBy(*order)
+        out = keyed
+        if lead:
+            out = out.withColumn(lead, F.lead(value).over(w))
+        if lag:
+            out = out.withColumn(lag, F.lag(value).over(w))
+        if rank:
+            out = out.withColumn(rank, F.row_number().over(w).cast("int"))
+        return out.drop("_grp")
+    return _neighbours_by_position(keyed, order, value, lead, lag, rank, label)
+
+
+def _neighbours_by_position(keyed: DataFrame, order: Sequence[Column], value: str,
+                            lead: str | None, lag: str | None, rank: str | None,
+                            label: str) -> DataFrame:
     ranked = with_positions(keyed, [F.col("_grp").asc_nulls_first(), *order], "_pos",
                             label=label)
     out = ranked

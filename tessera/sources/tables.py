@@ -13,11 +13,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_bronze(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_bronze(spark: SparkSession, folder: str,
+                names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     """The six typed source tables, fitted to their declared column order and types.
 
     Text width is enforced where raw text arrives (the CSV feeds, which set
     over-long lines aside); already-typed extracts are taken as they are.
     """
     return {name: conform(read_table(spark, folder, name), BRONZE[name], text_width=None)
-            for name in TABLE_ORDER}
+            for name in (names or TABLE_ORDER)}

@@ -55,12 +55,15 @@ def test_neighbours_match_window_functions_with_a_hot_group(spark):
              rng.randint(0, 500), i) for i in range(4000)]
     df = spark.createDataFrame(rows, "g string, v int, id int").repartition(9)
     order = [F.col("v").asc(), F.col("id").asc()]
-    got = neighbours_in_group(df, F.col("g"), order, "v", lead="nxt", lag="prv", rank="rk")
     w = Window.partitionBy("g").orderBy(*order)
     expected = df.select("id", F.lead("v").over(w).alias("nxt"), F.lag("v").over(w).alias("prv"),
                          F.row_number().over(w).alias("rk"))
-    assert {r.id: (r.nxt, r.prv, r.rk) for r in got.collect()} == \
-        {r.id: (r.nxt, r.prv, r.rk) for r in expected.collect()}
+    want = {r.id: (r.nxt, r.prv, r.rk) for r in expected.collect()}
+    # A limit below the hot group's size forces the position-based path.
+    for limit in (100, 10_000):
+        got = neighbours_in_group(df, F.col("g"), order, "v", lead="nxt", lag="prv", rank="rk",
+                                  window_limit=limit)
+        assert {r.id: (r.nxt, r.prv, r.rk) for r in got.collect()} == want
 
 
 def test_copies_of_one_row_are_spread_over_ranges(spark):
