@@ -113,7 +113,10 @@ def neighbours_in_group(df: DataFrame, group: Column, order: Sequence[Column],
     in a window.
     """
     keyed = df.withColumn("_grp", group)
-    largest = keyed.groupBy("_grp").agg(F.count(F.lit(1)).alias("_n")) \
+    # No group can exceed the limit when the whole input does not (a bounded
+    # read); otherwise the largest group is measured.
+    small = df.limit(window_limit + 1).count() <= window_limit
+    largest = None if small else keyed.groupBy("_grp").agg(F.count(F.lit(1)).alias("_n")) \
         .agg(F.max("_n")).first()[0]
     if largest is None or largest <= window_limit:
         w = Window.partitionBy("_grp").orderBy(*order)
