@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tessera.streaming import alerts
 from tessera.streaming.common import file_stream, run_available
