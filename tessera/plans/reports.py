@@ -244,17 +244,35 @@ def top_n_per_group(flat: DataFrame, group: str, item: str, n: int) -> DataFrame
 def sales_product_asof(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each clean line with the product version valid on its order date.
 
-    Versions join on the normalised short key, then the validity range is
-    checked in the join condition; lines without a version keep NULLs.
+    A range join, bucketed by month: every version is listed under each order
+    month its validity covers (open versions up to the last order month), and
+    lines join on (normalised short key, order month) before the exact range
+    check.  A line therefore meets only the versions valid in its month, not
+    a key's whole history; lines without a version keep NULLs.
     """
+    od = F.col("sls_order_dt")
+    last = sales.agg(F.max(month_start(od))).first()[0]
     versions = products.select(
         key_norm(F.col("prd_key")).alias("_vk"), "prd_id",
         F.col("prd_cost").alias("version_cost"), F.col("prd_start_dt").alias("version_start"),
         F.col("prd_end_dt").alias("_vend"))
-    od = F.col("sls_order_dt")
-    cond = ((key_norm(F.col("sls_prd_key")) == F.col("_vk")) & (F.col("version_start") <= od)
+    if last is None:
+        months = versions.withColumn("_vm", F.lit(None).cast("date")).limit(0)
+    else:
+        first_month = month_start(F.col("version_start"))
+        last_month = F.least(F.coalesce(month_start(F.col("_vend")), F.lit(last)), F.lit(last))
+        # Versions that can match some line: a start, an end not before the
+        # start, and a start not after the last order month.
+        usable = (F.col("version_start").isNotNull()
+                  & (F.col("_vend").isNull() | (F.col("_vend") >= F.col("version_start")))
+                  & (first_month <= F.lit(last)))
+        months = versions.where(usable).withColumn(
+            "_vm", F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))))
+    cond = ((key_norm(F.col("sls_prd_key")) == F.col("_vk"))
+            & (month_start(od) == F.col("_vm"))
+            & (F.col("version_start") <= od)
             & (F.col("_vend").isNull() | (F.col("_vend") >= od)))
-    return sales.join(versions, cond, "left").select(
+    return sales.join(months, cond, "left").select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", od.alias("order_date"), "sls_sales",
         "sls_quantity", "prd_id", "version_cost", "version_start")
 
