@@ -51,9 +51,25 @@ def audit_frame(spark: SparkSession, rows: list[AuditRow]) -> DataFrame:
     return spark.createDataFrame([tuple(asdict(r).values()) for r in rows], AUDIT_SCHEMA)
 
 
-def _run_layer(layer: str, steps: list[tuple[str, Callable[[], tuple[int, int]]]]
-               ) -> list[AuditRow]:
-    """Run (table, step) pairs in order; a step returns (rows, rejected)."""
+def record_audit(store: TableStore, rows: list[AuditRow]) -> None:
+    """Append audit rows, with the time of the run, to the store's audit table."""
+    if rows:
+        audit_frame(store.spark, rows).withColumn("run_at", F.localtimestamp()) \
+            .coalesce(1).write.mode("append").parquet(f"{store.root}/_audit")
+
+
+def read_audit(store: TableStore) -> DataFrame:
+    """Every audit row recorded under the store."""
+    return store.spark.read.parquet(f"{store.root}/_audit")
+
+
+def _run_layer(layer: str, steps: list[tuple[str, Callable[[], tuple[int, int]]]],
+               store: TableStore | None = None) -> list[AuditRow]:
+    """Run (table, step) pairs in order; a step returns (rows, rejected).
+
+    With ``store`` the layer's audit rows are recorded there, also when a
+    step fails (before the error is raised).
+    """
     audit: list[AuditRow] = []
     failure: Exception | None = None
     for table, step in steps:
@@ -68,6 +84,8 @@ def _run_layer(layer: str, steps: list[tuple[str, Callable[[], tuple[int, int]]]
             failure = exc
             audit.append(AuditRow(layer, table, "failed", None, 0, time.monotonic() - start,
                                   f"{type(exc).__name__}: {str(exc)[:2000]}"))
+    if store is not None:
+        record_audit(store, audit)
     if failure is not None:
         raise LoadError(f"{layer} load failed: {failure}", audit) from failure
     return audit
@@ -93,7 +111,7 @@ def load_bronze(store: TableStore, feed_lines: DataFrame) -> list[AuditRow]:
             return result.rows, int(rejected.get(table, 0))
         return run
 
-    return _run_layer("bronze", [(t, step(t)) for t in TABLE_ORDER])
+    return _run_layer("bronze", [(t, step(t)) for t in TABLE_ORDER], store)
 
 
 def load_silver(store: TableStore, as_of: dt.datetime | None = None,
@@ -115,7 +133,7 @@ def load_silver(store: TableStore, as_of: dt.datetime | None = None,
             return store.write(clean, "silver", table).rows, 0
         return run
 
-    return _run_layer("silver", [(t, step(t)) for t in TABLE_ORDER])
+    return _run_layer("silver", [(t, step(t)) for t in TABLE_ORDER], store)
 
 
 def load_gold(store: TableStore) -> list[AuditRow]:
@@ -142,7 +160,7 @@ def load_gold(store: TableStore) -> list[AuditRow]:
         return store.write(df, "gold", "fact_sales").rows, 0
 
     audit = _run_layer("gold", [("dim_customers", dim_customers),
-                                ("dim_products", dim_products), ("fact_sales", fact)])
+                                ("dim_products", dim_products), ("fact_sales", fact)], store)
     for table in GOLD_TABLES:
         store.publish("gold", table, table)
     return audit
@@ -152,7 +170,7 @@ def store_bronze_tables(store: TableStore, tables: dict[str, DataFrame]) -> list
     """Store already-typed source tables as the bronze layer."""
     def step(table: str):
         return lambda: (store.write(tables[table], "bronze", table).rows, 0)
-    return _run_layer("bronze", [(t, step(t)) for t in TABLE_ORDER])
+    return _run_layer("bronze", [(t, step(t)) for t in TABLE_ORDER], store)
 
 
 def warehouse_refresh(store: TableStore, feed_lines: DataFrame,

@@ -43,18 +43,25 @@ class EpochLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._latest: int | None = None
 
-    def done(self, epoch: int) -> bool:
+    def _read_latest(self) -> int:
         try:
-            rows = self.spark.read.schema(_EPOCH_SCHEMA).json(self.path) \
-                .where(F.col("epoch") == epoch).limit(1).collect()
+            row = self.spark.read.schema(_EPOCH_SCHEMA).json(self.path).agg(F.max("epoch")).first()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return False
+                return -1
             raise
-        return bool(rows)
+        return -1 if row is None or row[0] is None else int(row[0])
+
+    def done(self, epoch: int) -> bool:
+        """Whether ``epoch`` was applied; epochs are applied in increasing order."""
+        if self._latest is None:
+            self._latest = self._read_latest()
+        return epoch <= self._latest
 
     def mark(self, epoch: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.spark.createDataFrame([(epoch, now)], _EPOCH_SCHEMA).coalesce(1) \
             .write.mode("append").json(self.path)
+        self._latest = max(epoch, self._latest if self._latest is not None else -1)
