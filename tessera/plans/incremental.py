@@ -282,9 +282,17 @@ class SalesAppend:
          .partitionBy("arrival_day").parquet(self.path))
         read = rows.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("lines_read"))
         added = clean.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("lines_appended"))
-        return read.join(added, "arrival_day", "left").select(
+        audit = read.join(added, "arrival_day", "left").select(
             "arrival_day", "lines_read",
             F.coalesce(F.col("lines_appended"), F.lit(0)).alias("lines_appended"))
+        # One row per processed day, kept with the time of the run.
+        audit = materialize(audit.withColumn("run_at", F.localtimestamp()), "sales-append-audit")
+        audit.coalesce(1).write.mode("append").parquet(f"{self.root}/_audit")
+        return audit.drop("run_at")
+
+    def audit(self) -> DataFrame:
+        """Every per-day audit row recorded by this table's runs."""
+        return self.spark.read.parquet(f"{self.root}/_audit")
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(

@@ -231,3 +231,55 @@ def rerun_after_failure(store: TableStore, feed_lines: DataFrame,
     return spark.createDataFrame(
         out, "layer string, table_name string, status_in_failed_run string, "
              "readable_during_failure boolean, rows_after_rerun long, same_as_clean_run boolean")
+
+
+REPORT_TABLES = ["sales_flat", "report_sales_monthly", "report_customers"]
+
+
+def load_gold_reports(store: TableStore) -> list[AuditRow]:
+    """Store the flat sales table and the two reports in the gold layer.
+
+    They are built from the stored gold tables of the same run, so their keys
+    and attributes agree with the star, and are published as views under
+    their own names.
+    """
+    from tessera.plans import reports
+
+    def star():
+        return (store.read("gold", "fact_sales"), store.read("gold", "dim_customers"),
+                store.read("gold", "dim_products"))
+
+    def flat():
+        fact, customers, products = star()
+        return store.write(gold.sales_flat(fact, customers, products), "gold", "sales_flat").rows, 0
+
+    def monthly():
+        fact, _, _ = star()
+        return store.write(reports.report_sales_monthly(fact), "gold",
+                           "report_sales_monthly").rows, 0
+
+    def per_customer():
+        fact, customers, _ = star()
+        return store.write(reports.report_customers(customers, fact), "gold",
+                           "report_customers").rows, 0
+
+    audit = _run_layer("gold", [("sales_flat", flat), ("report_sales_monthly", monthly),
+                                ("report_customers", per_customer)], store)
+    for table in REPORT_TABLES:
+        store.publish("gold", table, table)
+    return audit
+
+
+def rebuild_gold_with(store: TableStore, silver_tables: dict[str, DataFrame],
+                      as_of: dt.datetime | None = None) -> list[AuditRow]:
+    """Replace some silver tables (for example after a merge) and rebuild gold.
+
+    ``silver_tables`` maps bronze names to clean tables without the load
+    time; they are stamped, stored as new silver versions, and the star is
+    rebuilt from the resulting silver snapshot.
+    """
+    def step(table: str):
+        return lambda: (store.write(silver.stamp(silver_tables[table], as_of), "silver",
+                                    table).rows, 0)
+    audit = _run_layer("silver", [(t, step(t)) for t in TABLE_ORDER if t in silver_tables], store)
+    return audit + load_gold(store)

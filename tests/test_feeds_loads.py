@@ -118,3 +118,23 @@ def test_feed_files_round_trip_with_exact_line_numbers(spark, data_root, scratch
     prefix = len("file:" + scratch) + 1
     assert {(r.file[prefix:], r.line_no, r.line) for r in got} == \
         {(r.file, r.line_no, r.line) for r in rows}
+
+
+def test_reports_and_rebuild_after_product_merge(spark, data_root, scratch):
+    from tessera.plans import incremental
+    folder = f"{data_root}/odd"
+    store = TableStore(spark, f"{scratch}/wh")
+    bronze = {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in loads.TABLE_ORDER}
+    loads.load_silver(store, bronze=bronze)
+    loads.load_gold(store)
+    audit = loads.load_gold_reports(store)
+    assert [r.table_name for r in audit] == loads.REPORT_TABLES
+    assert spark.table("sales_flat").count() == store.read("gold", "fact_sales").count()
+    before = store.read("gold", "dim_products").count()
+    merged = incremental.merge_products(
+        spark, f"{scratch}/merge", bronze["crm_prd_info"],
+        spark.read.parquet(f"{folder}/prd_info_updates.parquet"))
+    loads.rebuild_gold_with(store, {"crm_prd_info": merged})
+    after = store.read("gold", "dim_products")
+    assert after.count() >= before
+    assert store.read("silver", "crm_prd_info").count() == merged.count()
