@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.dates import parse_compact_date
 from tessera.functions.text import key_norm
 from tessera.operators.history import current_versions
+from tessera.session import materialize
 
 DEFAULT_MAX_DELAY_DAYS = 7
 
@@ -30,14 +31,18 @@ def late_lines(arrivals: DataFrame, max_delay_days: int = DEFAULT_MAX_DELAY_DAYS
 def orphan_alerts(arrivals: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Lines whose customer is no clean customer or whose product has no current version.
 
-    ``customers`` and ``products`` are the clean (silver) tables; they are
-    reduced to distinct keys before the stream-static joins.
+    ``customers`` and ``products`` are the clean (silver) tables.  They are
+    reduced to distinct keys and written once to the scratch folder, so every
+    micro-batch joins against a stored key set instead of recomputing the
+    clean tables.
     """
-    cust_ids = customers.select(F.col("cst_id").alias("_cid")).where(
-        F.col("_cid").isNotNull()).distinct().withColumn("_known_c", F.lit(True))
-    prod_keys = current_versions(products, "prd_end_dt").select(
-        key_norm(F.col("prd_key")).alias("_pk")).where(F.col("_pk").isNotNull()).distinct() \
-        .withColumn("_known_p", F.lit(True))
+    cust_ids = materialize(
+        customers.select(F.col("cst_id").alias("_cid")).where(F.col("_cid").isNotNull())
+        .distinct().withColumn("_known_c", F.lit(True)), "alert-customer-ids")
+    prod_keys = materialize(
+        current_versions(products, "prd_end_dt").select(key_norm(F.col("prd_key")).alias("_pk"))
+        .where(F.col("_pk").isNotNull()).distinct().withColumn("_known_p", F.lit(True)),
+        "alert-product-keys")
     flagged = (arrivals
                .join(cust_ids, F.col("sls_cust_id") == F.col("_cid"), "left")
                .join(prod_keys, key_norm(F.col("sls_prd_key")) == F.col("_pk"), "left")
