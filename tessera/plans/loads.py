@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans import gold, silver
+from tessera.plans import gold, reports, silver
 from tessera.schemas import TABLE_ORDER
 from tessera.session import materialize
 from tessera.sources import feeds
@@ -243,8 +243,6 @@ def load_gold_reports(store: TableStore) -> list[AuditRow]:
     and attributes agree with the star, and are published as views under
     their own names.
     """
-    from tessera.plans import reports
-
     def star():
         return (store.read("gold", "fact_sales"), store.read("gold", "dim_customers"),
                 store.read("gold", "dim_products"))

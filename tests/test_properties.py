@@ -53,3 +53,17 @@ def test_surrogate_keys_are_one_to_n(spark):
                     (catalog.dim_products(spark, folder), "product_key")):
         keys = sorted(r[0] for r in df.select(key).collect())
         assert keys == list(range(1, len(keys) + 1))
+
+
+def test_results_do_not_depend_on_ansi_mode(spark):
+    folder = tables_dir("odd")
+    results = []
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            results.append(sorted(map(tuple, catalog.silver_sales(spark, folder)
+                                      .drop("dwh_create_date").collect()), key=repr))
+            results.append(sorted(map(tuple, catalog.csv_reject_lines(spark, folder).collect())))
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+    assert results[0] == results[2] and results[1] == results[3]
