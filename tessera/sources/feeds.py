@@ -161,3 +161,12 @@ def read_feed_lines(spark, path: str) -> DataFrame:
     return (tagged.join(offsets, ["file", "_split"])
             .select("file", (F.col("_off") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
                     "line"))
+
+
+def read_feed(spark, path: str, table: str) -> DataFrame:
+    """Typed rows of one bronze ``table`` from the CSV feed files under ``path``.
+
+    Files are matched to tables by their feed name; lines that break a rule
+    are left out here and can be listed with ``rejected_lines``.
+    """
+    return typed_rows(classify_lines(read_feed_lines(spark, path)), table)

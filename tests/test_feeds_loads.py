@@ -118,6 +118,10 @@ def test_feed_files_round_trip_with_exact_line_numbers(spark, data_root, scratch
     prefix = len("file:" + scratch) + 1
     assert {(r.file[prefix:], r.line_no, r.line) for r in got} == \
         {(r.file, r.line_no, r.line) for r in rows}
+    lines = spark.createDataFrame(rows)
+    expected = feeds.scan_feed(lines, "crm_sales_details").drop("file", "line_no")
+    typed = feeds.read_feed(spark, f"{scratch}/*/*.csv", "crm_sales_details")
+    assert typed.exceptAll(expected).isEmpty() and expected.exceptAll(typed).isEmpty()
 
 
 def test_reports_and_rebuild_after_product_merge(spark, data_root, scratch):
