@@ -93,14 +93,12 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Order lines with product and customer surrogate keys (NULL when unmatched)."""
-    prod_keys = products.select(key_norm(F.col("product_number")).alias("_pk"),
-                                F.col("product_key").alias("_product_key"))
-    cust_keys = customers.select(F.col("customer_id").alias("_cid"),
-                                 F.col("customer_key").alias("_customer_key"))
-    joined = (sales
-              .withColumn("_sk", key_norm(F.col("sls_prd_key")))
-              .join(prod_keys, F.col("_sk") == F.col("_pk"), "left")
-              .join(cust_keys, F.col("sls_cust_id") == F.col("_cid"), "left"))
+    prod_keys = products.select("product_number", F.col("product_key").alias("_product_key"))
+    cust_keys = customers.select("customer_id", F.col("customer_key").alias("_customer_key"))
+    with_product = left_lookup(sales, prod_keys, key_norm(F.col("sls_prd_key")),
+                               key_norm(F.col("product_number")), ["_product_key"])
+    joined = left_lookup(with_product, cust_keys, F.col("sls_cust_id"), F.col("customer_id"),
+                         ["_customer_key"])
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("_product_key").alias("product_key"),
