@@ -47,10 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that a document with a smaller id has too. Documents of which nothing is left stay, empty."""
     cut = F.udf(lambda text, spans: repeated_text.whole_characters(text, spans) if spans else text, "string")
-    found = repeated_text.find_repeats(docs.select(F.struct("*").alias("_row"), "doc_id", "text"))
-    text = found.select("_row", cut("text", "repeats").alias("_text"))
-    new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return text.select(*(new[name].alias(name) if name in new else F.col("_row")[name].alias(name) for name in docs.columns))
+    found = repeated_text.find_repeats(docs, found="_repeats").withColumn("text", cut("text", "_repeats"))
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from tessera.session import materialize
 
 LENGTH = 50
 GRAM = 24
+#: Documents that a task compares by itself before it passes on what is left.
+BATCH = 2000
 #: Buckets of the first digit for each shuffle partition.
 BUCKETS = 4
 _BASE = 0xD6E8FEB86659FD93
@@ -93,7 +96,9 @@ def _grouped(digits: np.ndarray, kinds: np.ndarray, documents: np.ndarray):
 
 #: Stands for several kinds of one digit.
 _SEVERAL = (1 << 48) - 1
-_ENTRY = "bucket int, settled boolean, size int, digits binary, kinds binary, documents binary"
+_ENTRY = "bucket int, settled boolean, size_ int, digits binary, kinds binary, documents binary"
+_ENTRY_TYPES = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("size_", pa.int32()),
+                          ("digits", pa.binary()), ("kinds", pa.binary()), ("documents", pa.binary())])
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -106,7 +111,7 @@ def _from_planes(data: bytes, size: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(">i8").ravel().astype(np.int64))
 
 
-def _deal(hashes: np.ndarray, kinds: np.ndarray, documents: np.ndarray, buckets: int, last: bool) -> pd.DataFrame:
+def _deal(hashes: np.ndarray, kinds: np.ndarray, documents: np.ndarray, buckets: int, last: bool) -> pa.RecordBatch:
     """Settle what a task can tell by itself, and deal the first document of each digit to its bucket."""
     digits, kinds, documents, new_digit, new_kind, several, repeated = _grouped(
         hashes, kinds & np.uint64(_SEVERAL), documents)
@@ -119,7 +124,8 @@ def _deal(hashes: np.ndarray, kinds: np.ndarray, documents: np.ndarray, buckets:
     order = np.argsort(documents[settled], kind="stable")
     if len(order):
         owners = documents[settled][order]
-        rows.append((int(owners[0] % buckets), True, len(order), b"", told[settled][order].tobytes(), _planes(owners)))
+        rows.append({"bucket": int(owners[0] % buckets), "settled": True, "size_": len(order), "digits": b"",
+                     "kinds": told[settled][order].tobytes(), "documents": _planes(owners)})
     kinds = np.where(several, np.uint64(_SEVERAL), kinds)[sent]
     digits, documents = digits[sent], documents[sent]
     bucket = ((digits >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
@@ -128,9 +134,10 @@ def _deal(hashes: np.ndarray, kinds: np.ndarray, documents: np.ndarray, buckets:
     edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
     for start, end in zip(edges, np.append(edges[1:], len(bucket))):
         part = slice(start, end)
-        rows.append((int(bucket[start]), False, int(end - start), digits[part].tobytes(),
-                     kinds[part].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes(), _planes(documents[part])))
-    return pd.DataFrame(rows, columns=["bucket", "settled", "size", "digits", "kinds", "documents"])
+        rows.append({"bucket": int(bucket[start]), "settled": False, "size_": int(end - start), "digits": digits[part].tobytes(),
+                     "kinds": kinds[part].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes(),
+                     "documents": _planes(documents[part])})
+    return pa.RecordBatch.from_pylist(rows, schema=_ENTRY_TYPES)
 
 
 def _settle(entries: pd.DataFrame, last: bool) -> pd.DataFrame:
@@ -157,15 +164,23 @@ def _settle(entries: pd.DataFrame, last: bool) -> pd.DataFrame:
 
 def _ask(entries: DataFrame, last: bool) -> DataFrame:
     """Answers by document: ``key`` and the array ``answers``."""
-    settled = entries.withColumnRenamed("size", "size_").groupBy("bucket").applyInPandas(
+    settled = entries.groupBy("bucket").applyInPandas(
         lambda bucket: _settle(bucket, last), "key long, answer long")
     return settled.groupBy("key").agg(F.collect_set("answer").alias("answers"))
 
 
-def _run_entries(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
+def _slices(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[zip]:
+    """Rows of the named columns, in batches of bounded size."""
     for batch in batches:
+        for start in range(0, batch.num_rows, BATCH):
+            part = batch.slice(start, BATCH)
+            yield zip(*(part.column(name).to_pylist() for name in columns))
+
+
+def _run_entries(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for rows in _slices(batches, "_key", "_text"):
         found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-        for key, text in zip(batch["key"], batch["text"]):
+        for key, text in rows:
             data = text.encode("utf-8", "surrogatepass")
             hashes = Hashes(data)
             firsts, ends, digits = runs(hashes, len(data))
@@ -173,10 +188,12 @@ def _run_entries(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.D
         yield _deal(*map(np.concatenate, zip(*found)), buckets, last=False)
 
 
-def _window_entries(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+def _window_entries(batches: Iterator[pa.RecordBatch], buckets: int, text_column: str) -> Iterator[pa.RecordBatch]:
+    for rows in _slices(batches, "_key", text_column, "_answers"):
         found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-        for key, text, answers in zip(batch["key"], batch["text"], batch["answers"]):
+        for key, text, answers in rows:
+            if not any(answer & 1 for answer in answers or ()):
+                continue
             data = text.encode("utf-8", "surrogatepass")
             hashes = Hashes(data)
             firsts, ends, _ = runs(hashes, len(data))
@@ -216,28 +233,26 @@ def repeated_spans(text: str, answers: list[int] | None, windows: list[int] | No
     return [(int(start), int(end)) for start, end in zip(edges[::2], edges[1::2])]
 
 
-def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``repeats`` to every row: the stretches of its UTF-8 bytes that a smaller key has too.
+def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", found: str = "repeats") -> DataFrame:
+    """Add ``found`` to every row: the stretches of its UTF-8 bytes that a smaller key has too.
 
-    ``repeats`` is an array of ``start`` and ``end`` (exclusive), empty where
-    nothing is repeated. All strings are judged on the texts as given. Keys are
-    whole numbers. Rows of one key are one document, so they don't repeat each
-    other; a row with a NULL key or text is neither searched nor searched for.
-    A column named ``repeats`` is replaced.
+    It is an array of ``start`` and ``end`` (exclusive), empty where nothing is
+    repeated. All strings are judged on the texts as given. Keys are whole
+    numbers. Rows of one key are one document, so they don't repeat each other;
+    a row with a NULL key or text is neither searched nor searched for. A
+    column named like ``found`` is replaced.
     """
-    spark = documents.sparkSession
-    buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
-    answers = materialize(_ask(texts.mapInPandas(lambda batches: _run_entries(batches, buckets), _ENTRY), last=False), "repeated-runs")
-
-    given = documents.drop("repeats").withColumn("_key", F.col(key).cast("long"))
-    told = given.join(answers.withColumnRenamed("key", "_key"), "_key", "left")
-    spread = told.where(F.exists("answers", lambda answer: answer.bitwiseAND(F.lit(1)) == 1) & F.col(text).isNotNull()) \
-        .select(F.col("_key").alias("key"), F.col(text).alias("text"), "answers")
-    windows = _ask(spread.mapInPandas(lambda batches: _window_entries(batches, buckets), _ENTRY), last=True)
+    buckets = BUCKETS * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = documents.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text")).where("_key is not null and _text is not null")
+    answers = materialize(_ask(texts.mapInArrow(lambda batches: _run_entries(batches, buckets), _ENTRY), last=False), "repeated-runs")
+
+    given = documents.drop(found).withColumn("_key", F.col(key).cast("long"))
+    told = given.join(answers.select(F.col("key").alias("_key"), F.col("answers").alias("_answers")), "_key", "left")
+    # This reads all columns and rows, as the result does, so that Spark shuffles the texts once for both.
+    windows = _ask(told.mapInArrow(lambda batches: _window_entries(batches, buckets, text), _ENTRY), last=True)
     spans = F.udf(lambda given_, told_, windows_: repeated_spans(given_ or "", told_, windows_), "array<struct<start:int,end:int>>")
     return told.join(windows.select(F.col("key").alias("_key"), F.col("answers").alias("_windows")), "_key", "left") \
-        .withColumn("repeats", spans(text, "answers", "_windows")).select(*given.drop("_key").columns, "repeats")
+        .withColumn(found, spans(text, "_answers", "_windows")).select(*documents.drop(found).columns, found)
 
 
 def without_spans(data: bytes, spans: list[tuple[int, int]]) -> bytes:
