@@ -8,6 +8,7 @@ of phrases that two texts have in common.
 
 from __future__ import annotations
 
+import gc
 from functools import lru_cache
 
 import numpy as np
@@ -21,16 +22,27 @@ _INVERSE = pow(_BASE, -1, 2**64)
 
 
 def phrase_ends(text: str) -> list[int]:
-    """Where each phrase ends; the last phrase may repeat an earlier one."""
-    phrases: set[str] = set()
-    ends, start = [], 0
-    for end in range(1, len(text) + 1):
-        phrase = text[start:end]
-        if phrase not in phrases:
-            phrases.add(phrase)
-            ends.append(end)
-            start = end
-    if start < len(text):
+    """Where each phrase ends; the last phrase may repeat an earlier one.
+
+    The dictionary is a tree of characters: a phrase is the path to the first missing branch.
+    """
+    root: dict[str, dict] = {}
+    ends, node = [], root
+    collecting = gc.isenabled()
+    gc.disable()  # the many small branches would set off a search for cycles again and again; a tree has none
+    try:
+        for end, character in enumerate(text, 1):
+            longer = node.get(character)
+            if longer is None:
+                node[character] = {}
+                ends.append(end)
+                node = root
+            else:
+                node = longer
+    finally:
+        if collecting:
+            gc.enable()
+    if node is not root:
         ends.append(len(text))
     return ends
 
@@ -61,16 +73,19 @@ def fingerprint(text: str | None) -> str:
     """
     if not text:
         return ""
-    return np.unique(_phrase_hashes(text, phrase_ends(text)))[:SIGNATURE].astype(">u4").tobytes().hex()
+    hashes = np.sort(_phrase_hashes(text, phrase_ends(text)))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])][:SIGNATURE].astype(">u4").tobytes().hex()
 
 
 def likeness(left: str, right: str) -> float:
     """Estimated share of common phrases, 0 to 1. Two empty texts are alike, an empty and another are not."""
     if left == right:
         return 1.0
-    a, b = (np.frombuffer(bytes.fromhex(x), dtype=">u4") for x in (left, right))
-    smallest = np.union1d(a, b)[:SIGNATURE]
-    return float(np.isin(smallest, np.intersect1d(a, b)).mean())
+    both = np.sort(np.frombuffer(bytes.fromhex(left + right), dtype=">u4").astype(np.uint32))
+    common = both[1:] == both[:-1]
+    place = np.arange(1, len(both)) - np.cumsum(common)  # of the hash before, among the distinct ones
+    distinct = len(both) - int(common.sum())
+    return float((common & (place < min(SIGNATURE, distinct))).sum()) / min(SIGNATURE, distinct)
 
 
 def with_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
