@@ -15,7 +15,7 @@ def _smallest_neighbour(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """``node`` and ``component``, the smallest node that can be reached from it, for every linked node.
+    """``node`` and ``component``, the smallest node that can be reached from it, for every node that reaches a smaller one.
 
     Two steps alternate until nothing changes: each node hands its larger
     neighbours, then its smaller ones, to the smallest node it knows. Links

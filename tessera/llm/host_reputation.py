@@ -51,19 +51,26 @@ def suffix(host: Column) -> Column:
     return F.substring_index(host, ".", -1)
 
 
-def _shrunk(groups: DataFrame, prior: str) -> DataFrame:
+def _shrunk(groups: DataFrame) -> DataFrame:
     """Add ``share``: bad pages of each group, shrunk to ``prior`` with the weight that the groups' spread implies.
 
     The weight comes from the method of moments over all groups: groups that
     differ no more than chance would have them are shrunk most.
     """
-    distance = F.col("pages") * F.pow(F.col("bad") / F.col("pages") - F.col(prior), 2)
-    chance = F.col(prior) * (1 - F.col(prior))
+    distance = F.col("pages") * F.pow(F.col("bad") / F.col("pages") - F.col("prior"), 2)
+    chance = F.col("prior") * (1 - F.col("prior"))
     moments = groups.agg(F.sum(distance).alias("_spread"), F.sum(chance).alias("_chance"), F.sum(F.col("pages") * chance).alias("_most"))
     excess = (F.col("_spread") - F.col("_chance")) / F.nullif(F.col("_most") - F.col("_chance"), F.lit(0.0))
     weight = F.when(excess > 0, F.greatest(F.lit(LEAST_WEIGHT), F.least(F.lit(MOST_WEIGHT), 1 / excess - 1))).otherwise(MOST_WEIGHT)
     return groups.crossJoin(F.broadcast(moments.select(F.coalesce(weight, F.lit(MOST_WEIGHT)).alias("weight")))) \
-        .withColumn("share", (F.col("bad") + F.col("weight") * F.col(prior)) / (F.col("pages") + F.col("weight")))
+        .withColumn("share", (F.col("bad") + F.col("weight") * F.col("prior")) / (F.col("pages") + F.col("weight")))
+
+
+def _with_prior(groups: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
+    """Add ``prior``, the share of the group's parent without the group itself, whose pages would else count twice."""
+    known = parents.select(parent, *(F.col(name).alias(f"_{name}") for name in ("bad", "pages", "weight", "prior")))
+    others = (F.col("_bad") - F.col("bad") + F.col("_weight") * F.col("_prior")) / (F.col("_pages") - F.col("pages") + F.col("_weight"))
+    return groups.join(known, parent).withColumn("prior", others).select(*groups.columns, "prior")
 
 
 def reputations(outcomes: DataFrame) -> DataFrame:
@@ -76,11 +83,10 @@ def reputations(outcomes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad")) \
         .withColumns({"domain": registered_domain(F.col("host")), "suffix": suffix(F.col("host"))})
     totals = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
-    everywhere = hosts.agg(((F.sum("bad") + 1) / (F.sum("pages") + 2)).alias("everywhere"))
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(*totals).crossJoin(F.broadcast(everywhere)), "everywhere")
-    domains = _shrunk(hosts.groupBy("suffix", "domain").agg(*totals)
-                      .join(suffixes.select("suffix", F.col("share").alias("suffix_share")), "suffix"), "suffix_share")
-    judged = _shrunk(hosts.join(domains.select("domain", F.col("share").alias("domain_share")), "domain"), "domain_share")
+    everywhere = hosts.agg(((F.sum("bad") + 1) / (F.sum("pages") + 2)).alias("prior"))
+    suffixes = _shrunk(hosts.groupBy("suffix").agg(*totals).crossJoin(F.broadcast(everywhere)))
+    domains = _shrunk(_with_prior(hosts.groupBy("suffix", "domain").agg(*totals), suffixes, "suffix"))
+    judged = _shrunk(_with_prior(hosts, domains, "domain"))
     deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("pages") + F.col("weight") + 1))
     return judged.select("host", F.col("share").alias("bad_share"), (F.col("share") - CONFIDENCE * deviation).alias("bad_share_bound"))
 

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 MIN_PAGES = 5
 MIN_SHARE = 0.3
 
+#: Hosts with more than this share of all pages have them dealt out to several tasks.
+HOT_SHARE = 0.001
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike
     strong sub sup time tt u var wbr""".split())
@@ -193,5 +196,12 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
     sizes = given.groupBy("_host").agg(F.count("*").alias("size"))
     template = counts.join(sizes, "_host").where(F.col("pages") >= MIN_SHARE * F.col("size")) \
         .groupBy("_host").agg(F.collect_list("subtree").alias("template"))
+
+    # No more than 1 / HOT_SHARE hosts can be hot, so their list is small whatever the input.
+    total = sizes.agg((F.sum("size") * HOT_SHARE).alias("most"))
+    hot = F.broadcast(sizes.crossJoin(F.broadcast(total)).where("size > most").select("_host", F.ceil(F.expr("size / most")).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = given.join(hot, "_host", "left").withColumn("_part", F.pmod(F.xxhash64(key, url), parts)).drop("parts")
+    copies = template.join(hot, "_host", "left").select("_host", "template", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
     text = F.udf(lambda page, known: main_text(page, known), "string")
-    return given.join(template, "_host", "left").select(key, url, text("_html", "template").alias("text"))
+    return dealt.join(copies, ["_host", "_part"], "left").select(key, url, text("_html", "template").alias("text"))
