@@ -8,22 +8,26 @@ a text belongs to the language whose vector points most nearly the same way.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DIMENSIONS = 1024
+DIMENSIONS = 512
 NGRAM = 3
 UNKNOWN = "und"
 #: N-gram vectors that a task remembers.
 REMEMBERED = 50_000
 #: Characters that are turned into n-grams at once.
 STRETCH = 1 << 20
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
+@lru_cache(maxsize=4096)
 def _letter(code: int) -> np.ndarray:
     return np.random.default_rng(code).choice(np.array([-1, 1], dtype=np.int8), DIMENSIONS)
 
@@ -56,8 +60,7 @@ class Profiler:
         total = np.zeros(DIMENSIONS)
         found = False
         for start in range(0, len(text or ""), STRETCH):
-            letters = "".join(c if c.isalpha() else " " for c in text[start : start + STRETCH].lower())
-            words = " ".join(letters.split())
+            words = _NO_LETTERS.sub(" ", text[start : start + STRETCH].lower()).strip()
             if not words:
                 continue
             found = True
