@@ -72,6 +72,12 @@ class Profiler:
         return total / max(np.linalg.norm(total), 1e-9) if found else None
 
 
+@lru_cache(maxsize=1)
+def _profiler() -> Profiler:
+    """The profiler of this process, which keeps its n-grams from task to task."""
+    return Profiler()
+
+
 def learn(examples: DataFrame, text: str = "text", language: str = "lang") -> dict[str, np.ndarray]:
     """The vector of each language, from all examples with a text and a language.
 
@@ -80,7 +86,7 @@ def learn(examples: DataFrame, text: str = "text", language: str = "lang") -> di
     is taken out of them.
     """
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        profiler, sums = Profiler(), {}
+        profiler, sums = _profiler(), {}
         for batch in batches:
             for given, name in zip(batch["text"], batch["language"]):
                 if (vector := profiler.vector(given)) is not None:
@@ -106,12 +112,9 @@ def identify(text: Column, languages: dict[str, np.ndarray]) -> Column:
     """
     names = list(languages)
     vectors = np.array([languages[name] for name in names])
-    profilers: list[Profiler] = []
 
     def of(given: str | None) -> tuple[str, float]:
-        if not profilers:
-            profilers.append(Profiler())
-        vector = profilers[0].vector(given) if names else None
+        vector = _profiler().vector(given) if names else None
         if vector is None:
             return UNKNOWN, 0.0
         cosines = vectors @ vector
