@@ -8,6 +8,8 @@ scheduled run would use (load time, thresholds).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ from tessera.sources import feeds
 from tessera.sources.sinks import TableStore
 from tessera.sources.tables import read_bronze, read_table
 
+# Load time of the scheduled queries: the end of the window that the extracts cover.
+LOAD_TIME = dt.datetime(2015, 4, 1)
+
 
-def silver_tables(spark: SparkSession, tables_dir: str, as_of=None,
+def silver_tables(spark: SparkSession, tables_dir: str, as_of=LOAD_TIME,
                   names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     """Silver tables cleansed from the typed source tables (all six, or ``names``).
 
@@ -33,7 +38,7 @@ CUSTOMER_TABLES = ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")
 PRODUCT_TABLES = ("crm_prd_info", "erp_px_cat_g1v2")
 
 
-def star(spark: SparkSession, tables_dir: str, as_of=None) -> gold.Star:
+def star(spark: SparkSession, tables_dir: str, as_of=LOAD_TIME) -> gold.Star:
     return gold.build_star(silver_tables(spark, tables_dir, as_of))
 
 
@@ -41,32 +46,32 @@ def star(spark: SparkSession, tables_dir: str, as_of=None) -> gold.Star:
 
 def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest version of each CRM customer, names trimmed, codes decoded."""
-    return silver.clean_customers(read_table(spark, tables_dir, "crm_cust_info"))
+    return silver.clean_customers(read_table(spark, tables_dir, "crm_cust_info"), LOAD_TIME)
 
 
 def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product versions with split keys, repaired cost and line, recomputed ends."""
-    return silver.clean_products(read_table(spark, tables_dir, "crm_prd_info"))
+    return silver.clean_products(read_table(spark, tables_dir, "crm_prd_info"), LOAD_TIME)
 
 
 def silver_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines with parsed dates and repaired amount and price."""
-    return silver.clean_sales(read_table(spark, tables_dir, "crm_sales_details"))
+    return silver.clean_sales(read_table(spark, tables_dir, "crm_sales_details"), LOAD_TIME)
 
 
 def silver_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ERP demographics with conformed ids, future births nulled, gender standardised."""
-    return silver.clean_demographics(read_table(spark, tables_dir, "erp_cust_az12"))
+    return silver.clean_demographics(read_table(spark, tables_dir, "erp_cust_az12"), LOAD_TIME)
 
 
 def silver_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ERP locations with hyphen-free ids and standard country names."""
-    return silver.clean_locations(read_table(spark, tables_dir, "erp_loc_a101"))
+    return silver.clean_locations(read_table(spark, tables_dir, "erp_loc_a101"), LOAD_TIME)
 
 
 def silver_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ERP category lookup copied unchanged, with the load time."""
-    return silver.clean_categories(read_table(spark, tables_dir, "erp_px_cat_g1v2"))
+    return silver.clean_categories(read_table(spark, tables_dir, "erp_px_cat_g1v2"), LOAD_TIME)
 
 
 # Gold layer -----------------------------------------------------------------
@@ -307,7 +312,7 @@ def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the six silver tables from the typed source tables; one audit row each."""
-    audit = loads.load_silver(_store(spark), bronze=read_bronze(spark, tables_dir))
+    audit = loads.load_silver(_store(spark), LOAD_TIME, bronze=read_bronze(spark, tables_dir))
     return loads.audit_frame(spark, audit).select(
         "layer", "table_name", F.col("rows").alias("rows_written"), "status")
 
@@ -315,7 +320,7 @@ def load_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the star schema from one silver snapshot; one audit row per gold table."""
     store = _store(spark)
-    loads.load_silver(store, bronze=read_bronze(spark, tables_dir))
+    loads.load_silver(store, LOAD_TIME, bronze=read_bronze(spark, tables_dir))
     audit = loads.load_gold(store)
     return loads.audit_frame(spark, audit).select(
         "layer", "table_name", F.col("rows").alias("rows_written"), "status")
@@ -323,7 +328,7 @@ def load_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run feed lines through bronze, silver and gold; one audit row per table."""
-    audit = loads.warehouse_refresh(_store(spark), read_table(spark, tables_dir, "feed_lines"))
+    audit = loads.warehouse_refresh(_store(spark), read_table(spark, tables_dir, "feed_lines"), LOAD_TIME)
     return loads.audit_frame(spark, audit).select("layer", "table_name", "rows", "rejected",
                                                   "status")
 
@@ -404,7 +409,7 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed refresh keeps tables readable; the rerun equals a clean run."""
-    return loads.rerun_after_failure(_store(spark), read_table(spark, tables_dir, "feed_lines"))
+    return loads.rerun_after_failure(_store(spark), read_table(spark, tables_dir, "feed_lines"), LOAD_TIME)
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

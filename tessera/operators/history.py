@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,11 @@ def require_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def earlier_first(time: Column) -> Column:
+    """An order column in which earlier times are greater, whatever the session's time zone."""
+    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") - time
+
+
 def latest_per_key(df: DataFrame, key: str, newest_first: Sequence[str]) -> DataFrame:
     """Keep one whole row per ``key``: the greatest by ``newest_first``.
 

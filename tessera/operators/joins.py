@@ -1,4 +1,4 @@
-"""Lookup joins, orphan checks and the size-checked broadcast."""
+"""Lookup joins and orphan checks."""
 
 from __future__ import annotations
 
@@ -7,68 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it is proven to hold at most this many rows.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; reads at most rows + 1 of them."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when the row count is proven small.
-
-    Otherwise the plain DataFrame is returned and the planner (with adaptive
-    execution) picks a shuffle join from runtime sizes.
-    """
-    return F.broadcast(df) if has_at_most(df, rows) else df
-
-
-# A lookup key with more rows than this is split over several tasks.
-HOT_KEY_ROWS = 1_000_000
-HOT_KEY_SALTS = 64
-
 
 def left_lookup(df: DataFrame, lookup: DataFrame, left_key: Column, right_key: Column,
-                columns: Sequence[str], small: bool = False, hot_rows: int = HOT_KEY_ROWS,
-                salts: int = HOT_KEY_SALTS) -> DataFrame:
+                columns: Sequence[str]) -> DataFrame:
     """Left-join ``lookup``'s ``columns`` onto ``df`` where the keys are equal.
 
     Keys are computed columns, so callers pass normalised forms (case, spaces).
     Unmatched rows keep NULLs; a repeated lookup key multiplies the row.
-
-    Adaptive execution can split a skewed left side, but not the lookup side
-    of a left join.  One aggregation therefore finds lookup keys with more than
-    ``hot_rows`` rows (at most rows / ``hot_rows`` keys).  Rows with such a key
-    certainly match, so they take an inner join in which the key's lookup rows
-    are spread over ``salts`` random buckets and each left row is copied to
-    every bucket; all other rows take the plain left join.
+    Adaptive execution broadcasts a small lookup and splits hot keys of ``df``.
     """
     right = lookup.select(right_key.alias("_lookup_key"), *columns)
-    left = df.withColumn("_left_key", left_key)
-    if small:
-        right = broadcast_if_small(right)
-        hot_keys = []
-    else:
-        hot_keys = [r[0] for r in right.where(F.col("_lookup_key").isNotNull())
-                    .groupBy("_lookup_key").agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_n") > hot_rows).select("_lookup_key").collect()]
-    if not hot_keys:
-        return (left.join(right, F.col("_left_key") == F.col("_lookup_key"), "left")
-                .drop("_left_key", "_lookup_key"))
-    left_hot = F.col("_left_key").isin(*hot_keys)
-    right_hot = F.col("_lookup_key").isin(*hot_keys)
-    cold = (left.where(~left_hot | F.col("_left_key").isNull())
-            .join(right.where(~right_hot), F.col("_left_key") == F.col("_lookup_key"), "left"))
-    salted_right = right.where(right_hot).withColumn(
-        "_salt_r", (F.rand(17) * salts).cast("int"))
-    salted_left = left.where(left_hot).withColumn(
-        "_salt_l", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot = (salted_left.join(salted_right, (F.col("_left_key") == F.col("_lookup_key"))
-                            & (F.col("_salt_l") == F.col("_salt_r")))
-           .drop("_salt_l", "_salt_r"))
-    return cold.unionByName(hot).drop("_left_key", "_lookup_key")
+    return (df.withColumn("_left_key", left_key)
+            .join(right, F.col("_left_key") == F.col("_lookup_key"), "left")
+            .drop("_left_key", "_lookup_key"))
 
 
 def orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import month_start, months_between_starts
 from tessera.functions.text import key_norm
 from tessera.operators.history import current_versions
-from tessera.operators.joins import broadcast_if_small
 from tessera.plans.silver import sales_rules
 
 
@@ -133,8 +132,8 @@ def basket_product_pairs(raw_sales: DataFrame, min_orders: int = 5) -> DataFrame
         F.col("freq").alias("pair_orders"))
     a = singles.select(F.col("_item").alias("_a"), F.col("_orders").alias("_na"))
     c = singles.select(F.col("_item").alias("_b"), F.col("_orders").alias("_nb"))
-    joined = (pairs.join(broadcast_if_small(a), F.col("product_a") == F.col("_a"))
-              .join(broadcast_if_small(c), F.col("product_b") == F.col("_b")))
+    joined = (pairs.join(a, F.col("product_a") == F.col("_a"))
+              .join(c, F.col("product_b") == F.col("_b")))
     return joined.select(
         "product_a", "product_b", "pair_orders",
         (F.col("pair_orders") / F.lit(float(n))).alias("support"),
@@ -159,7 +158,7 @@ def sales_amount_anomalies(raw_sales: DataFrame, factor: int = ANOMALY_FACTOR) -
                .groupBy(F.col("_pk").alias("_mk"))
                .agg(lower_median("sls_sales").cast("int").alias("median_amount")))
     joined = clean.join(medians, F.col("_pk") == F.col("_mk"))
-    return joined.where(F.col("sls_sales") > F.lit(factor) * F.col("median_amount")).select(
+    return joined.where(F.col("sls_sales") > F.lit(factor) * F.col("median_amount").cast("long")).select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_sales", "median_amount",
         (F.col("sls_sales") / F.col("median_amount")).alias("ratio"))
 
@@ -247,7 +246,7 @@ def demand_forecast(raw_sales: DataFrame, history: int = FORECAST_HISTORY_MONTHS
     sum_tt = (n - 1) * n * (2 * n - 1) / 6
     sums = window.groupBy("product_key").agg(
         F.sum(F.col("q").cast("double")).alias("sy"),
-        F.sum((F.col("q") * F.col("t")).cast("double")).alias("sty"))
+        F.sum(F.col("q").cast("double") * F.col("t")).alias("sty"))
     denom = n * sum_tt - sum_t * sum_t
     trend = (F.lit(n) * F.col("sty") - F.lit(sum_t) * F.col("sy")) / F.lit(denom) \
         if denom else F.lit(0.0)

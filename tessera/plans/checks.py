@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text
 from tessera.functions.dates import compact_date_class
-from tessera.operators.joins import broadcast_if_small, count_matches, orphans
+from tessera.operators.joins import count_matches, orphans
 from tessera.plans.silver import sales_rules
 from tessera.schemas import SALES_COLUMNS
 
@@ -205,8 +205,8 @@ def product_history_anomalies(raw_products: DataFrame) -> DataFrame:
 
 def unmatched_category_ids(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Category ids of product versions that find no category row."""
-    ids = broadcast_if_small(categories.select(text.key_norm(F.col("id")).alias("_id"))
-                             .where(F.col("_id").isNotNull()).distinct())
+    ids = (categories.select(text.key_norm(F.col("id")).alias("_id"))
+           .where(F.col("_id").isNotNull()).distinct())
     missing = products.join(ids, text.key_norm(F.col("cat_id")) == F.col("_id"), "left_anti")
     return missing.groupBy("cat_id").agg(
         F.count(F.lit(1)).alias("versions"),

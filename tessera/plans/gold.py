@@ -62,7 +62,7 @@ def product_dimension_rows(products: DataFrame, categories: DataFrame) -> DataFr
     """Current product versions with their category, before keys are assigned."""
     current = current_versions(products, "prd_end_dt")
     joined = left_lookup(current, categories, key_norm(F.col("cat_id")), key_norm(F.col("id")),
-                         ["cat", "subcat", "maintenance"], small=True)
+                         ["cat", "subcat", "maintenance"])
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import key_norm
-from tessera.operators.history import close_validity_intervals, latest_per_key
+from tessera.operators.history import close_validity_intervals, earlier_first, latest_per_key
 from tessera.plans.silver import customer_rules, product_rules, sales_rules
 from tessera.schemas import BRONZE, SALES_COLUMNS
 from tessera.session import materialize
@@ -199,7 +199,7 @@ class ProductMerge:
     def apply_batch(self, batch: DataFrame, batch_no: int | None = None) -> int:
         """Add the batch's new versions and recompute ends for the keys it touches."""
         first_sent = latest_per_key(
-            batch.select(*_PRODUCT_RAW, (-F.unix_micros(F.col("received_at").cast("timestamp")))
+            batch.select(*_PRODUCT_RAW, earlier_first(F.col("received_at"))
                          .alias("_earliest")), "prd_id", ["_earliest"]).drop("_earliest")
         stored = self.spark.read.parquet(self.state_path)
         fresh = first_sent.join(stored.select("prd_id"), "prd_id", "left_anti")
@@ -247,11 +247,12 @@ class SalesAppend:
         self.spark, self.root = spark, root.rstrip("/")
         self.path = f"{self.root}/lines"
 
-    def _stored_keys_before(self, day: dt.date) -> DataFrame | None:
+    def _stored_before(self, last: dt.date, rewritten: DataFrame) -> DataFrame | None:
+        """Keys and days of stored lines from before ``last``, without the days that are rewritten."""
         if not _exists(self.spark, self.path):
             return None
-        return self.spark.read.parquet(self.path).where(F.col("arrival_day") < F.lit(day)) \
-            .select("line_key")
+        return self.spark.read.parquet(self.path).where(F.col("arrival_day") < F.lit(last)) \
+            .select("line_key", "arrival_day").join(rewritten, "arrival_day", "left_anti")
 
     def append(self, arrivals: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
         """Append the lines that first arrived on ``days`` (all days when None).
@@ -266,18 +267,19 @@ class SalesAppend:
         rows = rows.withColumn("line_key", line_key())
         first = latest_per_key(
             rows.select("line_key", *SALES_COLUMNS, "received_at", "arrival_day",
-                        (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("_e")),
+                        earlier_first(F.col("received_at")).alias("_e")),
             "line_key", ["_e"]).drop("_e")
-        lo = first.agg(F.min("arrival_day")).first()[0]
-        if lo is None:
+        last = first.agg(F.max("arrival_day")).first()[0]
+        if last is None:
             return self.spark.createDataFrame([], "arrival_day date, lines_read long, "
                                                   "lines_appended long")
-        earlier = self._stored_keys_before(lo)
-        if earlier is not None:
-            first = first.join(earlier, "line_key", "left_anti")
+        stored = self._stored_before(last, rows.select("arrival_day").distinct())
+        if stored is not None:
+            first = first.alias("new").join(
+                stored.alias("old"), F.expr("new.line_key = old.line_key and old.arrival_day < new.arrival_day"), "left_anti")
         clean = sales_rules(first, extra=("received_at", "arrival_day", "line_key"))
         clean = materialize(clean, "sales-append")
-        (clean.repartition("arrival_day").write.mode("overwrite")
+        (clean.hint("rebalance", "arrival_day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("arrival_day").parquet(self.path))
         read = rows.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("lines_read"))

@@ -83,7 +83,7 @@ def _run_layer(layer: str, steps: list[tuple[str, Callable[[], tuple[int, int]]]
         except Exception as exc:
             failure = exc
             audit.append(AuditRow(layer, table, "failed", None, 0, time.monotonic() - start,
-                                  f"{type(exc).__name__}: {str(exc)[:2000]}"))
+                                  f"{type(exc).__name__}: {exc}"))
     if store is not None:
         record_audit(store, audit)
     if failure is not None:

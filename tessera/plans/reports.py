@@ -75,13 +75,25 @@ def pareto(fact: DataFrame, key: str, share: float = 0.8) -> DataFrame:
                          flag.alias("in_top_80"))
 
 
+def _with_blank_line(flat: DataFrame, *columns: str) -> DataFrame:
+    """The columns with ``_line`` = 1, and a row of NULLs with 0, so that totals have a row to start from."""
+    lines = flat.select(*columns, F.lit(1).cast("long").alias("_line"))
+    blank = flat.sparkSession.range(1).select(
+        *(F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in columns), F.lit(0).cast("long").alias("_line"))
+    return lines.unionByName(blank)
+
+
 def category_rollup(flat: DataFrame) -> DataFrame:
-    """Revenue and quantity per (category, subcategory), per category, and in total."""
-    agg = flat.rollup("category", "subcategory").agg(
-        F.grouping_id().alias("_g"),
-        _sum0("sales_amount").alias("revenue"),
-        _sum0("quantity").alias("quantity"),
-        F.count(F.lit(1)).alias("line_count"))
+    """Revenue and quantity per (category, subcategory), per category, and in total.
+
+    The total is there even without sales.
+    """
+    agg = _with_blank_line(flat, "category", "subcategory", "sales_amount", "quantity") \
+        .rollup("category", "subcategory").agg(
+            F.grouping_id().alias("_g"),
+            _sum0("sales_amount").alias("revenue"),
+            _sum0("quantity").alias("quantity"),
+            F.sum("_line").alias("line_count")).where((F.col("line_count") > 0) | (F.col("_g") == 3))
     level = (F.when(F.col("_g") == 0, F.lit("subcategory"))
              .when(F.col("_g") == 1, F.lit("category")).otherwise(F.lit("total")))
     return agg.select(level.alias("level"), "category", "subcategory", "revenue", "quantity",
@@ -89,12 +101,17 @@ def category_rollup(flat: DataFrame) -> DataFrame:
 
 
 def country_gender_cube(flat: DataFrame) -> DataFrame:
-    """Revenue, customers and lines over every (country, gender) grouping."""
-    agg = flat.cube("country", "gender").agg(
-        F.grouping("country").alias("_gc"), F.grouping("gender").alias("_gg"),
-        _sum0("sales_amount").alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("line_count"))
+    """Revenue, customers and lines over every (country, gender) grouping.
+
+    The total is there even without sales.
+    """
+    agg = _with_blank_line(flat, "country", "gender", "sales_amount", "customer_id") \
+        .cube("country", "gender").agg(
+            F.grouping("country").alias("_gc"), F.grouping("gender").alias("_gg"),
+            _sum0("sales_amount").alias("revenue"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum("_line").alias("line_count")) \
+        .where((F.col("line_count") > 0) | (F.col("_gc") + F.col("_gg") == 2))
     return agg.select("country", "gender", (F.col("_gc") == 1).alias("country_all"),
                       (F.col("_gg") == 1).alias("gender_all"), "revenue",
                       F.col("customers").cast("long"), "line_count")

@@ -19,13 +19,10 @@ from tessera.functions.dates import parse_compact_date
 from tessera.functions.measures import repaired_amount, repaired_price
 from tessera.operators.history import close_validity_intervals, latest_per_key, require_keys
 
-# Default load time of the silver tables: the end of the change window the
-# extracts cover.  Jobs take it as a parameter so that reruns are reproducible.
-DEFAULT_AS_OF = dt.datetime(2015, 4, 1, 0, 0, 0)
-
 
 def load_time(as_of: dt.datetime | None) -> Column:
-    return F.lit(as_of or DEFAULT_AS_OF).cast("timestamp_ntz")
+    """The given load time, for reproducible reruns, or the current time."""
+    return F.lit(as_of).cast("timestamp_ntz") if as_of else F.localtimestamp()
 
 
 def stamp(df: DataFrame, as_of: dt.datetime | None) -> DataFrame:

@@ -32,9 +32,9 @@ FEEDS = {
     "px_cat_g1v2": "erp_px_cat_g1v2",
 }
 
-_INTEGER = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_INTEGER = r"^-?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 STATUS_HEADER, STATUS_IGNORED, STATUS_LOADED, STATUS_REJECTED = (
     "header", "ignored", "loaded", "rejected")

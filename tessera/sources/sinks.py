@@ -37,9 +37,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Versions this store object committed itself; other versions are
-        # looked up in the commit records.
-        self._committed: dict[tuple[str, str], str] = {}
 
     def _table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -58,13 +55,10 @@ class TableStore:
             _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(
             f"{self._table_dir(layer, table)}/_commits")
-        self._committed[(layer, table)] = version
         return WriteResult(layer, table, version, rows, time.monotonic() - start)
 
     def current_version(self, layer: str, table: str) -> str | None:
         """Newest committed version of a table, None if it was never committed."""
-        if (layer, table) in self._committed:
-            return self._committed[(layer, table)]
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).json(
                 f"{self._table_dir(layer, table)}/_commits")

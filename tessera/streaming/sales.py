@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.dates import month_start
-from tessera.operators.history import latest_per_key
+from tessera.operators.history import earlier_first, latest_per_key
 from tessera.plans.incremental import line_key
 from tessera.plans.silver import sales_rules
 from tessera.schemas import SALES_COLUMNS
@@ -84,7 +84,7 @@ class SalesStream:
          .partitionBy("epoch").parquet(self.arrivals))
         earliest = latest_per_key(
             rows.select("line_key", *SILVER_STREAM_COLUMNS, "arrival_day",
-                        (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("_e")),
+                        earlier_first(F.col("received_at")).alias("_e")),
             "line_key", ["_e"]).drop("_e")
         clean = sales_rules(earliest, extra=("received_at", "arrival_day", "line_key")) \
             .withColumn("order_bucket", _order_bucket(F.col("sls_order_dt")))
@@ -99,9 +99,8 @@ class SalesStream:
             stored = spark.read.parquet(self.lines) \
                 .where(F.col("order_bucket").isin(*buckets)).select("line_key")
             clean = clean.join(stored, "line_key", "left_anti")
-        # Lines of one order month go to one task, so each month of each
-        # epoch is one file rather than one file per task.
-        (clean.withColumn("epoch", F.lit(epoch)).repartition("order_bucket")
+        # Lines of an order month are gathered into few files; a large month is split.
+        (clean.withColumn("epoch", F.lit(epoch)).hint("rebalance", "order_bucket")
          .write.mode("append").partitionBy("order_bucket", "epoch").parquet(self.lines))
         self._refresh_monthly(buckets)
         self._refresh_daily(days)

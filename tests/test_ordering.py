@@ -82,7 +82,7 @@ def test_copies_of_one_row_are_spread_over_ranges(spark):
     assert len(sizes) > 1 and max(r["count"] for r in sizes) < 3000
 
 
-def test_left_lookup_splits_hot_lookup_keys(spark):
+def test_left_lookup_multiplies_repeated_keys(spark):
     from tessera.operators.joins import left_lookup
     # Made-up lookup: key "h" holds most rows; NULL keys and unmatched keys too.
     left = spark.createDataFrame([(1, "h"), (2, "c"), (3, "x"), (4, None), (5, "h")],
@@ -90,8 +90,7 @@ def test_left_lookup_splits_hot_lookup_keys(spark):
     lookup = spark.createDataFrame([("h", i) for i in range(500)] + [("c", 1), ("c", 2),
                                                                      (None, 9)],
                                    "k2 string, v int")
-    plain = left_lookup(left, lookup, F.col("k"), F.col("k2"), ["v"], hot_rows=10 ** 9)
-    split = left_lookup(left, lookup, F.col("k"), F.col("k2"), ["v"], hot_rows=100, salts=8)
-    assert sorted(map(tuple, split.collect()), key=repr) == \
-        sorted(map(tuple, plain.collect()), key=repr)
-    assert split.count() == 500 * 2 + 2 + 1 + 1
+    found = [tuple(row) for row in left_lookup(left, lookup, F.col("k"), F.col("k2"), ["v"]).collect()]
+    expected = [(i, "h", v) for i in (1, 5) for v in range(500)]
+    expected += [(2, "c", 1), (2, "c", 2), (3, "x", None), (4, None, None)]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
