@@ -82,21 +82,26 @@ def sales_sample_by_month(raw_sales: DataFrame, fraction: float = DEFAULT_SAMPLE
                           seed: int = 42) -> DataFrame:
     """Clean order lines sampled with the same probability in every order month.
 
-    Each line is kept independently with probability ``fraction`` (Bernoulli
-    sampling), so every month, including the month of unparsable dates, is
-    sampled at the same rate without collecting any stratum.
+    A line is kept if the hash of its values and the seed falls into the
+    fraction, so the sample is the same however the table is stored, and every
+    month, including that of unparsable dates, is sampled at the same rate.
     """
-    clean = _clean(raw_sales).withColumn("order_month", month_start(F.col("sls_order_dt")))
-    return clean.where(F.rand(seed) < F.lit(fraction))
+    clean = _clean(raw_sales)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *clean.columns), F.lit(1_000_000)) < F.lit(fraction * 1_000_000)
+    return clean.where(drawn).withColumn("order_month", month_start(F.col("sls_order_dt")))
 
 
 # Baskets --------------------------------------------------------------------
 
+def _basket_lines(raw_sales: DataFrame) -> DataFrame:
+    """Distinct order numbers and normalised product keys (NULLs ignored)."""
+    return raw_sales.select(F.col("sls_ord_num"), key_norm(F.col("sls_prd_key")).alias("item")) \
+        .where(F.col("sls_ord_num").isNotNull() & F.col("item").isNotNull()).distinct()
+
+
 def baskets(raw_sales: DataFrame) -> DataFrame:
     """One row per order: its distinct normalised product keys (NULLs ignored)."""
-    lines = raw_sales.select(F.col("sls_ord_num"), key_norm(F.col("sls_prd_key")).alias("item")) \
-        .where(F.col("sls_ord_num").isNotNull() & F.col("item").isNotNull())
-    return lines.groupBy("sls_ord_num").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return _basket_lines(raw_sales).groupBy("sls_ord_num").agg(F.array_sort(F.collect_list("item")).alias("items"))
 
 
 def frequent_itemsets(basket_rows: DataFrame, min_orders: int) -> DataFrame:
@@ -121,19 +126,21 @@ def frequent_product_sets(raw_sales: DataFrame, min_orders: int = 20) -> DataFra
 
 def basket_product_pairs(raw_sales: DataFrame, min_orders: int = 5) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders, with support
-    and confidence in both directions."""
-    b = baskets(raw_sales)
-    n = b.count()
-    sets = frequent_itemsets(b, min_orders)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_item"),
-                                                      F.col("freq").alias("_orders"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
-        F.col("freq").alias("pair_orders"))
-    a = singles.select(F.col("_item").alias("_a"), F.col("_orders").alias("_na"))
-    c = singles.select(F.col("_item").alias("_b"), F.col("_orders").alias("_nb"))
-    joined = (pairs.join(a, F.col("product_a") == F.col("_a"))
-              .join(c, F.col("product_b") == F.col("_b")))
+    and confidence in both directions.
+
+    A pair is no more frequent than its rarer product, so rare products are
+    left out before the lines of an order are joined with each other.
+    """
+    lines = _basket_lines(raw_sales)
+    frequent = lines.groupBy("item").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    kept = lines.join(frequent, "item")
+    a = kept.select("sls_ord_num", F.col("item").alias("product_a"), F.col("orders").alias("_na"))
+    c = kept.select("sls_ord_num", F.col("item").alias("product_b"), F.col("orders").alias("_nb"))
+    joined = (a.join(c, "sls_ord_num").where(F.col("product_a") < F.col("product_b"))
+              .groupBy("product_a", "product_b")
+              .agg(F.count(F.lit(1)).alias("pair_orders"), F.first("_na").alias("_na"), F.first("_nb").alias("_nb"))
+              .where(F.col("pair_orders") >= min_orders))
+    n = lines.select("sls_ord_num").distinct().count()
     return joined.select(
         "product_a", "product_b", "pair_orders",
         (F.col("pair_orders") / F.lit(float(n))).alias("support"),
@@ -238,9 +245,11 @@ def demand_forecast(raw_sales: DataFrame, history: int = FORECAST_HISTORY_MONTHS
                 "level double, trend double")
     t = (F.lit(history - 1) - months_between_starts(F.lit(last),
                                                     month_start(F.col("sls_order_dt"))))
-    window = clean.select(key_norm(F.col("sls_prd_key")).alias("product_key"), t.alias("t"),
-                          F.coalesce(F.col("sls_quantity"), F.lit(0)).alias("q")) \
-        .where(F.col("t") >= 0)
+    # Lines from before the history count as nothing sold, so that their products are forecast too.
+    recent = F.coalesce(t >= 0, F.lit(False))
+    window = clean.select(key_norm(F.col("sls_prd_key")).alias("product_key"),
+                          F.when(recent, t).otherwise(0).alias("t"),
+                          F.when(recent, F.coalesce(F.col("sls_quantity"), F.lit(0))).otherwise(0).alias("q"))
     n = float(history)
     sum_t = n * (n - 1) / 2
     sum_tt = (n - 1) * n * (2 * n - 1) / 6

@@ -92,9 +92,30 @@ def test_quantiles_are_actual_values_within_rank_error(spark, data_root):
 def test_sample_rate_is_the_same_in_every_month(spark, data_root):
     raw = _sales(spark, data_root)
     sample = analytics.sales_sample_by_month(raw, fraction=0.5, seed=3)
-    total = sample.count()
-    assert 0.45 * raw.count() <= total <= 0.55 * raw.count()
-    assert sample.select(*raw.columns[:3]).exceptAll(raw.select(*raw.columns[:3])).isEmpty()
+    other_layout = analytics.sales_sample_by_month(raw.repartition(7), fraction=0.5, seed=3)
+    assert sample.exceptAll(other_layout).isEmpty() and other_layout.exceptAll(sample).isEmpty()
+    whole = analytics.sales_sample_by_month(raw, fraction=1.0)
+    counts = {r.order_month: r["count"] for r in sample.groupBy("order_month").count().collect()}
+    for month in whole.groupBy("order_month").count().collect():
+        spread = 4 * (month["count"] * 0.25) ** 0.5 + 2
+        assert abs(counts.get(month.order_month, 0) - month["count"] / 2) <= spread
+
+
+def test_products_without_recent_sales_are_forecast_as_zero(spark):
+    # Made-up lines: one product sold this year, one only two years before.
+    df = spark.createDataFrame(
+        [("A", "NEW", 1, 20141215, 0, 0, 5, 5, 1), ("B", "OLD", 1, 20121215, 0, 0, 5, 5, 1)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt int, sls_ship_dt int, "
+        "sls_due_dt int, sls_sales int, sls_quantity int, sls_price int")
+    found = {(r.product_key, r.forecast_quantity) for r in analytics.demand_forecast(df).collect()}
+    assert ("OLD", 0.0) in found and {key for key, _ in found} == {"NEW", "OLD"}
+
+
+def test_shared_products_cost_only_their_pairs(spark):
+    # Made-up orders: five orders of the same 17 products, one of two rare ones.
+    rows = [(f"O{order}", f"P{item:02}") for order in range(5) for item in range(17)] + [("X", "R1"), ("X", "R2")]
+    pairs = analytics.basket_product_pairs(spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string")).collect()
+    assert len(pairs) == 136 and {(p.pair_orders, p.confidence_ab, round(p.support, 6)) for p in pairs} == {(5, 1.0, round(5 / 6, 6))}
 
 
 def test_forecast_matches_least_squares(spark):
