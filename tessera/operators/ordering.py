@@ -94,66 +94,42 @@ def assign_surrogate_key(df: DataFrame, key: str, order: Sequence[Column],
     return out.select(F.col(key).cast("long").alias(key), *cols)
 
 
-# Largest group that a window may hold in one task.
-WINDOW_GROUP_LIMIT = 1_000_000
-
-
 def neighbours_in_group(df: DataFrame, group: Column, order: Sequence[Column],
                         value: str, lead: str | None = None, lag: str | None = None,
-                        rank: str | None = None, label: str = "neighbours",
-                        window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+                        rank: str | None = None, label: str = "neighbours") -> DataFrame:
     """Next and previous ``value`` within each group, and the row's rank in its group.
 
     Equivalent to ``lead``/``lag``/``row_number`` over a window partitioned
-    by ``group`` and ordered by ``order``.  One aggregation measures the
-    largest group first.  If it holds at most ``window_limit`` rows the window
-    itself is used; otherwise no group may be held by one task, so rows get
-    global positions in (group, order) over range partitions and neighbours
-    are equi-joins on the unique position.  NULL groups form one group, as
-    in a window.
+    by ``group`` and ordered by ``order``, but a group of any size is spread
+    over tasks: rows are cut into ranges by (group, order), neighbours are
+    found inside each range, and those across a border come from a table with
+    one row per range.  NULL groups form one group, as in a window.
     """
-    keyed = df.withColumn("_grp", group)
-    # No group can exceed the limit when the whole input does not (a bounded
-    # read); otherwise the largest group is measured.
-    small = df.limit(window_limit + 1).count() <= window_limit
-    largest = None if small else keyed.groupBy("_grp").agg(F.count(F.lit(1)).alias("_n")) \
-        .agg(F.max("_n")).first()[0]
-    if largest is None or largest <= window_limit:
-        w = Window.partitionBy("_grp").orderBy(*order)
-        out = keyed
-        if lead:
-            out = out.withColumn(lead, F.lead(value).over(w))
-        if lag:
-            out = out.withColumn(lag, F.lag(value).over(w))
-        if rank:
-            out = out.withColumn(rank, F.row_number().over(w).cast("int"))
-        return out.drop("_grp")
-    return _neighbours_by_position(keyed, order, value, lead, lag, rank, label)
-
-
-def _neighbours_by_position(keyed: DataFrame, order: Sequence[Column], value: str,
-                            lead: str | None, lag: str | None, rank: str | None,
-                            label: str) -> DataFrame:
-    ranked = with_positions(keyed, [F.col("_grp").asc_nulls_first(), *order], "_pos",
-                            label=label)
-    out = ranked
-    if lead:
-        nxt = ranked.select((F.col("_pos") - 1).alias("_pos"), F.col("_grp").alias("_ng"),
-                            F.col(value).alias("_nv"))
-        out = out.join(nxt, "_pos", "left").withColumn(
-            lead, F.when(F.col("_grp").eqNullSafe(F.col("_ng")), F.col("_nv"))) \
-            .drop("_ng", "_nv")
-    if lag:
-        prv = ranked.select((F.col("_pos") + 1).alias("_pos"), F.col("_grp").alias("_pg"),
-                            F.col(value).alias("_pv"))
-        out = out.join(prv, "_pos", "left").withColumn(
-            lag, F.when(F.col("_grp").eqNullSafe(F.col("_pg")), F.col("_pv"))) \
-            .drop("_pg", "_pv")
+    tagged = materialize(_tag_ranges(df.withColumn("_grp", group),
+                                     [F.col("_grp").asc_nulls_first(), *order]), label)
+    # One row per range: its first and last row, and those of the ranges beside it.
+    entry = F.struct(F.col("_grp").alias("grp"), F.col(value).alias("value"))
+    by_range = Window.orderBy(_PART)
+    ends = tagged.groupBy(_PART).agg(F.min_by(entry, _LOCAL).alias("_first"), F.max_by(entry, _LOCAL).alias("_last"))
+    borders = ends.select(_PART, "_first", "_last", F.lead("_first").over(by_range).alias("_after"),
+                          F.lag("_last").over(by_range).alias("_before"))
+    out = tagged.join(F.broadcast(borders.select(_PART, "_after", "_before")), _PART)
+    inside = Window.partitionBy(_PART).orderBy(_LOCAL)
+    for name, near in ((lead, F.coalesce(F.lead(entry).over(inside), F.col("_after"))),
+                       (lag, F.coalesce(F.lag(entry).over(inside), F.col("_before")))):
+        if name:
+            out = out.withColumn("_near", near).withColumn(
+                name, F.when(F.col("_near.grp").eqNullSafe(F.col("_grp")), F.col("_near.value"))).drop("_near")
     if rank:
-        # One row per group: the group's first position.  The join is on the
-        # group key, with one row per key on the small side.
-        first = ranked.groupBy("_grp").agg(F.min("_pos").alias("_first"))
-        out = out.join(first, out["_grp"].eqNullSafe(first["_grp"]), "left") \
-            .drop(first["_grp"]) \
-            .withColumn(rank, (F.col("_pos") - F.col("_first") + 1).cast("int")).drop("_first")
-    return out.drop("_grp", "_pos")
+        # Only a range's first and last group can go on in other ranges: two rows per range at most.
+        sizes = tagged.groupBy(_PART, "_grp").agg(F.count(F.lit(1)).alias("_n"))
+        earlier = Window.partitionBy("_grp").orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+        carried = sizes.join(F.broadcast(borders.select(_PART, "_first", "_last")), _PART) \
+            .where(F.col("_grp").eqNullSafe(F.col("_first.grp")) | F.col("_grp").eqNullSafe(F.col("_last.grp"))) \
+            .select(F.col(_PART).alias("_p"), F.col("_grp").alias("_g"), F.sum("_n").over(earlier).alias("_carried"))
+        start = F.min(_LOCAL).over(Window.partitionBy(_PART, "_grp"))
+        out = out.withColumn("_start", start) \
+            .join(F.broadcast(carried), (F.col(_PART) == F.col("_p")) & F.col("_grp").eqNullSafe(F.col("_g")), "left") \
+            .withColumn(rank, (F.col(_LOCAL) - F.col("_start") + 1 + F.coalesce("_carried", F.lit(0))).cast("int"))
+    added = [name for name in (lead, lag, rank) if name]
+    return out.select(*(name for name in df.columns if name not in added), *added)

@@ -59,11 +59,14 @@ def test_neighbours_match_window_functions_with_a_hot_group(spark):
     expected = df.select("id", F.lead("v").over(w).alias("nxt"), F.lag("v").over(w).alias("prv"),
                          F.row_number().over(w).alias("rk"))
     want = {r.id: (r.nxt, r.prv, r.rk) for r in expected.collect()}
-    # A limit below the hot group's size forces the position-based path.
-    for limit in (100, 10_000):
-        got = neighbours_in_group(df, F.col("g"), order, "v", lead="nxt", lag="prv", rank="rk",
-                                  window_limit=limit)
-        assert {r.id: (r.nxt, r.prv, r.rk) for r in got.collect()} == want
+    # Without coalescing, the hot group is cut into several ranges.
+    for coalesce in ("false", "true"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        try:
+            got = neighbours_in_group(df, F.col("g"), order, "v", lead="nxt", lag="prv", rank="rk").collect()
+        finally:
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        assert {r.id: (r.nxt, r.prv, r.rk) for r in got} == want
 
 
 def test_copies_of_one_row_are_spread_over_ranges(spark):
