@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import analytics, checks, gold, incremental, loads, reports, silver
-from tessera.session import new_scratch_path
+from tessera.session import new_scratch_path, scratch_root
 from tessera.sources import feeds
 from tessera.sources.sinks import TableStore
 from tessera.sources.tables import read_bronze, read_table
@@ -23,6 +23,22 @@ from tessera.sources.tables import read_bronze, read_table
 LOAD_TIME = dt.datetime(2015, 4, 1)
 
 
+# Setting that names the warehouse's root folder, which all executors must reach.
+WAREHOUSE_SETTING = "spark.tessera.warehouse"
+
+
+def warehouse(spark: SparkSession) -> TableStore:
+    """The lasting warehouse: the configured root, or else a fixed place in the scratch folder."""
+    return TableStore(spark, spark.conf.get(WAREHOUSE_SETTING, None) or f"{scratch_root(spark)}/tessera/warehouse")
+
+
+def publish(df: DataFrame, layer: str, table: str) -> DataFrame:
+    """Store a table as a new version in the warehouse, name it ``layer.table`` and return what was stored."""
+    store = warehouse(df.sparkSession)
+    store.write(df, layer, table)
+    return df.sparkSession.table(store.register(layer, table))
+
+
 def silver_tables(spark: SparkSession, tables_dir: str, as_of=LOAD_TIME,
                   names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     """Silver tables cleansed from the typed source tables (all six, or ``names``).
@@ -46,32 +62,32 @@ def star(spark: SparkSession, tables_dir: str, as_of=LOAD_TIME) -> gold.Star:
 
 def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest version of each CRM customer, names trimmed, codes decoded."""
-    return silver.clean_customers(read_table(spark, tables_dir, "crm_cust_info"), LOAD_TIME)
+    return publish(silver.clean_customers(read_table(spark, tables_dir, "crm_cust_info"), LOAD_TIME), "silver", "crm_cust_info")
 
 
 def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product versions with split keys, repaired cost and line, recomputed ends."""
-    return silver.clean_products(read_table(spark, tables_dir, "crm_prd_info"), LOAD_TIME)
+    return publish(silver.clean_products(read_table(spark, tables_dir, "crm_prd_info"), LOAD_TIME), "silver", "crm_prd_info")
 
 
 def silver_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines with parsed dates and repaired amount and price."""
-    return silver.clean_sales(read_table(spark, tables_dir, "crm_sales_details"), LOAD_TIME)
+    return publish(silver.clean_sales(read_table(spark, tables_dir, "crm_sales_details"), LOAD_TIME), "silver", "crm_sales_details")
 
 
 def silver_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ERP demographics with conformed ids, future births nulled, gender standardised."""
-    return silver.clean_demographics(read_table(spark, tables_dir, "erp_cust_az12"), LOAD_TIME)
+    return publish(silver.clean_demographics(read_table(spark, tables_dir, "erp_cust_az12"), LOAD_TIME), "silver", "erp_cust_az12")
 
 
 def silver_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ERP locations with hyphen-free ids and standard country names."""
-    return silver.clean_locations(read_table(spark, tables_dir, "erp_loc_a101"), LOAD_TIME)
+    return publish(silver.clean_locations(read_table(spark, tables_dir, "erp_loc_a101"), LOAD_TIME), "silver", "erp_loc_a101")
 
 
 def silver_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ERP category lookup copied unchanged, with the load time."""
-    return silver.clean_categories(read_table(spark, tables_dir, "erp_px_cat_g1v2"), LOAD_TIME)
+    return publish(silver.clean_categories(read_table(spark, tables_dir, "erp_px_cat_g1v2"), LOAD_TIME), "silver", "erp_px_cat_g1v2")
 
 
 # Gold layer -----------------------------------------------------------------
@@ -85,23 +101,23 @@ def customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer dimension with a gap-free surrogate key."""
     s = silver_tables(spark, tables_dir, names=CUSTOMER_TABLES)
-    return gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return publish(gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]), "gold", "dim_customers")
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current products with their category, with a gap-free surrogate key."""
     s = silver_tables(spark, tables_dir, names=PRODUCT_TABLES)
-    return gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return publish(gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), "gold", "dim_products")
 
 
 def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines with product and customer surrogate keys."""
-    return star(spark, tables_dir).fact_sales
+    return publish(star(spark, tables_dir).fact_sales, "gold", "fact_sales")
 
 
 def sales_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fact row with all customer and product attributes."""
-    return star(spark, tables_dir).flat()
+    return publish(star(spark, tables_dir).flat(), "gold", "sales_flat")
 
 
 # Integrity and quality checks -------------------------------------------------
@@ -190,33 +206,33 @@ def fact_line_multiplication(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_sales_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly amount, quantity, distinct orders and customers."""
-    return reports.report_sales_monthly(fact_sales(spark, tables_dir))
+    return publish(reports.report_sales_monthly(star(spark, tables_dir).fact_sales), "gold", "report_sales_monthly")
 
 
 def report_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dimension customer: orders, amount, quantity, first and last order."""
     s = star(spark, tables_dir)
-    return reports.report_customers(s.dim_customers, s.fact_sales)
+    return publish(reports.report_customers(s.dim_customers, s.fact_sales), "gold", "report_customers")
 
 
 def pareto_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products ranked by amount with cumulative share and the 80% set."""
-    return reports.pareto(fact_sales(spark, tables_dir), "product_key")
+    return reports.pareto(star(spark, tables_dir).fact_sales, "product_key")
 
 
 def pareto_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers ranked by amount with cumulative share and the 80% set."""
-    return reports.pareto(fact_sales(spark, tables_dir), "customer_key")
+    return reports.pareto(star(spark, tables_dir).fact_sales, "customer_key")
 
 
 def category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by category and subcategory with subtotals and a grand total."""
-    return reports.category_rollup(sales_flat(spark, tables_dir))
+    return reports.category_rollup(star(spark, tables_dir).flat())
 
 
 def country_gender_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue cube over customer country and gender."""
-    return reports.country_gender_cube(sales_flat(spark, tables_dir))
+    return reports.country_gender_cube(star(spark, tables_dir).flat())
 
 
 def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,37 +247,37 @@ def shipping_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and customers by age band."""
-    return reports.customer_age_bands(sales_flat(spark, tables_dir))
+    return reports.customer_age_bands(star(spark, tables_dir).flat())
 
 
 def running_customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fact row with its customer's running amount."""
-    return reports.running_customer_revenue(fact_sales(spark, tables_dir))
+    return reports.running_customer_revenue(star(spark, tables_dir).fact_sales)
 
 
 def monthly_revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-over-month revenue growth."""
-    return reports.monthly_revenue_growth(fact_sales(spark, tables_dir))
+    return reports.monthly_revenue_growth(star(spark, tables_dir).fact_sales)
 
 
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention of first-order-month cohorts."""
-    return reports.customer_cohort_retention(fact_sales(spark, tables_dir))
+    return reports.customer_cohort_retention(star(spark, tables_dir).fact_sales)
 
 
 def new_vs_returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New and returning customers and their revenue per month."""
-    return reports.new_vs_returning_customers(fact_sales(spark, tables_dir))
+    return reports.new_vs_returning_customers(star(spark, tables_dir).fact_sales)
 
 
 def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five products by revenue in each category."""
-    return reports.top_n_per_group(sales_flat(spark, tables_dir), "category", "product_number", 5)
+    return reports.top_n_per_group(star(spark, tables_dir).flat(), "category", "product_number", 5)
 
 
 def top_customers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten customers by revenue in each country."""
-    return reports.top_n_per_group(sales_flat(spark, tables_dir), "country", "customer_id", 10)
+    return reports.top_n_per_group(star(spark, tables_dir).flat(), "country", "customer_id", 10)
 
 
 def sales_product_asof(spark: SparkSession, tables_dir: str) -> DataFrame:

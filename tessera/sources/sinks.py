@@ -81,3 +81,18 @@ class TableStore:
         view = name or f"{layer}_{table}"
         self.read(layer, table).createOrReplaceTempView(view)
         return view
+
+    def register(self, layer: str, table: str) -> str:
+        """Name the current version ``layer.table`` in the session catalog.
+
+        With a persistent metastore every later session finds it there; without
+        one, a new session registers the stored tables again.
+        """
+        version = self.current_version(layer, table)
+        if version is None:
+            raise FileNotFoundError(f"{layer}.{table} has no committed version under {self.root}")
+        name = f"{layer}.{table}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")  # the name only: the files of an external table stay
+        self.spark.catalog.createTable(name, path=f"{self._table_dir(layer, table)}/v={version}", source="parquet")
+        return name

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tessera import catalog
 from tessera.plans import analytics, reports, silver
 from tessera.plans.incremental import SalesAppend
 from tessera.sources import feeds
@@ -45,6 +46,19 @@ def test_store_sees_versions_of_other_writers(spark, scratch):
     assert first.read("gold", "t").count() == 5
 
 
+def test_published_tables_are_found_by_name_and_by_a_later_session(spark, data_root, scratch):
+    spark.conf.set(catalog.WAREHOUSE_SETTING, scratch)
+    try:
+        count = catalog.silver_categories(spark, f"{data_root}/sf0.001").count()
+        catalog.silver_categories(spark, f"{data_root}/sf0.001")
+        later = spark.newSession()
+        assert later.table("silver.erp_px_cat_g1v2").count() == count == 37
+        later.sql("DROP TABLE silver.erp_px_cat_g1v2")
+        assert later.table(TableStore(later, scratch).register("silver", "erp_px_cat_g1v2")).count() == count
+    finally:
+        spark.conf.unset(catalog.WAREHOUSE_SETTING)
+
+
 def test_load_time_is_now_unless_given(spark):
     raw = spark.createDataFrame([("A", dt.date(2016, 5, 1), "F")], "cid string, bdate date, gen string")
     now = silver.clean_demographics(raw).first()
