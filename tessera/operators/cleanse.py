@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import decode, trim_spaces
 from tessera.schemas import TEXT_WIDTH
 
 
@@ -36,24 +33,3 @@ def conform(df: DataFrame, schema: T.StructType, text_width: int | None = TEXT_W
                 F.lit(f"{field.name}: text over {text_width} characters"))).otherwise(checked)
         cols.append(checked.cast(field.dataType).alias(field.name))
     return df.select(*cols)
-
-
-def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Strip outer spaces from the given text columns."""
-    return df.withColumns({c: trim_spaces(F.col(c)) for c in columns})
-
-
-def decode_columns(df: DataFrame, rules: Mapping[str, tuple[Mapping, str]]) -> DataFrame:
-    """Decode code columns: ``rules`` maps a column to (mapping, default)."""
-    return df.withColumns({c: decode(F.col(c), mapping, default)
-                           for c, (mapping, default) in rules.items()})
-
-
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace NULLs by defaults, keeping every other value (negatives included)."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def project(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFrame:
-    """Select, order and rename columns: ``mapping`` lists (source, business name)."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping])

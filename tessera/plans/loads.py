@@ -166,13 +166,6 @@ def load_gold(store: TableStore) -> list[AuditRow]:
     return audit
 
 
-def store_bronze_tables(store: TableStore, tables: dict[str, DataFrame]) -> list[AuditRow]:
-    """Store already-typed source tables as the bronze layer."""
-    def step(table: str):
-        return lambda: (store.write(tables[table], "bronze", table).rows, 0)
-    return _run_layer("bronze", [(t, step(t)) for t in TABLE_ORDER], store)
-
-
 def warehouse_refresh(store: TableStore, feed_lines: DataFrame,
                       as_of: dt.datetime | None = None,
                       strict_dates: bool = False) -> list[AuditRow]:

@@ -12,7 +12,7 @@ def _optimized(df):
 
 
 def test_silver_sales_is_one_narrow_projection(spark, data_root):
-    plan = _plan(catalog.silver_sales(spark, f"{data_root}/sf0.001"))
+    plan = _plan(catalog.silver_tables(spark, f"{data_root}/sf0.001", names=("crm_sales_details",))["crm_sales_details"])
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -34,7 +34,7 @@ def test_top_k_is_cut_before_the_shuffle(spark, data_root):
 
 def test_dimensions_do_not_use_a_single_partition_window(spark, data_root):
     """The only single-partition step is over one count row per key range."""
-    df = catalog.dim_customers(spark, f"{data_root}/sf0.001")
+    df = catalog.star(spark, f"{data_root}/sf0.001").dim_customers
     lines = [line.strip(" +-:") for line in _plan(df).splitlines()]
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert singles
@@ -44,6 +44,6 @@ def test_dimensions_do_not_use_a_single_partition_window(spark, data_root):
 
 
 def test_newest_customer_is_an_aggregation(spark, data_root):
-    df = catalog.silver_customers(spark, f"{data_root}/sf0.001")
+    df = catalog.silver_tables(spark, f"{data_root}/sf0.001", names=("crm_cust_info",))["crm_cust_info"]
     plan = _plan(df)
     assert "Window" not in plan and "Aggregate" in plan
