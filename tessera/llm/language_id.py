@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DIMENSIONS = 512
+DIMENSIONS = 1024
 NGRAM = 3
 UNKNOWN = "und"
 #: N-gram vectors that a task remembers.

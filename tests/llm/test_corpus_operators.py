@@ -207,6 +207,15 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert language_id.learn(documents.limit(0)) == {}
 
 
+def test_languages_without_common_letters_are_nearly_at_right_angles():
+    """Chance likeness shrinks with the length of the vectors; close calls need it below a thirtieth."""
+    chance = random.Random(6)
+    alphabets = [[chr(0x4E00 + 20 * i + letter) for letter in range(20)] for i in range(60)]
+    vectors = np.array([language_id.Profiler().vector("".join(chance.choices(letters, k=400))) for letters in alphabets])
+    cosines = (vectors @ vectors.T)[np.triu_indices(len(vectors), 1)]
+    assert np.sqrt(np.mean(cosines ** 2)) < 1 / 30
+
+
 def test_classifier_on_held_out_labels(spark, data_root):
     documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     classifiers = quality_classifier.train(documents, labels.where("doc_id % 3 != 0"))
