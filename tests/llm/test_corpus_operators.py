@@ -197,6 +197,20 @@ def test_url_rules_and_reputation(spark):
     assert bounds["few.net"] < 0.5 < bounds["bad.net"]
 
 
+def test_hosts_without_labelled_pages_are_judged_by_their_surroundings(spark):
+    """Invented hosts: a bad and a good domain, a suffix whose domains are all bad, and a domain with a single bad page."""
+    counts = {f"{name}.bad.net": (19, 1) for name in "abcd"} | {f"{name}.good.net": (0, 20) for name in "abcd"} \
+        | {f"www.d{i}.zip": (20, 0) for i in range(9)} | {f"www.d{i}.org": (0, 20) for i in range(20)} | {"www.thin.org": (1, 0)}
+    rows = [(host, bad) for host, (poor, fine) in counts.items() for bad in [True] * poor + [False] * fine]
+    expected = {"new.bad.net": "block", "new.good.net": "allow", "new.thin.org": "allow", "www.new.zip": "block", "www.new.org": "allow", "www.new.info": "allow"}
+    pages = spark.createDataFrame([(host, f"https://{host}/1") for host in expected], "page_id string, url string")
+    found = host_reputation.judge(pages, spark.createDataFrame(rows, "host string, bad boolean"), {}).collect()
+    assert {row["page_id"]: row["verdict"] for row in found} == expected
+    assert all(row["bad_share_bound"] < row["bad_share"] for row in found)
+    unknown = host_reputation.judge(pages, spark.createDataFrame([], "host string, bad boolean"), {})
+    assert unknown.where("verdict = 'allow'").count() == len(expected)
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     languages = language_id.learn(documents.where("doc_id % 4 != 2"))
