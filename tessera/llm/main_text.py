@@ -1,10 +1,12 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 Every element's subtree is hashed. Spark counts on how many pages of its host a
-subtree recurs; subtrees that recur on many pages are the site's template and
-are removed, along with elements that the markup itself names as menus,
-notices, adverts and the like. What an article says is never removed, however
-often the site prints it: within one, only containers can be template.
+subtree recurs amid other text; subtrees that recur on several such pages are
+the site's template and are removed. Copies of a page are alike in the rest as
+well and count once, so they keep their text. Elements that the markup itself
+names as menus, notices, adverts and the like are removed too. What an article
+says is never removed, however often the site prints it: within one, only
+containers can be template.
 """
 
 from __future__ import annotations
@@ -17,12 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A subtree is template if it is on this many pages of a host, and on this share of them.
+#: A subtree is template if it is on this many pages of a host that differ in the rest of their text.
 MIN_PAGES = 5
-MIN_SHARE = 0.3
-
-#: Hosts with more than this share of all pages have them dealt out to several tasks.
-HOT_SHARE = 0.001
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike
@@ -130,8 +128,35 @@ def subtree_hashes(root: Element) -> dict[int, int]:
     return hashes
 
 
-def _candidates(root: Element) -> Iterator[Element]:
-    """Elements that may be template: all blocks outside of articles, containers within them."""
+def text_sums(root: Element) -> tuple[dict[int, int], int]:
+    """The sum of the hashes of all strings in an element, by the element's identity, and that of the page's articles.
+
+    What the markup marks as no main text is left out. Taking an element's sum
+    from the page's leaves that of the rest.
+    """
+    sums: dict[int, int] = {}
+    articles = []
+    waiting = [(root, False, False)]
+    while waiting:
+        element, inside, ready = waiting.pop()
+        if ready:
+            sums[id(element)] = sum(sums.get(id(child), 0) if isinstance(child, Element) else _string_hash(child) for child in element.children)
+            continue
+        if element.is_main and not inside:
+            articles.append(element)
+        inside = inside or element.is_main
+        waiting.append((element, inside, True))
+        waiting += [(child, inside, False) for child in element.children if isinstance(child, Element) and not child.is_removed(inside)]
+    return sums, sum(sums[id(article)] for article in articles)
+
+
+def _string_hash(string: str) -> int:
+    words = " ".join(string.split())
+    return xxhash.xxh64_intdigest(words.encode("utf-8", "surrogatepass")) if words else 0
+
+
+def _candidates(root: Element) -> Iterator[tuple[Element, bool]]:
+    """Elements that may be template, and whether they are in an article: all blocks outside of articles, containers within them."""
     waiting = [(root, False)]
     while waiting:
         element, inside = waiting.pop()
@@ -139,16 +164,27 @@ def _candidates(root: Element) -> Iterator[Element]:
         waiting += [(child, inside) for child in element.children if isinstance(child, Element) and not child.is_removed(inside)]
         if not (element.holds_main or element.is_main or element.tag in INLINE or element is root) \
                 and (element.tag in CONTAINERS or not inside):
-            yield element
+            yield element, inside
+
 
+def template_candidates(html: str | None) -> list[tuple[int, int]]:
+    """Distinct hashes of the subtrees that could be template, each with the hash of the text around it.
 
-def template_candidates(html: str | None) -> list[int]:
-    """Distinct hashes of the subtrees that could be template."""
+    Around a subtree in an article is the text of the page's articles, else that of the page.
+    """
     if not html:
         return []
     root = parse(html)
+    candidates = list(_candidates(root))
+    if not candidates:
+        return []
     hashes = subtree_hashes(root)
-    return sorted({hashes[id(element)] for element in _candidates(root)})
+    sums, articles = text_sums(root)
+    around: dict[int, int] = {}
+    for element, inside in candidates:
+        subtree = hashes[id(element)]
+        around[subtree] = around.get(subtree, articles if inside else sums[id(root)]) - sums[id(element)]
+    return [(subtree, (rest & (1 << 64) - 1) - (1 << 63)) for subtree, rest in around.items()]
 
 
 def main_text(html: str | None, template: list[int] | None = None) -> str:
@@ -162,7 +198,7 @@ def main_text(html: str | None, template: list[int] | None = None) -> str:
     dropped: set[int] = set()
     if template:
         hashes, known = subtree_hashes(root), set(template)
-        dropped = {id(element) for element in _candidates(root) if hashes[id(element)] in known}
+        dropped = {id(element) for element, _ in _candidates(root) if hashes[id(element)] in known}
     everything: list[str] = []
     articles: list[str] = []
     waiting: list[tuple[Element | str, bool]] = [(root, False)]
@@ -187,21 +223,15 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
     """``key``, ``url`` and ``text`` of every page; the text is empty if the page has none.
 
     A NULL page is an empty one. Pages without a host are a site of their own.
-    Repeated keys give repeated rows, each counted as a page.
+    Repeated keys give repeated rows.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)", 1))
-    given = pages.select(F.col(key), F.col(url), F.col(html).alias("_html"), host.alias("_host"))
-    seen = given.select("_host", F.explode(F.udf(lambda page: template_candidates(page), "array<long>")("_html")).alias("subtree"))
-    counts = seen.groupBy("_host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES)
-    sizes = given.groupBy("_host").agg(F.count("*").alias("size"))
-    template = counts.join(sizes, "_host").where(F.col("pages") >= MIN_SHARE * F.col("size")) \
-        .groupBy("_host").agg(F.collect_list("subtree").alias("template"))
-
-    # No more than 1 / HOT_SHARE hosts can be hot, so their list is small whatever the input.
-    total = sizes.agg((F.sum("size") * HOT_SHARE).alias("most"))
-    hot = F.broadcast(sizes.crossJoin(F.broadcast(total)).where("size > most").select("_host", F.ceil(F.expr("size / most")).alias("parts")))
-    parts = F.coalesce("parts", F.lit(1))
-    dealt = given.join(hot, "_host", "left").withColumn("_part", F.pmod(F.xxhash64(key, url), parts)).drop("parts")
-    copies = template.join(hot, "_host", "left").select("_host", "template", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
+    given = pages.select(F.col(key), F.col(url), F.col(html).alias("_html"), host.alias("_host"), F.xxhash64(key, url, html).alias("_page"))
+    candidates = F.udf(lambda page: template_candidates(page), "array<struct<subtree:long,rest:long>>")
+    seen = given.select("_host", "_page", F.inline(candidates("_html")))
+    template = seen.groupBy("_host", "subtree").agg(F.count_distinct("rest").alias("pages")).where(F.col("pages") >= MIN_PAGES)
+
+    # Each page gets only the template that it holds, as that of a large site may be long.
+    held = seen.join(template, ["_host", "subtree"]).groupBy("_page").agg(F.collect_set("subtree").alias("template"))
     text = F.udf(lambda page, known: main_text(page, known), "string")
-    return dealt.join(copies, ["_host", "_part"], "left").select(key, url, text("_html", "template").alias("text"))
+    return given.join(held, "_page", "left").select(key, url, text("_html", "template").alias("text"))

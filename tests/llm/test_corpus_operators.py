@@ -84,12 +84,23 @@ PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></hea
 
 
 def test_main_text_drops_markup_and_site_template(spark):
-    pages = [(i, f"https://h{i % 2}.example/{i}", PAGE.format(site=f"Site {i % 2}", main="article" if i < 20 else "section")) for i in range(40)]
+    pages = [(i, f"https://h{i % 2}.example/{i}", PAGE.format(site=f"Site {i % 2}", main="article" if i < 20 else "section") + f"<p>Page {i}") for i in range(40)]
     pages += [(40, None, None), (41, "x", ""), (42, "x", "<p>plain"), (42, "x", "<p>plain"), (43, "https://h0.example/", "<div>" * 3000 + "deep")]
     found = [tuple(row) for row in main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).select("page_id", "text").collect()]
     texts = dict(found)
     assert len(found) == len(pages) and texts[3] == "Head One & two three shared words"
-    assert "since 1990" not in texts[30] and texts[40] == texts[41] == "" and texts[42] == "plain" and texts[43] == "deep"
+    assert "since 1990" not in texts[30] and texts[30] == "Page 30" and texts[40] == texts[41] == "" and texts[42] == "plain" and texts[43] == "deep"
+
+
+def test_copies_keep_their_text_and_rare_template_goes(spark):
+    """An invented host: copies of two articles, and pages of which one in ten has a block that isn't marked."""
+    pages = [f"<div>Site</div><article><h1>Copy</h1><div>Shared {i % 2}</div></article><p>Seen {i} times" for i in range(40)]
+    pages += ["<div>Site</div><div><p>Twin</div>"] * 40
+    pages += [f"<div>Site</div><p>Story {i}</p>" + "<div>Call us</div>" * (i % 10 == 0) for i in range(100)]
+    rows = [(i, f"https://one.example/{i}", page) for i, page in enumerate(pages)]
+    texts = {row["page_id"]: row["text"] for row in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [texts[i] for i in range(80)] == ["Copy Shared 0", "Copy Shared 1"] * 20 + ["Twin"] * 40
+    assert [texts[i] for i in range(80, 180)] == [f"Story {i}" for i in range(100)]
 
 
 def test_byte_pairs_equal_the_tokenizer_library(documents, ranks_path):
