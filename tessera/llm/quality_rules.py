@@ -88,6 +88,12 @@ def passes(policy: str, failed: str = "failed") -> Column:
     return F.col(failed).bitwiseAND(F.lit(mask(policy))) == 0
 
 
+def only_obstacle(policy: str, failed: str = "failed") -> Column:
+    """The rule without which a policy would keep a ledger row; NULL if it is kept, or fails several rules."""
+    bits = F.col(failed).bitwiseAND(F.lit(mask(policy)))
+    return F.coalesce(*(F.when(bits == 1 << bit, F.lit(rule)) for bit, rule in enumerate(RULES) if rule in POLICIES[policy]))
+
+
 def ablations(judged: DataFrame, policy: str) -> DataFrame:
     """For each rule of a policy: documents that fail it, and those that would be kept without it.
 

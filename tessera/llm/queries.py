@@ -32,10 +32,14 @@ def _sha256(column: Column) -> Column:
 
 
 def judge_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Which quality rules each document fails, what they measured, and whether the current policy keeps it."""
+    """Which quality rules each document fails, what they measured, and whether the current policy keeps it.
+
+    ``kept_without`` names the single rule without which the policy would keep a document that it drops.
+    """
     found = quality_rules.ledger(read_table(spark, tables, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                        (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept"), "failed")
+                        (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept"), "failed",
+                        quality_rules.only_obstacle("v1").alias("kept_without"))
 
 
 def extract_pages(spark: SparkSession, tables: str) -> DataFrame:

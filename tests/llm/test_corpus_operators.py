@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import (byte_pairs, components, host_reputation, language_id, main_text, packing, phrase_fingerprints,
-                         quality_classifier, quality_rules, repeated_text, simhash)
+                         quality_classifier, quality_rules, queries, repeated_text, simhash)
 
 WORDS = ["ba", "lo", "mira", "tesk", "ondu", "prel", "sa", "viko", "narr", "ulm"]
 # Invented rows: NULL, empty, blank, very short, repeated, symbols, several scripts and one long text.
@@ -78,6 +78,16 @@ def test_quality_ledger_equals_direct_counts(documents):
     assert without["few_words"] == judged.where("n_words < 20 and 100 * n_repeat_words <= 30 * n_words").count()
 
 
+def test_each_document_names_the_rule_that_alone_drops_it(spark, data_root):
+    judged = queries.judge_documents(spark, f"{data_root}/sf0.01").cache()
+    found = Counter(row["kept_without"] for row in judged.where("kept_without is not null").collect())
+    totals = {row["rule"]: row["kept_without"] for row in quality_rules.ablations(judged, "v1").collect()}
+    assert found and found == Counter(totals)
+    for row in judged.collect():
+        broken = [rule for bit, rule in enumerate(quality_rules.RULES) if row["failed"] >> bit & 1]
+        assert row["kept_without"] == (broken[0] if len(broken) == 1 else None)
+
+
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body class="has-sidebar">
 <div class="top">{site} since 1990</div><nav><a href="/">Home</a></nav><!-- note --><{main}><h1>Head</h1>
 <p>One &amp; <b>two<br>three<p>shared words</p><div class="comments">nice</div></{main}><footer>&copy;</footer>"""
