@@ -113,6 +113,15 @@ def test_copies_keep_their_text_and_rare_template_goes(spark):
     assert [texts[i] for i in range(80, 180)] == [f"Story {i}" for i in range(100)]
 
 
+def test_template_within_articles_is_containers_only(spark):
+    """Invented articles that share a box, a heading and a sentence: only the box is the site's."""
+    page = "<article><h1>News</h1><p>Story {}</p><p>More soon.</p><div>Write to us</div></article>"
+    rows = [(i, "https://one.example/", page.format(i)) for i in range(8)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row["page_id"]: row["text"] for row in found} == {i: f"News Story {i} More soon." for i in range(8)}
+    assert main_text.main_text(page.format(0)) == "News Story 0 More soon. Write to us"
+
+
 def test_byte_pairs_equal_the_tokenizer_library(documents, ranks_path):
     ranks = byte_pairs.read_ranks(ranks_path)
     theirs = tiktoken.Encoding("theirs", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
