@@ -1,16 +1,16 @@
 """Removing passages that an earlier document already has.
 
 A passage is repeated if ``LENGTH`` bytes of it also occur in a document with a
-smaller key. Finding them is a radix sort of all suffixes that stops at depth
-``LENGTH``: the most significant digit comes first, and only groups in which
-texts differ go on to the next pass.
+smaller key. Windows of that length are grouped by hashes, from coarse to fine;
+suffixes aren't sorted. Only groups in which texts differ go on to the next
+step. The hash that groups the entries of a step is called their digit.
 
-First digit: every window of ``LENGTH`` bytes is represented by the smallest
+First: every window of ``LENGTH`` bytes is represented by the smallest
 hash among its ``GRAM``-byte strings. Neighbouring windows mostly share it, so a
 text has one entry for a run of windows, and equal windows have equal digits.
-Second digit: the hash of all bytes that a run covers. Of runs equal in both,
+Second: the hash of all bytes that a run covers. Of runs equal in both,
 all but the first document's are repeated as a whole.
-Last digit: where runs share the first digit only, as at the ends of a
+Last: where runs share the first digit only, as at the ends of a
 repeated passage, they are spread out into their windows. Equal hashes are then
 exactly the repeated windows.
 
