@@ -1,19 +1,22 @@
 """The corpus operators applied to a folder of tables, with production settings.
 
 Each function takes the session and the folder that holds ``documents.parquet``,
-``pages.parquet`` and ``labels.parquet``, and returns one row per document, page
-or piece of the whole table.
+``pages.parquet``, ``labels.parquet`` and ``embeddings.parquet``, and returns one row
+per document, page, piece or vector of the whole table, or a report on all of it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (byte_pairs, host_reputation, language_id, main_text, packing, quality_classifier,
-                         quality_rules, repeated_text, simhash)
+from tessera.llm import (byte_pairs, filter_audit, host_reputation, language_id, main_text, nearest_neighbours, packing,
+                         quality_classifier, quality_rules, repeated_text, simhash, vector_codes)
+from tessera.llm.vectors import usable
+from tessera.session import materialize
 from tessera.sources.tables import read_table
 
 #: Addresses that are allowed or blocked whatever their host's reputation.
@@ -107,3 +110,42 @@ def remove_repeated_text(spark: SparkSession, tables: str) -> DataFrame:
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
                         F.size("repeats").cast("long").alias("n_spans"), _sha256(kept("text", "repeats")).alias("kept_sha256"))
+
+
+def audit_filters(spark: SparkSession, tables: str) -> DataFrame:
+    """What five filters remove from each language's documents, alone and after the others, in every order.
+
+    A: under 100 words; B: under 80% of the words are distinct; C: over 10% of
+    the characters are capitals A-Z; D: holds a symbol; E: an earlier document
+    has the same text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, tables, "documents").select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"))
+    words = F.filter(F.split("text", r"[ \t-\r]+"), lambda word: word != "")
+    capitals = F.length("text") - F.length(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    judged = documents.withColumn("words", words).select(
+        "doc_id", "part", F.sha2("text", 256).alias("digest"), (F.size("words") < 100).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 80 * F.size("words")).alias("B"),
+        (100 * capitals > 10 * F.length("text")).alias("C"), F.col("text").rlike("[#$%&*|]").alias("D"))
+    first = documents.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
+    labels = read_table(spark, tables, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marked = judged.join(first, ["doc_id", "digest"], "left").withColumn("E", F.col("first").isNull()).join(labels, "doc_id", "left")
+    return filter_audit.audit(marked, "part", "ABCDE", ["good", "toxic"]).withColumnsRenamed({"lost_good": "good_lost", "lost_toxic": "toxic_lost"})
+
+
+def search_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one, by cosine."""
+    vectors = read_table(spark, tables, "embeddings")
+    return nearest_neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def encode_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector as 16 numbers of codebook entries, what that loses, and what it loses over all vectors of its label."""
+    vectors = usable(read_table(spark, tables, "embeddings").select("vec_id", "embedding", "label"))
+    books = vector_codes.fit(vectors)
+    coded = materialize(vector_codes.encode(vectors, books), "vector-codes")
+    lost = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return (coded.join(lost, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
