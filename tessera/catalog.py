@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import key_norm
 from tessera.plans import analytics, checks, gold, incremental, loads, reports, silver
 from tessera.session import new_scratch_path, scratch_root
 from tessera.sources import feeds
@@ -52,6 +53,7 @@ def silver_tables(spark: SparkSession, tables_dir: str, as_of=LOAD_TIME,
 
 CUSTOMER_TABLES = ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")
 PRODUCT_TABLES = ("crm_prd_info", "erp_px_cat_g1v2")
+SALES_TABLES = ("crm_sales_details", "crm_prd_info")
 
 
 def star(spark: SparkSession, tables_dir: str, as_of=LOAD_TIME) -> gold.Star:
@@ -98,21 +100,36 @@ def customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.enrich_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
+def _stored_star(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Store dimensions and fact at once and return one of them as a later session finds it."""
+    store, tables = warehouse(spark), silver_tables(spark, tables_dir)
+    with store.change() as change:
+        change.replace(gold.dim_customers(*(tables[name] for name in CUSTOMER_TABLES)), "gold", "dim_customers")
+        change.replace(gold.dim_products(*(tables[name] for name in PRODUCT_TABLES)), "gold", "dim_products")
+        change.replace(loads.fact_from_stored_dimensions(change, tables["crm_sales_details"]), "gold", "fact_sales")
+    store.attach()
+    return spark.table(f"gold.{table}")
+
+
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer dimension with a gap-free surrogate key."""
+    """Customer dimension with a gap-free surrogate key. A stored fact is renewed along with it, as its keys may move."""
+    if warehouse(spark).current_version("gold", "fact_sales"):
+        return _stored_star(spark, tables_dir, "dim_customers")
     s = silver_tables(spark, tables_dir, names=CUSTOMER_TABLES)
     return publish(gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]), "gold", "dim_customers")
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current products with their category, with a gap-free surrogate key."""
+    """Current products with their category, with a gap-free surrogate key. A stored fact is renewed along with it."""
+    if warehouse(spark).current_version("gold", "fact_sales"):
+        return _stored_star(spark, tables_dir, "dim_products")
     s = silver_tables(spark, tables_dir, names=PRODUCT_TABLES)
     return publish(gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), "gold", "dim_products")
 
 
 def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order lines with product and customer surrogate keys."""
-    return publish(star(spark, tables_dir).fact_sales, "gold", "fact_sales")
+    """Order lines with product and customer surrogate keys. Both dimensions are stored with them, so that the keys agree."""
+    return _stored_star(spark, tables_dir, "fact_sales")
 
 
 def sales_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,8 +207,8 @@ def product_history_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def unmatched_category_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product category ids without a category row."""
-    return checks.unmatched_category_ids(silver_products(spark, tables_dir),
-                                         silver_categories(spark, tables_dir))
+    s = silver_tables(spark, tables_dir, names=PRODUCT_TABLES)
+    return checks.unmatched_category_ids(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
 def fact_line_multiplication(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,8 +299,8 @@ def top_customers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def sales_product_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order line with the product version valid on its order date."""
-    return reports.sales_product_asof(silver_sales(spark, tables_dir),
-                                      silver_products(spark, tables_dir))
+    s = silver_tables(spark, tables_dir, names=SALES_TABLES)
+    return reports.sales_product_asof(s["crm_sales_details"], s["crm_prd_info"])
 
 
 def product_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,11 +310,6 @@ def product_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Feeds and layer loads --------------------------------------------------------
 
-def _store(spark: SparkSession) -> TableStore:
-    """A fresh warehouse root in the cluster's scratch folder."""
-    return TableStore(spark, new_scratch_path(spark, "warehouse"))
-
-
 def csv_scan_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the CRM customer feed, text kept exactly as sent."""
     return feeds.scan_feed(read_table(spark, tables_dir, "feed_lines"), "crm_cust_info")
@@ -320,7 +332,7 @@ def csv_reject_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the six CSV feeds into bronze tables and report one audit row per table."""
-    audit = loads.load_bronze(_store(spark), read_table(spark, tables_dir, "feed_lines"))
+    audit = loads.load_bronze(warehouse(spark), read_table(spark, tables_dir, "feed_lines"))
     return loads.audit_frame(spark, audit).select(
         "layer", "table_name", F.col("rows").alias("rows_loaded"),
         F.col("rejected").alias("rows_rejected"), "status")
@@ -328,14 +340,14 @@ def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the six silver tables from the typed source tables; one audit row each."""
-    audit = loads.load_silver(_store(spark), LOAD_TIME, bronze=read_bronze(spark, tables_dir))
+    audit = loads.load_silver(warehouse(spark), LOAD_TIME, bronze=read_bronze(spark, tables_dir))
     return loads.audit_frame(spark, audit).select(
         "layer", "table_name", F.col("rows").alias("rows_written"), "status")
 
 
 def load_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the star schema from one silver snapshot; one audit row per gold table."""
-    store = _store(spark)
+    store = warehouse(spark)
     loads.load_silver(store, LOAD_TIME, bronze=read_bronze(spark, tables_dir))
     audit = loads.load_gold(store)
     return loads.audit_frame(spark, audit).select(
@@ -344,11 +356,33 @@ def load_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run feed lines through bronze, silver and gold; one audit row per table."""
-    audit = loads.warehouse_refresh(_store(spark), read_table(spark, tables_dir, "feed_lines"), LOAD_TIME)
+    audit = loads.warehouse_refresh(warehouse(spark), read_table(spark, tables_dir, "feed_lines"), LOAD_TIME)
     return loads.audit_frame(spark, audit).select("layer", "table_name", "rows", "rejected",
                                                   "status")
 
 
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each table and each layer of one full refresh took, with row counts and errors."""
+    store, run = warehouse(spark), loads.new_run()
+    loads.warehouse_refresh(store, read_table(spark, tables_dir, "feed_lines"), LOAD_TIME, run=run)
+    return loads.read_audit(store, run).select("layer", "table_name", "status", F.col("rows").alias("row_count"), "seconds", "error")
+
+
+def _load_extracts(store: TableStore, tables_dir: str) -> None:
+    """Store the typed source tables as bronze and build silver and gold from them."""
+    loads.store_bronze(store, read_bronze(store.spark, tables_dir))
+    loads.load_silver(store, LOAD_TIME)
+    loads.load_gold(store)
+
+
+def warehouse_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen stored tables with their columns and rows, as a session that built none of them finds them by name."""
+    _load_extracts(warehouse(spark), tables_dir)
+    later = spark.newSession()
+    warehouse(later).attach()
+    return loads.published_tables(later)
+
+
 # Incremental maintenance ------------------------------------------------------
 
 def incremental_customer_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,6 +408,18 @@ def sales_batch_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.table()
 
 
+def incremental_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored fact row with its customer, product and category, after all later batches and arrival days were applied."""
+    store = warehouse(spark)
+    _load_extracts(store, tables_dir)
+    incremental.update_warehouse(store, *(read_table(spark, tables_dir, name) for name in ("cust_info_updates", "prd_info_updates", "sales_arrivals")),
+                                 as_of=LOAD_TIME)
+    customers = spark.table("gold.dim_customers").select("customer_key", "customer_id")
+    products = spark.table("gold.dim_products").select("product_key", key_norm(F.col("product_number")).alias("product_number"), "category")
+    return (spark.table("gold.fact_sales").join(customers, "customer_key", "left").join(products, "product_key", "left")
+            .select("order_number", "order_date", "customer_id", "product_number", "category", "sales_amount", "quantity", "sales_price"))
+
+
 # Analytics -------------------------------------------------------------------
 
 def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,8 +430,8 @@ def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> D
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate amount percentiles per product line."""
-    return analytics.approx_amount_quantiles(silver_sales(spark, tables_dir),
-                                             silver_products(spark, tables_dir))
+    s = silver_tables(spark, tables_dir, names=SALES_TABLES)
+    return analytics.approx_amount_quantiles(s["crm_sales_details"], s["crm_prd_info"])
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,7 +471,7 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed refresh keeps tables readable; the rerun equals a clean run."""
-    return loads.rerun_after_failure(_store(spark), read_table(spark, tables_dir, "feed_lines"), LOAD_TIME)
+    return loads.rerun_after_failure(TableStore(spark, new_scratch_path(spark, "warehouse")), read_table(spark, tables_dir, "feed_lines"), LOAD_TIME)
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

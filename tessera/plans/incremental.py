@@ -1,238 +1,209 @@
-"""Incremental maintenance of the clean tables.
-
-Change batches are merged instead of reloading everything:
-
-* customers: the newest version per id is a maximum (of create date, then the
-  raw columns), so merging a batch is ``max(stored row, batch rows)`` for the
-  ids in the batch.  The result equals a full reload over all rows seen, a
-  batch applied twice changes nothing, and batches commute.
-* products: validity intervals are recomputed only for the raw product keys
-  present in the batch, from their stored versions plus the new ones.
-* sales: arriving lines are appended one arrival day at a time; a line equal
-  in all nine raw columns to one already stored is a resend and is dropped.
-
-State tables are Parquet, hash-bucketed by key.  A batch rewrites only the
-buckets it touches (dynamic partition overwrite); rows of other buckets are
-not read or written.  Applied batches are recorded, so a stopped run resumes
-after the last applied batch.
+"""Keeping the stored warehouse up to date with later batches, instead of reloading it.
+
+* customers: a batch's rows are added to the bronze table, and the newest
+  version is chosen again for the ids in the batch only;
+* products: the same for validity intervals, for the raw keys in the batch;
+* sales: arriving lines are appended, unless a line equal in all nine raw columns
+  arrived before (a resend);
+* gold: dimensions are rebuilt when their silver tables changed. The fact gets
+  the new lines, and is rebuilt only if surrogate keys have moved.
+
+Only rows that are new or have changed are written (see
+``tessera.sources.sinks``). Tables and the record of applied batches are
+committed together: a stopped run leaves nothing half done, the next run goes on
+with the batches that are missing, and a batch applied again changes nothing.
+The result equals a full reload over all rows seen.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import key_norm
-from tessera.operators.history import close_validity_intervals, earlier_first, latest_per_key
-from tessera.plans.silver import customer_rules, product_rules, sales_rules
+from tessera.operators.history import earlier_first, latest_per_key
+from tessera.plans import loads
+from tessera.plans.silver import customer_rules, product_intervals, product_rules, sales_rules, stamp
 from tessera.schemas import BRONZE, SALES_COLUMNS
-from tessera.session import materialize
+from tessera.sources.sinks import Change, TableStore, WriteResult
 
-DEFAULT_BUCKETS = 64
-_PROGRESS_SCHEMA = "batch_no int, rows long, applied_at timestamp_ntz"
+_CUSTOMER_RAW = [f.name for f in BRONZE["crm_cust_info"].fields]
+_PRODUCT_RAW = [f.name for f in BRONZE["crm_prd_info"].fields]
 
 
-def _bucket(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def _changed(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows that ``stored`` doesn't have in the same form, load times aside."""
+    compared = [name for name in stored.columns if name != "dwh_create_date"]
+    known = stored.select(*(F.col(name).alias(f"_{name}") for name in compared))
+    same = F.col(key) == F.col(f"_{key}")
+    for name in compared:
+        same = same & F.col(name).eqNullSafe(F.col(f"_{name}"))
+    return rows.join(known, same, "left_anti")
 
 
-def _write_buckets(df: DataFrame, path: str, dynamic: bool = True) -> None:
-    """Write ``df`` partitioned by bucket, one file per bucket.
+def _per_batch(rows: DataFrame, batch: str) -> dict:
+    """Rows by batch: one small row per batch is collected."""
+    return {row[0]: row[1] for row in rows.groupBy(batch).agg(F.count(F.lit(1))).collect()}
 
-    With ``dynamic`` only the buckets present in ``df`` are replaced and all
-    others are kept.
-    """
-    writer = df.repartition("bucket").write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("bucket").parquet(path)
-
-
-def _applied(spark: SparkSession, root: str) -> set[int]:
-    try:
-        rows = spark.read.schema(_PROGRESS_SCHEMA).json(f"{root}/_progress") \
-            .select("batch_no").distinct().collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {r[0] for r in rows}
-
-
-def _record(spark: SparkSession, root: str, batch_nos: list[int], rows: int) -> None:
-    """Append one progress record per applied batch (one small file per call)."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(b, rows, now) for b in batch_nos], _PROGRESS_SCHEMA) \
-        .coalesce(1).write.mode("append").json(f"{root}/_progress")
-
-
-def _run_batches(merge, updates: DataFrame, per_batch: bool) -> list[int]:
-    done = _applied(merge.spark, merge.root)
-    pending = [b for b in _batch_numbers(updates) if b not in done]
-    if not pending:
-        return []
-    if per_batch:
-        for b in pending:
-            rows = merge.apply_batch(updates.where(F.col("batch_no") == b), b)
-            _record(merge.spark, merge.root, [b], rows)
-    else:
-        rows = merge.apply_batch(updates.where(F.col("batch_no").isin(*pending)), None)
-        _record(merge.spark, merge.root, pending, rows)
-    return pending
-
-
-def _batch_numbers(updates: DataFrame) -> list[int]:
-    """Distinct batch numbers, ascending (one small row per batch)."""
-    return [r[0] for r in updates.select("batch_no").distinct().orderBy("batch_no").collect()]
+
+def _pending(store: TableStore, feed: str, read: dict) -> list:
+    """The batches that aren't in the tables yet, in order."""
+    applied = store.applied(feed)
+    return [batch for batch in sorted(read) if str(batch) not in applied]
+
+
+def _record(change: Change, feed: str, batches: list, read: dict, changed: dict, start: float) -> None:
+    seconds = (time.monotonic() - start) / max(len(batches), 1)
+    for batch in batches:
+        change.applied(feed, str(batch), read[batch], changed.get(batch, 0), seconds)
 
 
 # Customers ------------------------------------------------------------------
 
-_CUSTOMER_RAW = [f.name for f in BRONZE["crm_cust_info"].fields]
+def newest_customers(rows: DataFrame) -> DataFrame:
+    """Clean newest version per id of raw rows, with ``last_batch_no`` if they have it."""
+    tags = ("last_batch_no",) if "last_batch_no" in rows.columns else ()
+    # A resent row equal to a kept one must not move last_batch_no: the earliest batch is preferred.
+    earliest = F.struct(F.lit(0), *(-F.coalesce(F.col(tag), F.lit(0)) for tag in tags)).alias("_earliest")
+    known = rows.where(F.col("cst_id").isNotNull()).select(*_CUSTOMER_RAW, earliest, *tags)
+    return customer_rules(latest_per_key(known, "cst_id", ["cst_create_date", *_CUSTOMER_RAW[1:6], "_earliest"]), tags)
 
 
-class CustomerMerge:
-    """The clean customer table, maintained by merging change batches.
+def merge_customer_rows(change: Change, updates: DataFrame, as_of: dt.datetime | None = None) -> WriteResult:
+    """Add customer rows, and store the ids whose newest version they change.
 
-    Stored rows are the winning raw rows per id with the batch they came from
-    (NULL for the initial extract); the clean columns are derived on read.
+    The batch number is kept as ``last_batch_no`` where the stored tables have that column.
     """
+    rows = updates.where(F.col("cst_id").isNotNull()).select(*_CUSTOMER_RAW, F.col("batch_no").cast("int").alias("last_batch_no"))
+    added = change.written(change.append(rows, "bronze", "crm_cust_info"))
+    known = change.read("bronze", "crm_cust_info").join(added.select("cst_id").distinct(), "cst_id", "left_semi")
+    changed = _changed(newest_customers(known), change.read("silver", "crm_cust_info"), "cst_id")
+    return change.upsert(stamp(changed, as_of), "silver", "crm_cust_info", "cst_id")
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
-        self.state_path = f"{self.root}/state"
-
-    @staticmethod
-    def _winners(rows: DataFrame) -> DataFrame:
-        # A resent row equal to a kept one must not move last_batch_no: the
-        # order key prefers the earliest batch (the initial extract first).
-        ranked = rows.withColumn("_batch_rank", -F.coalesce(F.col("last_batch_no"), F.lit(0)))
-        newest = latest_per_key(ranked.select(*_CUSTOMER_RAW, "_batch_rank", "last_batch_no"),
-                                "cst_id", ["cst_create_date", *_CUSTOMER_RAW[1:6], "_batch_rank"])
-        return newest.drop("_batch_rank")
 
-    def initialize(self, extract: DataFrame) -> None:
-        """Store the newest version per id of the initial extract."""
-        rows = extract.where(F.col("cst_id").isNotNull()).select(
-            *_CUSTOMER_RAW, F.lit(None).cast("int").alias("last_batch_no"))
-        winners = self._winners(rows).withColumn("bucket", _bucket(F.col("cst_id"), self.buckets))
-        _write_buckets(winners, self.state_path, dynamic=False)
-
-    def apply_batch(self, batch: DataFrame, batch_no: int) -> int:
-        """Merge one batch; only the buckets of ids in the batch are rewritten."""
-        incoming = batch.where(F.col("cst_id").isNotNull()).select(
-            *_CUSTOMER_RAW, F.col("batch_no").cast("int").alias("last_batch_no")) \
-            .withColumn("bucket", _bucket(F.col("cst_id"), self.buckets))
-        incoming = materialize(incoming, "customer-batch")
-        touched = incoming.select("bucket").distinct()
-        stored = self.spark.read.parquet(self.state_path).join(touched, "bucket", "left_semi")
-        merged = self._winners(stored.drop("bucket").unionByName(incoming.drop("bucket")))
-        merged = materialize(merged.withColumn("bucket", _bucket(F.col("cst_id"), self.buckets)),
-                             "customer-merge")
-        _write_buckets(merged, self.state_path)
-        return incoming.count()
-
-    def run(self, updates: DataFrame, per_batch: bool = True) -> list[int]:
-        """Apply every batch not yet applied; returns the batches applied.
-
-        With ``per_batch`` each batch is merged and recorded in batch order.
-        Otherwise all pending batches are merged in one pass, which gives the
-        same table because merging is order-independent and idempotent.
-        """
-        return _run_batches(self, updates, per_batch)
+# Products -------------------------------------------------------------------
 
-    def table(self) -> DataFrame:
-        """The clean customer table with the batch each row came from."""
-        state = self.spark.read.parquet(self.state_path)
-        return customer_rules(state).join(
-            state.select(F.col("cst_id").alias("_id"), "last_batch_no"),
-            F.col("cst_id") == F.col("_id")).drop("_id")
+def merge_product_rows(change: Change, rows: DataFrame, as_of: dt.datetime | None = None) -> WriteResult:
+    """Add product versions (with ``received_at``) that aren't known by id, and recompute the histories they belong to.
 
+    Of rows sent several times under one id, the first counts. Only silver rows
+    that this changes are stored.
+    """
+    first_sent = latest_per_key(
+        rows.select(*_PRODUCT_RAW, earlier_first(F.col("received_at")).alias("_earliest")), "prd_id", ["_earliest"])
+    fresh = first_sent.join(change.read("bronze", "crm_prd_info").select("prd_id"), "prd_id", "left_anti")
+    added = change.written(change.append(fresh, "bronze", "crm_prd_info"))
+    touched = added.select(key_norm(F.col("prd_key")).alias("_touched")).distinct()
+    versions = change.read("bronze", "crm_prd_info").join(touched, key_norm(F.col("prd_key")) == F.col("_touched"), "left_semi")
+    changed = _changed(product_rules(product_intervals(versions)), change.read("silver", "crm_prd_info"), "prd_id")
+    return change.upsert(stamp(changed, as_of), "silver", "crm_prd_info", "prd_id")
 
-def merge_customers(spark: SparkSession, root: str, extract: DataFrame,
-                    updates: DataFrame, per_batch: bool = True) -> DataFrame:
-    """Initialise from ``extract`` (unless already done) and apply pending batches."""
-    merge = CustomerMerge(spark, root)
-    if not _exists(spark, merge.state_path):
-        merge.initialize(extract)
-    merge.run(updates, per_batch=per_batch)
-    return merge.table().select(
-        "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
-        "cst_create_date", "last_batch_no")
 
+# Either of them alone ---------------------------------------------------------
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
+_MERGES = {loads.CUSTOMER_CHANGES: (merge_customer_rows, "cst_id"), loads.PRODUCT_CHANGES: (merge_product_rows, "prd_id")}
 
 
-# Products -------------------------------------------------------------------
+def apply_batches(change: Change, feed: str, updates: DataFrame, batches: list[int], read: dict[int, int],
+                  as_of: dt.datetime | None = None) -> None:
+    """Merge the given batches of ``updates``, ``read`` being their numbers of rows."""
+    start, (merge, key) = time.monotonic(), _MERGES[feed]
+    rows = updates.where(F.col("batch_no").isin(*batches))
+    result = merge(change, rows, as_of)
+    changed = {batches[0]: result.rows}
+    if len(batches) > 1:
+        # A changed row came from the last batch that has its key; rows changed along with it have none.
+        source = rows.groupBy(key).agg(F.max("batch_no").alias("batch_no"))
+        changed = _per_batch(change.written(result).select(key).join(source, key), "batch_no")
+    _record(change, feed, batches, read, changed, start)
 
-_PRODUCT_RAW = [f.name for f in BRONZE["crm_prd_info"].fields]
 
+class _Merge:
+    """One clean table of its own, kept up to date by batches."""
 
-class ProductMerge:
-    """Raw product versions with their recomputed validity ends."""
+    feed: str
+    table_name: str
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
-        self.state_path = f"{self.root}/state"
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = TableStore(spark, root)
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", _bucket(key_norm(F.col("prd_key")), self.buckets))
+    def clean(self, rows: DataFrame) -> DataFrame:
+        raise NotImplementedError
 
     def initialize(self, extract: DataFrame) -> None:
-        rows = close_validity_intervals(extract.select(*_PRODUCT_RAW),
-                                        key_norm(F.col("prd_key")), "prd_start_dt", "prd_end_dt",
-                                        tie_breakers=["prd_id"])
-        _write_buckets(self._bucketed(rows), self.state_path, dynamic=False)
-
-    def apply_batch(self, batch: DataFrame, batch_no: int | None = None) -> int:
-        """Add the batch's new versions and recompute ends for the keys it touches."""
-        first_sent = latest_per_key(
-            batch.select(*_PRODUCT_RAW, earlier_first(F.col("received_at"))
-                         .alias("_earliest")), "prd_id", ["_earliest"]).drop("_earliest")
-        stored = self.spark.read.parquet(self.state_path)
-        fresh = first_sent.join(stored.select("prd_id"), "prd_id", "left_anti")
-        fresh = materialize(self._bucketed(fresh.select(*_PRODUCT_RAW)), "product-batch")
-        touched_buckets = fresh.select("bucket").distinct()
-        in_buckets = stored.join(touched_buckets, "bucket", "left_semi")
-        versions = in_buckets.drop("bucket").unionByName(fresh.drop("bucket"))
-        recomputed = close_validity_intervals(versions, key_norm(F.col("prd_key")),
-                                              "prd_start_dt", "prd_end_dt",
-                                              tie_breakers=["prd_id"])
-        recomputed = materialize(self._bucketed(recomputed), "product-merge")
-        _write_buckets(recomputed, self.state_path)
-        return fresh.count()
-
-    def run(self, updates: DataFrame, per_batch: bool = True) -> list[int]:
-        """Apply pending batches, one by one or in one pass (same result)."""
-        return _run_batches(self, updates, per_batch)
+        """Start from a whole extract."""
+        with self.store.change() as change:
+            change.replace(extract, "bronze", self.table_name)
+            change.replace(self.clean(change.read("bronze", self.table_name)), "silver", self.table_name)
+            change.started(self.feed)
+
+    def run(self, updates: DataFrame, per_batch: bool = False) -> list[int]:
+        """Apply every batch not yet applied, one by one or all in one pass (same result); returns their numbers."""
+        read = _per_batch(updates, "batch_no")
+        pending = _pending(self.store, self.feed, read)
+        for batches in [[batch] for batch in pending] if per_batch else [pending] if pending else []:
+            with self.store.change() as change:
+                apply_batches(change, self.feed, updates, batches, read)
+        return pending
 
     def table(self) -> DataFrame:
-        """Clean product history (silver columns without the load time)."""
-        return product_rules(self.spark.read.parquet(self.state_path).drop("bucket"))
+        return self.store.read("silver", self.table_name)
 
 
-def merge_products(spark: SparkSession, root: str, extract: DataFrame,
-                   updates: DataFrame, per_batch: bool = True) -> DataFrame:
-    """Initialise from ``extract`` (unless already done) and apply pending batches."""
-    merge = ProductMerge(spark, root)
-    if not _exists(spark, merge.state_path):
+class CustomerMerge(_Merge):
+    """The clean customer table with the batch that each row came from (NULL for the initial extract)."""
+
+    feed, table_name = loads.CUSTOMER_CHANGES, "crm_cust_info"
+
+    def clean(self, rows: DataFrame) -> DataFrame:
+        return newest_customers(rows)
+
+    def initialize(self, extract: DataFrame) -> None:
+        super().initialize(extract.select(*_CUSTOMER_RAW, F.lit(None).cast("int").alias("last_batch_no")))
+
+    def apply_batch(self, batch: DataFrame, name: object) -> None:
+        """Merge rows that come under a name of their own, such as a micro-batch, unless that name was applied before."""
+        if str(name) not in self.store.applied("named"):
+            with self.store.change() as change:
+                merge_customer_rows(change, batch)
+                change.applied("named", str(name), 0, 0, 0.0)
+
+
+class ProductMerge(_Merge):
+    """The clean product history, without load times."""
+
+    feed, table_name = loads.PRODUCT_CHANGES, "crm_prd_info"
+
+    def clean(self, rows: DataFrame) -> DataFrame:
+        return product_rules(product_intervals(rows))
+
+    def initialize(self, extract: DataFrame) -> None:
+        super().initialize(extract.select(*_PRODUCT_RAW))
+
+
+def _merged(merge: _Merge, extract: DataFrame, updates: DataFrame, per_batch: bool) -> DataFrame:
+    if not merge.store.snapshot():
         merge.initialize(extract)
     merge.run(updates, per_batch=per_batch)
     return merge.table()
 
 
+def merge_customers(spark: SparkSession, root: str, extract: DataFrame,
+                    updates: DataFrame, per_batch: bool = False) -> DataFrame:
+    """Initialise from ``extract`` (unless already done) and apply pending batches."""
+    return _merged(CustomerMerge(spark, root), extract, updates, per_batch)
+
+
+def merge_products(spark: SparkSession, root: str, extract: DataFrame,
+                   updates: DataFrame, per_batch: bool = False) -> DataFrame:
+    """Initialise from ``extract`` (unless already done) and apply pending batches."""
+    return _merged(ProductMerge(spark, root), extract, updates, per_batch)
+
+
 # Sales ----------------------------------------------------------------------
 
 def line_key(cols: Iterable[str] = SALES_COLUMNS) -> Column:
@@ -240,63 +211,105 @@ def line_key(cols: Iterable[str] = SALES_COLUMNS) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
+def append_sales_lines(change: Change, arrivals: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Store the lines that haven't arrived before, raw with their arrival in bronze and clean in silver; returns the raw ones."""
+    keyed = arrivals.select(*SALES_COLUMNS, "received_at", line_key().alias("line_key"), earlier_first(F.col("received_at")).alias("_earliest"))
+    new = latest_per_key(keyed, "line_key", ["_earliest"]).drop("_earliest")
+    if change.has("bronze", loads.SALES_ARRIVALS):
+        new = new.join(change.read("bronze", loads.SALES_ARRIVALS).select("line_key"), "line_key", "left_anti")
+    added = change.written(change.append(new.select(*SALES_COLUMNS, "received_at", "line_key"), "bronze", loads.SALES_ARRIVALS))
+    change.append(stamp(sales_rules(added), as_of), "silver", "crm_sales_details")
+    return added
+
+
+def append_days(change: Change, arrivals: DataFrame, as_of: dt.datetime | None = None,
+                again: bool = False) -> tuple[DataFrame, list[tuple[dt.date, int, int]]]:
+    """Append the arrival days that aren't applied yet, or all of them ``again``.
+
+    Returns the new raw lines, and day, lines read and lines appended for each.
+    """
+    start, rows = time.monotonic(), arrivals.withColumn("arrival_day", F.to_date("received_at"))
+    read = _per_batch(rows, "arrival_day")
+    days = sorted(read) if again else _pending(change.store, loads.SALES_ARRIVALS, read)
+    if not days:
+        return arrivals.limit(0), []
+    added = append_sales_lines(change, rows.where(F.col("arrival_day").isin(*days)), as_of)
+    appended = _per_batch(added.select(F.to_date("received_at").alias("arrival_day")), "arrival_day")
+    _record(change, loads.SALES_ARRIVALS, days, read, appended, start)
+    return added, [(day, read[day], appended.get(day, 0)) for day in days]
+
+
 class SalesAppend:
     """Clean order lines appended per arrival day, resends dropped."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.path = f"{self.root}/lines"
-
-    def _stored_before(self, last: dt.date, rewritten: DataFrame) -> DataFrame | None:
-        """Keys and days of stored lines from before ``last``, without the days that are rewritten."""
-        if not _exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path).where(F.col("arrival_day") < F.lit(last)) \
-            .select("line_key", "arrival_day").join(rewritten, "arrival_day", "left_anti")
+        self.spark, self.store = spark, TableStore(spark, root)
 
     def append(self, arrivals: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
-        """Append the lines that first arrived on ``days`` (all days when None).
+        """Append the lines that first arrived on ``days`` (all days when None); days are to come in order.
 
         Returns one audit row per day: arrival_day, lines_read, lines_appended.
-        Re-running a day rewrites that day's partition with the same lines.
+        Running a day again adds nothing.
         """
-        day_col = F.to_date(F.col("received_at"))
-        rows = arrivals.withColumn("arrival_day", day_col)
-        if days is not None:
-            rows = rows.where(F.col("arrival_day").isin(*days))
-        rows = rows.withColumn("line_key", line_key())
-        first = latest_per_key(
-            rows.select("line_key", *SALES_COLUMNS, "received_at", "arrival_day",
-                        earlier_first(F.col("received_at")).alias("_e")),
-            "line_key", ["_e"]).drop("_e")
-        last = first.agg(F.max("arrival_day")).first()[0]
-        if last is None:
-            return self.spark.createDataFrame([], "arrival_day date, lines_read long, "
-                                                  "lines_appended long")
-        stored = self._stored_before(last, rows.select("arrival_day").distinct())
-        if stored is not None:
-            first = first.alias("new").join(
-                stored.alias("old"), F.expr("new.line_key = old.line_key and old.arrival_day < new.arrival_day"), "left_anti")
-        clean = sales_rules(first, extra=("received_at", "arrival_day", "line_key"))
-        clean = materialize(clean, "sales-append")
-        (clean.hint("rebalance", "arrival_day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("arrival_day").parquet(self.path))
-        read = rows.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("lines_read"))
-        added = clean.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("lines_appended"))
-        audit = read.join(added, "arrival_day", "left").select(
-            "arrival_day", "lines_read",
-            F.coalesce(F.col("lines_appended"), F.lit(0)).alias("lines_appended"))
-        # One row per processed day, kept with the time of the run.
-        audit = materialize(audit.withColumn("run_at", F.localtimestamp()), "sales-append-audit")
-        audit.coalesce(1).write.mode("append").parquet(f"{self.root}/_audit")
-        return audit.drop("run_at")
+        rows = arrivals if days is None else arrivals.where(F.to_date("received_at").isin(*days))
+        with self.store.change() as change:
+            _, audit = append_days(change, rows, again=True)
+        return self.spark.createDataFrame(audit, "arrival_day date, lines_read long, lines_appended long")
 
     def audit(self) -> DataFrame:
         """Every per-day audit row recorded by this table's runs."""
-        return self.spark.read.parquet(f"{self.root}/_audit")
+        return self.store.batches()
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(
-            "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
-            "sls_due_dt", "sls_sales", "sls_quantity", "sls_price", "received_at")
+        return sales_rules(self.store.read("bronze", loads.SALES_ARRIVALS), extra=("received_at",))
+
+
+# The whole warehouse ----------------------------------------------------------
+
+def _keys(change: Change, dimension: str) -> DataFrame:
+    """Natural and surrogate key of each row of a stored dimension."""
+    natural = {"dim_customers": F.col("customer_id"), "dim_products": key_norm(F.col("product_number"))}[dimension]
+    return change.read("gold", dimension).select(natural.alias("natural_key"), dimension.replace("dim_", "")[:-1] + "_key")
+
+
+def update_star(change: Change, new_lines: DataFrame | None) -> None:
+    """Bring the stored star up to date with the silver tables that ``change`` has written, ``new_lines`` being clean."""
+    moved = False
+    for table, dimension, write in (("crm_cust_info", "dim_customers", loads.write_customer_dimension),
+                                    ("crm_prd_info", "dim_products", loads.write_product_dimension)):
+        if change.states["silver", table] != change.before["silver", table]:
+            old = _keys(change, dimension)
+            write(change)
+            new = _keys(change, dimension)
+            moved = moved or not (old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty())
+    if moved:
+        change.replace(loads.fact_from_stored_dimensions(change, change.read("silver", "crm_sales_details")), "gold", "fact_sales")
+    elif new_lines is not None:
+        change.append(loads.fact_from_stored_dimensions(change, new_lines), "gold", "fact_sales")
+
+
+def update_warehouse(store: TableStore, customers: DataFrame | None = None, products: DataFrame | None = None,
+                     arrivals: DataFrame | None = None, as_of: dt.datetime | None = None) -> list[str]:
+    """Apply all pending batches of customer and product changes and all pending arrival days, in one commit.
+
+    ``customers`` and ``products`` have a ``batch_no``, and a batch is their rows
+    with one number; the batches of ``arrivals`` are days of ``received_at``.
+    Order doesn't matter between batches that are applied together. Returns the
+    feeds and names of those applied; ``store.batches()`` has a row for each.
+    """
+    done: list[str] = []
+    with store.change() as change:
+        for feed, updates in ((loads.CUSTOMER_CHANGES, customers), (loads.PRODUCT_CHANGES, products)):
+            read = _per_batch(updates, "batch_no") if updates is not None else {}
+            if batches := _pending(store, feed, read):
+                apply_batches(change, feed, updates, batches, read, as_of)
+                done += [f"{feed} {batch}" for batch in batches]
+        lines = None
+        if arrivals is not None:
+            added, audit = append_days(change, arrivals, as_of)
+            lines = sales_rules(added) if audit else None
+            done += [f"{loads.SALES_ARRIVALS} {day}" for day, _, _ in audit]
+        if done:
+            update_star(change, lines)
+    store.attach()
+    return done

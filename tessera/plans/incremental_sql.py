@@ -1,5 +1,6 @@
 """DuckDB SQL stating the expected results of the incremental merges (full reloads)."""
 
+from tessera.plans.gold_sql import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from tessera.plans.silver_sql import compact_date
 
 INCREMENTAL_CUSTOMER_MERGE = """
@@ -70,3 +71,23 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id,
        received_at
 FROM ({_FIRST_ARRIVALS}) a
 """
+
+# The star over the extracts with all later rows: what a full reload would give.
+INCREMENTAL_WAREHOUSE_LOAD = f"""
+WITH crm_cust_info AS (
+  SELECT * FROM main.crm_cust_info
+  UNION ALL SELECT * EXCLUDE (batch_no, received_at) FROM cust_info_updates),
+crm_prd_info AS (
+  SELECT * FROM main.crm_prd_info
+  UNION ALL SELECT * EXCLUDE (batch_no, received_at, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY prd_id ORDER BY received_at) AS rn FROM prd_info_updates) u
+  WHERE rn = 1 AND prd_id NOT IN (SELECT prd_id FROM main.crm_prd_info)),
+crm_sales_details AS (
+  SELECT * FROM main.crm_sales_details
+  UNION ALL SELECT DISTINCT * EXCLUDE (received_at) FROM sales_arrivals)
+SELECT f.order_number, f.order_date, c.customer_id, upper(rtrim(p.product_number, ' ')) AS product_number, p.category,
+       f.sales_amount, f.quantity, f.sales_price
+FROM ({FACT_SALES}) f
+LEFT JOIN ({DIM_CUSTOMERS}) c ON c.customer_key = f.customer_key
+LEFT JOIN ({DIM_PRODUCTS}) p ON p.product_key = f.product_key
+"""

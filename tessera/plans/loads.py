@@ -5,12 +5,17 @@ success) and returns one audit row per table: layer, table, status, rows,
 rejected lines, seconds and error text.  A failing table stops its layer:
 its previous version stays readable, later tables are marked skipped, and
 the error is raised after the audit is complete.
+
+The stored audit log also has a row for each layer, without a table name, that
+spans everything the layer did: for bronze, reading and splitting the feed text
+as well.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
@@ -21,7 +26,7 @@ from tessera.plans import gold, reports, silver
 from tessera.schemas import TABLE_ORDER
 from tessera.session import materialize
 from tessera.sources import feeds
-from tessera.sources.sinks import TableStore
+from tessera.sources.sinks import Change, TableStore
 
 AUDIT_SCHEMA = ("layer string, table_name string, status string, rows long, rejected long, "
                 "seconds double, error string")
@@ -31,7 +36,7 @@ GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
 @dataclass
 class AuditRow:
     layer: str
-    table_name: str
+    table_name: str | None
     status: str
     rows: int | None = None
     rejected: int = 0
@@ -40,7 +45,7 @@ class AuditRow:
 
 
 class LoadError(RuntimeError):
-    """A table of a layer failed; ``audit`` holds the rows of the whole layer."""
+    """A step of a layer failed; ``audit`` holds the rows of the whole layer's tables."""
 
     def __init__(self, message: str, audit: list[AuditRow]):
         super().__init__(message)
@@ -51,27 +56,41 @@ def audit_frame(spark: SparkSession, rows: list[AuditRow]) -> DataFrame:
     return spark.createDataFrame([tuple(asdict(r).values()) for r in rows], AUDIT_SCHEMA)
 
 
-def record_audit(store: TableStore, rows: list[AuditRow]) -> None:
-    """Append audit rows, with the time of the run, to the store's audit table."""
+def record_audit(store: TableStore, rows: list[AuditRow], run: str | None = None) -> None:
+    """Append audit rows, with the run they belong to and its time, to the store's audit table."""
     if rows:
         audit_frame(store.spark, rows).withColumn("run_at", F.localtimestamp()) \
+            .withColumn("run", F.lit(run).cast("string")) \
             .coalesce(1).write.mode("append").parquet(f"{store.root}/_audit")
 
 
-def read_audit(store: TableStore) -> DataFrame:
-    """Every audit row recorded under the store."""
-    return store.spark.read.parquet(f"{store.root}/_audit")
+def read_audit(store: TableStore, run: str | None = None) -> DataFrame:
+    """Every audit row recorded under the store, or those of one run."""
+    log = store.spark.read.schema(f"{AUDIT_SCHEMA}, run_at timestamp_ntz, run string").parquet(f"{store.root}/_audit")
+    return log.where(F.col("run") == run) if run else log
 
 
 def _run_layer(layer: str, steps: list[tuple[str, Callable[[], tuple[int, int]]]],
-               store: TableStore | None = None) -> list[AuditRow]:
+               store: TableStore, run: str | None = None,
+               prepare: Callable[[], None] | None = None) -> list[AuditRow]:
     """Run (table, step) pairs in order; a step returns (rows, rejected).
 
-    With ``store`` the layer's audit rows are recorded there, also when a
-    step fails (before the error is raised).
+    ``prepare`` runs before them and counts towards the layer's time.  The
+    audit rows of the tables and of the layer are recorded in the store, also
+    when something fails (before the error is raised).
     """
     audit: list[AuditRow] = []
     failure: Exception | None = None
+    layer_start = time.monotonic()
+
+    def text(exc: Exception) -> str:
+        return f"{type(exc).__name__}: {exc}"
+
+    if prepare is not None:
+        try:
+            prepare()
+        except Exception as exc:
+            failure = exc
     for table, step in steps:
         if failure is not None:
             audit.append(AuditRow(layer, table, "skipped"))
@@ -82,41 +101,67 @@ def _run_layer(layer: str, steps: list[tuple[str, Callable[[], tuple[int, int]]]
             audit.append(AuditRow(layer, table, "ok", rows, rejected, time.monotonic() - start))
         except Exception as exc:
             failure = exc
-            audit.append(AuditRow(layer, table, "failed", None, 0, time.monotonic() - start,
-                                  f"{type(exc).__name__}: {exc}"))
-    if store is not None:
-        record_audit(store, audit)
+            audit.append(AuditRow(layer, table, "failed", None, 0, time.monotonic() - start, text(exc)))
+    whole = AuditRow(layer, None, "failed" if failure else "ok", sum(row.rows or 0 for row in audit),
+                     sum(row.rejected for row in audit), time.monotonic() - layer_start, text(failure) if failure else None)
+    record_audit(store, [*audit, whole], run)
     if failure is not None:
         raise LoadError(f"{layer} load failed: {failure}", audit) from failure
     return audit
 
 
-def load_bronze(store: TableStore, feed_lines: DataFrame) -> list[AuditRow]:
+#: Feeds of later changes, which ``tessera.plans.incremental`` applies to the loaded tables.
+CUSTOMER_CHANGES, PRODUCT_CHANGES, SALES_ARRIVALS = "customer_changes", "product_changes", "sales_arrivals"
+
+
+def start_afresh(change: Change) -> None:
+    """Note that full extracts replace the tables, so that no later batch counts as applied."""
+    for feed in (CUSTOMER_CHANGES, PRODUCT_CHANGES, SALES_ARRIVALS):
+        change.started(feed)
+    change.drop("bronze", SALES_ARRIVALS)
+
+
+def load_bronze(store: TableStore, feed_lines: DataFrame, run: str | None = None) -> list[AuditRow]:
     """Parse the six CSV feeds into typed bronze tables; bad lines are quarantined.
 
     Lines are classified once and staged in one folder per target table
     (no shuffle), so each bronze table reads only its own lines.  Rejected lines go to
     ``bronze/rejected_lines`` with file, line number and reason.
     """
-    classified = materialize(feeds.classify_lines(feed_lines), "feed-lines",
-                             partition_by=["table_name"])
-    store.write(feeds.rejected_lines(classified), "bronze", "rejected_lines")
-    rejected = {r["table_name"]: r["n"] for r in
-                feeds.rejected_lines(classified).groupBy("table_name")
-                .agg(F.count(F.lit(1)).alias("n")).collect()}
+    staged: dict[str, DataFrame] = {}
+    rejected: dict[str, int] = {}
+
+    def stage():
+        classified = materialize(feeds.classify_lines(feed_lines), "feed-lines",
+                                 partition_by=["table_name"])
+        with store.change() as change:
+            change.replace(feeds.rejected_lines(classified), "bronze", "rejected_lines")
+            start_afresh(change)
+        rejected.update({r["table_name"]: r["n"] for r in
+                         feeds.rejected_lines(classified).groupBy("table_name")
+                         .agg(F.count(F.lit(1)).alias("n")).collect()})
+        staged["lines"] = classified
 
     def step(table: str):
-        def run():
-            result = store.write(feeds.typed_rows(classified, table), "bronze", table)
+        def load():
+            result = store.write(feeds.typed_rows(staged["lines"], table), "bronze", table)
             return result.rows, int(rejected.get(table, 0))
-        return run
+        return load
+
+    return _run_layer("bronze", [(t, step(t)) for t in TABLE_ORDER], store, run, prepare=stage)
 
-    return _run_layer("bronze", [(t, step(t)) for t in TABLE_ORDER], store)
+
+def store_bronze(store: TableStore, extracts: dict[str, DataFrame]) -> None:
+    """Store typed source extracts as the bronze tables, all at once."""
+    with store.change() as change:
+        for table, rows in extracts.items():
+            change.replace(rows, "bronze", table)
+        start_afresh(change)
 
 
 def load_silver(store: TableStore, as_of: dt.datetime | None = None,
                 strict_dates: bool = False,
-                bronze: dict[str, DataFrame] | None = None) -> list[AuditRow]:
+                bronze: dict[str, DataFrame] | None = None, run: str | None = None) -> list[AuditRow]:
     """Rebuild the six silver tables from the current bronze tables.
 
     ``strict_dates`` makes an impossible compact sales date fail the load
@@ -124,59 +169,76 @@ def load_silver(store: TableStore, as_of: dt.datetime | None = None,
     instead of reading them from the store.
     """
     def step(table: str):
-        def run():
+        def load():
             raw = bronze[table] if bronze is not None else store.read("bronze", table)
             if table == "crm_sales_details" and strict_dates:
                 clean = silver.stamp(silver.sales_rules(raw, strict=True), as_of)
             else:
                 clean = silver.CLEANERS[table](raw, as_of)
             return store.write(clean, "silver", table).rows, 0
-        return run
+        return load
 
-    return _run_layer("silver", [(t, step(t)) for t in TABLE_ORDER], store)
+    return _run_layer("silver", [(t, step(t)) for t in TABLE_ORDER], store, run)
 
 
-def load_gold(store: TableStore) -> list[AuditRow]:
-    """Build the star from one silver snapshot: dimensions first, then the fact.
+def write_customer_dimension(change: Change) -> int:
+    """Write the customer dimension from the silver tables as ``change`` sees them; returns its number of rows."""
+    df = gold.dim_customers(*(change.read("silver", t) for t in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")))
+    return change.replace(df, "gold", "dim_customers").rows
 
-    The fact takes its surrogate keys from the stored dimensions, so stored
-    keys always agree.  The gold tables are published as temporary views under
-    their own names.
-    """
-    snapshot = {t: store.read("silver", t) for t in TABLE_ORDER}
 
-    def dim_customers():
-        df = gold.dim_customers(snapshot["crm_cust_info"], snapshot["erp_cust_az12"],
-                                snapshot["erp_loc_a101"])
-        return store.write(df, "gold", "dim_customers").rows, 0
+def write_product_dimension(change: Change) -> int:
+    """The same for the product dimension."""
+    df = gold.dim_products(*(change.read("silver", t) for t in ("crm_prd_info", "erp_px_cat_g1v2")))
+    return change.replace(df, "gold", "dim_products").rows
 
-    def dim_products():
-        df = gold.dim_products(snapshot["crm_prd_info"], snapshot["erp_px_cat_g1v2"])
-        return store.write(df, "gold", "dim_products").rows, 0
 
-    def fact():
-        df = gold.fact_sales(snapshot["crm_sales_details"], store.read("gold", "dim_products"),
-                             store.read("gold", "dim_customers"))
-        return store.write(df, "gold", "fact_sales").rows, 0
+def fact_from_stored_dimensions(change: Change, sales: DataFrame) -> DataFrame:
+    """Fact rows of clean order lines, with the keys that the written dimensions gave."""
+    return gold.fact_sales(sales, change.read("gold", "dim_products"), change.read("gold", "dim_customers"))
+
+
+def load_gold(store: TableStore, run: str | None = None) -> list[AuditRow]:
+    """Build the star from one silver snapshot: dimensions first, then the fact.
+
+    The fact takes its surrogate keys from the written dimensions, and the
+    three tables are committed together, so stored keys always agree.  All
+    stored tables are then named ``layer.table``; the gold tables are also
+    temporary views under their own names.
+    """
+    change = Change(store)
 
-    audit = _run_layer("gold", [("dim_customers", dim_customers),
-                                ("dim_products", dim_products), ("fact_sales", fact)], store)
+    def fact():
+        df = fact_from_stored_dimensions(change, change.read("silver", "crm_sales_details"))
+        rows = change.replace(df, "gold", "fact_sales").rows
+        change.commit()
+        return rows, 0
+
+    audit = _run_layer("gold", [("dim_customers", lambda: (write_customer_dimension(change), 0)),
+                                ("dim_products", lambda: (write_product_dimension(change), 0)), ("fact_sales", fact)], store, run)
+    store.attach()
     for table in GOLD_TABLES:
         store.publish("gold", table, table)
     return audit
 
 
+def new_run() -> str:
+    """A name for one run of the warehouse in the audit log."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def warehouse_refresh(store: TableStore, feed_lines: DataFrame,
                       as_of: dt.datetime | None = None,
-                      strict_dates: bool = False) -> list[AuditRow]:
+                      strict_dates: bool = False, run: str | None = None) -> list[AuditRow]:
     """Bronze, then silver, then gold; a layer starts only after the previous succeeded."""
-    audit = load_bronze(store, feed_lines)
+    run = run or new_run()
+    audit = load_bronze(store, feed_lines, run)
     try:
-        audit += load_silver(store, as_of, strict_dates)
+        audit += load_silver(store, as_of, strict_dates, run=run)
     except LoadError as exc:
         raise LoadError(str(exc), audit + exc.audit) from exc
     try:
-        audit += load_gold(store)
+        audit += load_gold(store, run)
     except LoadError as exc:
         raise LoadError(str(exc), audit + exc.audit) from exc
     return audit
@@ -186,25 +248,36 @@ WAREHOUSE_TABLES = ([("bronze", t) for t in TABLE_ORDER] + [("silver", t) for t
                     + [("gold", t) for t in GOLD_TABLES])
 
 
+def published_tables(session: SparkSession) -> DataFrame:
+    """What a session finds under the warehouse's names: schema, table, columns in order and number of rows."""
+    found = None
+    for layer, table in WAREHOUSE_TABLES:
+        named = session.table(f"{layer}.{table}")
+        row = named.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(layer).alias("schema_name"), F.lit(table).alias("table_name"),
+            F.array(*(F.lit(name) for name in named.columns)).alias("column_names"), "row_count")
+        found = row if found is None else found.unionAll(row)
+    return found
+
+
 def rerun_after_failure(store: TableStore, feed_lines: DataFrame,
                         as_of: dt.datetime | None = None) -> DataFrame:
     """Show that a failed refresh leaves readable tables and a rerun repairs them.
 
-    Runs a clean refresh, then a refresh with strict date parsing (which
-    fails on the first impossible sales date, if there is one), checks that
+    Runs a clean refresh, then one whose silver sales can't be loaded, because
+    their bronze table was replaced by one without the amount.  Checks that
     every table is still readable, reruns the normal refresh and compares
     each table with the clean run.  Returns one row per table.
     """
     spark = store.spark
     warehouse_refresh(store, feed_lines, as_of)
-    clean_versions = {key: store.current_version(*key) for key in WAREHOUSE_TABLES}
-    statuses: dict[tuple[str, str], str] = {}
+    clean = store.snapshot()
+    statuses = {(row.layer, row.table_name): row.status for row in load_bronze(store, feed_lines)}
+    store.write(store.read("bronze", "crm_sales_details").drop("sls_sales"), "bronze", "crm_sales_details")
     try:
-        for row in warehouse_refresh(store, feed_lines, as_of, strict_dates=True):
-            statuses[(row.layer, row.table_name)] = row.status
+        load_silver(store, as_of)
     except LoadError as exc:
-        for row in exc.audit:
-            statuses[(row.layer, row.table_name)] = row.status
+        statuses |= {(row.layer, row.table_name): row.status for row in exc.audit}
     readable = {}
     for key in WAREHOUSE_TABLES:
         try:
@@ -216,8 +289,7 @@ def rerun_after_failure(store: TableStore, feed_lines: DataFrame,
     out = []
     for layer, table in WAREHOUSE_TABLES:
         now = store.read(layer, table)
-        before = spark.read.parquet(
-            f"{store.root}/{layer}/{table}/v={clean_versions[(layer, table)]}")
+        before = spark.sql(store.statement(layer, table, clean[layer, table]))
         same = now.exceptAll(before).isEmpty() and before.exceptAll(now).isEmpty()
         out.append((layer, table, statuses.get((layer, table), "not run"),
                     readable[(layer, table)], now.count(), same))

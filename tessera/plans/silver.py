@@ -29,7 +29,7 @@ def stamp(df: DataFrame, as_of: dt.datetime | None) -> DataFrame:
     return df.withColumn("dwh_create_date", load_time(as_of))
 
 
-def customer_rules(df: DataFrame) -> DataFrame:
+def customer_rules(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Trim names and decode marital status and gender (no row change)."""
     return df.select(
         "cst_id", "cst_key",
@@ -37,7 +37,7 @@ def customer_rules(df: DataFrame) -> DataFrame:
         text.trim_spaces(F.col("cst_lastname")).alias("cst_lastname"),
         text.marital_status(F.col("cst_marital_status")).alias("cst_marital_status"),
         text.crm_gender(F.col("cst_gndr")).alias("cst_gndr"),
-        "cst_create_date")
+        "cst_create_date", *extra)
 
 
 def newest_customer_versions(raw: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Streaming upsert of CRM customer changes into the clean customer table.
 
 Each micro-batch is merged with ``CustomerMerge``: the newest version per id
-is a maximum, so a replayed micro-batch or a resent change leaves the table
-unchanged, and the final table equals the batch merge of the same changes.
+is a maximum, so a resent change leaves the table unchanged. A micro-batch is
+recorded together with the rows that it changes, and not merged again when it is
+replayed. The final table equals the batch merge of the same changes.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans.incremental import CustomerMerge
-from tessera.streaming.common import path_exists
 
 
 class CustomerUpserts:
@@ -22,18 +22,16 @@ class CustomerUpserts:
 
     def initialize(self, extract: DataFrame) -> None:
         """Start from the clean table of the initial extract (only once)."""
-        if not path_exists(self.spark, self.merge.state_path):
+        if not self.merge.store.snapshot():
             self.merge.initialize(extract)
 
     def start(self, changes: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = (changes.writeStream
-                  .foreachBatch(lambda batch, epoch: self.merge.apply_batch(batch, None))
+                  .foreachBatch(lambda batch, epoch: self.merge.apply_batch(batch, epoch))
                   .option("checkpointLocation", self.checkpoint))
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
     def table(self) -> DataFrame:
-        return self.merge.table().select(
-            "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status",
-            "cst_gndr", "cst_create_date", "last_batch_no")
+        return self.merge.table()

@@ -53,7 +53,7 @@ def test_published_tables_are_found_by_name_and_by_a_later_session(spark, data_r
         catalog.silver_categories(spark, f"{data_root}/sf0.001")
         later = spark.newSession()
         assert later.table("silver.erp_px_cat_g1v2").count() == count == 37
-        later.sql("DROP TABLE silver.erp_px_cat_g1v2")
+        later.sql("DROP VIEW silver.erp_px_cat_g1v2")
         assert later.table(TableStore(later, scratch).register("silver", "erp_px_cat_g1v2")).count() == count
     finally:
         spark.conf.unset(catalog.WAREHOUSE_SETTING)

@@ -77,7 +77,11 @@ def test_refresh_is_repeatable_and_failures_keep_old_tables(spark, data_root, sc
         [(r.layer, r.table_name, r.rows) for r in first]
     fact_after = store.read("gold", "fact_sales")
     assert fact_after.exceptAll(fact_before).isEmpty() and fact_before.exceptAll(fact_after).isEmpty()
-    audit = loads.read_audit(store)
+    log = loads.read_audit(store)
+    layers = log.where("table_name is null").orderBy("run_at").collect()
+    assert [(row.layer, row.status) for row in layers] == [("bronze", "ok"), ("silver", "ok"), ("gold", "ok"), ("bronze", "ok"), ("silver", "failed"),
+                                                           ("bronze", "ok"), ("silver", "ok"), ("gold", "ok")]
+    audit = log.where("table_name is not null")
     failed = audit.where(F.col("status") == "failed").collect()
     assert len(failed) == 1 and failed[0].table_name == "crm_sales_details" and failed[0].error
     assert audit.count() == 15 + 12 + 15
