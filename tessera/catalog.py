@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import key_norm
-from tessera.plans import analytics, checks, gold, incremental, loads, reports, silver
+from tessera.plans import analytics, checks, gold, incremental, loads, propensity, reports, silver
 from tessera.session import new_scratch_path, scratch_root
 from tessera.sources import feeds
 from tessera.sources.sinks import TableStore
@@ -308,6 +308,14 @@ def product_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.product_cost_history(read_table(spark, tables_dir, "crm_prd_info"))
 
 
+def report_product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit per product and month, at the product cost valid on each order date."""
+    # Starts and costs don't depend on the recomputed ends of the versions.
+    products = silver.product_rules(read_table(spark, tables_dir, "crm_prd_info"))
+    sales = silver_tables(spark, tables_dir, names=("crm_sales_details",))["crm_sales_details"]
+    return publish(reports.report_product_margin(sales, products), "gold", "report_product_margin")
+
+
 # Feeds and layer loads --------------------------------------------------------
 
 def csv_scan_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,3 +485,9 @@ def refresh_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five products per customer that the customer has not bought yet (ALS)."""
     return analytics.product_recommendations(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def customer_purchase_propensity(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """How likely each customer is to order within 90 days of ``as_of`` (by default the day after the last order)."""
+    sales = silver_tables(spark, tables_dir, names=("crm_sales_details",))["crm_sales_details"]
+    return propensity.purchase_propensity(sales, as_of)

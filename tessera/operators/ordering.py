@@ -133,3 +133,24 @@ def neighbours_in_group(df: DataFrame, group: Column, order: Sequence[Column],
             .withColumn(rank, (F.col(_LOCAL) - F.col("_start") + 1 + F.coalesce("_carried", F.lit(0))).cast("int"))
     added = [name for name in (lead, lag, rank) if name]
     return out.select(*(name for name in df.columns if name not in added), *added)
+
+
+def carried_forward(df: DataFrame, group: Column, order: Sequence[Column], value: Column, name: str,
+                    label: str = "carried") -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` of the group up to and including each row.
+
+    Equivalent to ``last`` over a window, but a group of any size is spread over
+    tasks: ranges of rows are filled one by one, and each starts with what the
+    ranges before it ended with, for which one row per range is kept.
+    """
+    held = F.when(F.col("_value").isNotNull(), F.struct(F.col("_grp").alias("grp"), F.col("_value").alias("value")))
+    tagged = materialize(_tag_ranges(df.withColumn("_grp", group).withColumn("_value", value),
+                                     [F.col("_grp").asc_nulls_first(), *order]), label)
+    ends = tagged.groupBy(_PART).agg(F.max_by(held, F.when(held.isNotNull(), F.col(_LOCAL))).alias("_end"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.select(_PART, F.last("_end", ignorenulls=True).over(earlier).alias("_start"))
+    up_to_here = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.coalesce(F.last(held, ignorenulls=True).over(up_to_here), F.col("_start"))
+    return (tagged.join(F.broadcast(starts), _PART).withColumn("_last", last)
+            .withColumn(name, F.when(F.col("_last.grp").eqNullSafe(F.col("_grp")), F.col("_last.value")))
+            .select(*(column for column in df.columns if column != name), name))

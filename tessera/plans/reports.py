@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import month_start, months_between_starts, whole_years
 from tessera.functions.text import key_norm
-from tessera.operators.ordering import neighbours_in_group, with_positions
+from tessera.operators.ordering import carried_forward, neighbours_in_group, with_positions
 from tessera.plans.silver import sales_rules
 
 
@@ -311,3 +311,29 @@ def product_cost_history(raw_products: DataFrame) -> DataFrame:
         F.col("previous_cost").cast("int").alias("previous_cost"),
         (F.col("prd_cost") - F.col("previous_cost")).cast("int").alias("cost_change"),
         "version_no")
+
+
+def report_product_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, cost and margin per product key and order month, at the cost that was valid on each order date.
+
+    ``sales`` are clean lines and ``products`` clean versions. A line's version
+    is the last with its key that started by the order date, of tied starts the
+    one with the highest id. Lines without a version, an amount or a quantity
+    are only counted. Lines are summed per key and day, sorted together with the
+    versions, and each day gets the cost that was last carried past it.
+    """
+    full = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    days = sales.groupBy(key_norm(F.col("sls_prd_key")).alias("product_key"), F.col("sls_order_dt").alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(full).alias("full"),
+        _sum0(F.when(full, F.col("sls_sales"))).alias("revenue"), _sum0(F.when(full, F.col("sls_quantity"))).alias("units"))
+    starts = products.select(key_norm(F.col("prd_key")).alias("product_key"), F.col("prd_start_dt").alias("day"),
+                             F.col("prd_id").alias("version"), F.col("prd_cost").cast("long").alias("new_cost"))
+    both = days.unionByName(starts, allowMissingColumns=True).where("product_key is not null and day is not null")
+    # On one day versions come first, by id, then the lines, which have none.
+    costed = carried_forward(both, F.col("product_key"), [F.col("day"), F.col("version").asc_nulls_last()], F.col("new_cost"), "cost") \
+        .where("lines is not null")
+    known = F.col("cost").isNotNull()
+    sums = costed.groupBy("product_key", F.trunc("day", "month").alias("month")).agg(
+        _sum0(F.when(known, F.col("revenue"))).alias("revenue"), _sum0(F.col("units") * F.col("cost")).alias("cost"),
+        _sum0(F.col("lines") - F.when(known, F.col("full")).otherwise(0)).alias("uncosted_lines"))
+    return sums.select("product_key", "month", "revenue", "cost", (F.col("revenue") - F.col("cost")).alias("margin"), "uncosted_lines")

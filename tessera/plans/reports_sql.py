@@ -188,3 +188,23 @@ FROM crm_prd_info
 WINDOW w AS (PARTITION BY upper(rtrim(prd_key, ' '))
              ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST)
 """
+
+REPORT_PRODUCT_MARGIN = f"""
+WITH lines AS (
+  SELECT upper(rtrim(sls_prd_key, ' ')) AS product_key, sls_order_dt AS day, sls_sales, sls_quantity,
+         row_number() OVER () AS line
+  FROM ({CLEAN_SALES_ROWS}) s WHERE sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL),
+costed AS (
+  SELECT l.line, arg_max(v.prd_cost, (v.prd_start_dt, v.prd_id)) AS cost
+  FROM lines l JOIN ({CLEAN_PRODUCT_ROWS}) v ON upper(rtrim(v.prd_key, ' ')) = l.product_key AND v.prd_start_dt <= l.day
+  WHERE l.sls_sales IS NOT NULL AND l.sls_quantity IS NOT NULL
+  GROUP BY l.line)
+SELECT product_key, CAST(date_trunc('month', day) AS DATE) AS month,
+       CAST(coalesce(sum(CASE WHEN cost IS NOT NULL THEN sls_sales END), 0) AS BIGINT) AS revenue,
+       CAST(coalesce(sum(CAST(sls_quantity AS BIGINT) * cost), 0) AS BIGINT) AS cost,
+       CAST(coalesce(sum(CASE WHEN cost IS NOT NULL THEN sls_sales END), 0)
+            - coalesce(sum(CAST(sls_quantity AS BIGINT) * cost), 0) AS BIGINT) AS margin,
+       count(*) FILTER (WHERE cost IS NULL) AS uncosted_lines
+FROM lines LEFT JOIN costed USING (line)
+GROUP BY ALL
+"""

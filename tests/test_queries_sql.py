@@ -50,6 +50,7 @@ CASES = [
     (catalog.top_customers_per_country, reports_sql.TOP_CUSTOMERS_PER_COUNTRY),
     (catalog.sales_product_asof, reports_sql.SALES_PRODUCT_ASOF),
     (catalog.product_cost_history, reports_sql.PRODUCT_COST_HISTORY),
+    (catalog.report_product_margin, reports_sql.REPORT_PRODUCT_MARGIN),
     (catalog.csv_scan_customers, feeds_sql.CSV_SCAN_CUSTOMERS),
     (catalog.csv_scan_products, feeds_sql.CSV_SCAN_PRODUCTS),
     (catalog.csv_scan_sales, feeds_sql.CSV_SCAN_SALES),
