@@ -246,11 +246,29 @@ def test_languages_of_held_out_texts(spark, data_root):
     languages = language_id.learn(documents.where("doc_id % 4 != 2"))
     found = documents.where("doc_id % 4 = 2").select("lang", language_id.identify(F.col("text"), languages)["language"].alias("found")).collect()
     assert sum(row["lang"] == row["found"] for row in found) > 0.97 * len(found)
-    odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string").select(language_id.identify(F.col("text"), languages).alias("f"))
+    odd = spark.createDataFrame([(None,), ("",), ("12 !",), ("\u00b2 \u00bd \u2460",)], "text string").select(language_id.identify(F.col("text"), languages).alias("f"))
     assert {tuple(row["f"]) for row in odd.collect()} == {("und", 0.0)}
     assert language_id.learn(documents.limit(0)) == {}
 
 
+def test_text_vectors_equal_direct_sums(monkeypatch):
+    """Each n-gram bound and added one by one; pieces of a long text overlap in nothing but a space."""
+    def direct(text):
+        total, padded = np.zeros(language_id.DIMENSIONS), f" {text} "
+        for at in range(len(padded) - 2):
+            total += np.prod([np.roll(language_id._letter(ord(letter)), place) for place, letter in enumerate(padded[at : at + 3])], axis=0)
+        return total
+    texts = [invented(i, 40) for i in range(5)] + ["a", "", None]
+    found = language_id.Profiler().vectors(texts)
+    for text, vector in zip(texts, found):
+        expected = direct(text) if text else np.zeros(language_id.DIMENSIONS)
+        assert np.allclose(vector, expected / max(np.linalg.norm(expected), 1))
+    monkeypatch.setattr(language_id, "STRETCH", 4)
+    monkeypatch.setattr(language_id, "GRAMS", 3)
+    expected = direct("abc") + direct("defg")
+    assert np.allclose(language_id.Profiler().vector("abc defg"), expected / np.linalg.norm(expected))
+
+
 def test_languages_without_common_letters_are_nearly_at_right_angles():
     """Chance likeness shrinks with the length of the vectors; close calls need it below a thirtieth."""
     chance = random.Random(6)
