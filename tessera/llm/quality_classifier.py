@@ -1,9 +1,12 @@
 """A document classifier trained by co-training on two views.
 
 The content view sees which words and signs a document has. The metadata view
-sees how the page is made: its length, lines and layout, not what it says. Each
-view is a logistic regression. Over several rounds each labels unlabelled
-documents that it is sure of, and the other learns from them. Both are then
+sees where it comes from and how it is made: source, language, length, lines and
+layout, not what it says. Each view is a logistic regression. It starts from a
+bounded sample of labelled documents. In every round both views then score all
+other documents, in Spark, and each learns from those that the other is sure of.
+What they teach comes back as sums: counts of words for the content view, slope
+and curvature of the loss for the metadata view. Both views are finally
 calibrated, and combined, on labelled documents that neither was trained on.
 
 Two properties are learned this way, ``quality`` and ``toxic``; a document is
@@ -15,22 +18,30 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled and unlabelled documents that training uses at most, chosen by a hash of their key.
-LABELLED, UNLABELLED = 20_000, 5_000
+from tessera.session import materialize
+
+#: Labelled documents that training uses at most, chosen by a hash of their key; all other documents count as unlabelled.
+LABELLED = 20_000
 ROUNDS = 3
-#: Pseudo-labels must be as sure as this; a view gives at most so many for either class in a round.
-SURE, GIVEN = 0.98, 200
+#: A view teaches the other what it is at least as sure of.
+SURE = 0.98
 #: One labelled document in so many is kept for calibration.
 HELD_BACK = 4
-#: The content view uses words in as many documents, whose share differs by so many standard errors between the classes.
-LEAST_DOCUMENTS, LEAST_DIFFERENCE, MOST_WORDS = 5, 5.0, 300
+#: Words count if as many documents have them, and their share differs by so many standard errors between the classes.
+LEAST_DOCUMENTS, LEAST_DIFFERENCE = 5, 5.0
+#: A word learned from unlabelled documents is in one of so many at least, which bounds how many such words there can be.
+RARE = 10_000
 TARGETS = ("quality", "toxic")
+#: Columns that describe a document, where it has them, and the indicators that their values are spread over.
+DESCRIBED_BY, INDICATORS = ("source", "lang"), 32
 
 _TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
@@ -41,8 +52,11 @@ def content(text: str | None) -> np.ndarray:
     return np.sort(np.fromiter((zlib.crc32(word.encode("utf-8", "surrogatepass")) for word in words), np.uint32, len(words)))
 
 
-def metadata(text: str | None) -> list[float]:
-    """Measures of a page's make-up."""
+def metadata(text: str | None, descriptions: list[str]) -> list[float]:
+    """Measures of a document's make-up, and indicators of its descriptions, such as ``source=news``."""
+    indicators = [0.0] * INDICATORS
+    for description in descriptions:
+        indicators[zlib.crc32(description.encode("utf-8", "surrogatepass")) % INDICATORS] = 1.0
     given = text or ""
     words, lines = given.split(), given.split("\n")
     letters = sum(map(len, words)) or 1
@@ -58,19 +72,51 @@ def metadata(text: str | None) -> list[float]:
         sum(word.isupper() for word in words) / (len(words) or 1),
         sum(not word[-1].isalnum() for word in words) / (len(words) or 1),
         sum(not word[0].isalnum() for word in words) / (len(words) or 1),
+        *indicators,
     ]
 
 
-def _fit(rows: np.ndarray, wanted: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method; the last is the intercept, which isn't shrunk."""
+def _descriptions(documents: DataFrame) -> Column:
+    present = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in DESCRIBED_BY if name in documents.columns]
+    return F.array_compact(F.array(*present)).cast("array<string>")
+
+
+@dataclass
+class Lesson:
+    """What one view learns from documents that the other labelled, as sums over all of them."""
+
+    documents: float = 0
+    words: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))  # hashes, ascending
+    odds: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    at: np.ndarray | None = None  # weights at which slope and curve of the loss were taken
+    slope: np.ndarray | None = None
+    curve: np.ndarray | None = None
+
+    def hint(self, words: np.ndarray) -> float:
+        """How far a document's words speak for the property."""
+        places = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
+        return float(np.clip(self.odds[places[self.words[places] == words]].sum(), -20, 20)) if len(self.words) else 0.0
+
+
+def _fit(rows: np.ndarray, wanted: np.ndarray, ridge: float = 0.1, lesson: Lesson | None = None) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method; the last is the intercept, which isn't shrunk.
+
+    The loss over the documents of a ``lesson`` is added as a quadratic, with the
+    weight that ``rows`` have together.
+    """
     rows = np.column_stack([rows, np.ones(len(rows))])
     weights = np.zeros(rows.shape[1])
     penalty = np.full(len(weights), ridge)
     penalty[-1] = 1e-3
+    taught = lesson is not None and lesson.at is not None and lesson.documents > 0
+    share_of_lesson = min(1.0, len(rows) / lesson.documents) if taught else 0.0
     for _ in range(25):
         share = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         slope = rows.T @ (share - wanted) + penalty * weights
         curve = (rows * (share * (1 - share))[:, None]).T @ rows + np.diag(penalty)
+        if taught:
+            slope += share_of_lesson * (lesson.slope + lesson.curve @ (weights - lesson.at))
+            curve += share_of_lesson * lesson.curve
         step = np.linalg.solve(curve, slope)
         weights -= step / max(1.0, np.abs(step).max() / 4)
         if np.abs(step).max() < 1e-6:
@@ -78,33 +124,38 @@ def _fit(rows: np.ndarray, wanted: np.ndarray, ridge: float = 0.1) -> np.ndarray
     return weights
 
 
+def _differences(totals: np.ndarray, positive: np.ndarray, share: float, documents: float) -> np.ndarray:
+    """By how many standard errors the documents with each word differ from all in their share of positive ones."""
+    spread = np.sqrt(totals * share * (1 - share) * np.maximum(1 - totals / documents, 0.05))
+    return np.where(totals >= LEAST_DOCUMENTS, np.abs(positive - totals * share) / np.maximum(spread, 1e-9), 0)
+
+
 @dataclass
 class ContentView:
-    """Weights of the words that tell the classes apart; ``words`` holds their hashes in order."""
+    """Weights of the words that tell the classes apart (``words`` holds their hashes in order), and of the hint from unlabelled documents."""
 
     words: np.ndarray
     weights: np.ndarray
     intercept: float
+    lesson: Lesson
+    trust: float
 
     @classmethod
-    def train(cls, documents: list[np.ndarray], wanted: np.ndarray) -> ContentView:
+    def train(cls, documents: list[np.ndarray], wanted: np.ndarray, lesson: Lesson) -> ContentView:
         owners = np.repeat(np.arange(len(documents)), [len(document) for document in documents])
         words, places, totals = np.unique(np.concatenate(documents), return_inverse=True, return_counts=True)
         positive = np.bincount(places, wanted[owners], minlength=len(words))
-        share = wanted.mean()
-        spread = np.sqrt(totals * share * (1 - share) * np.maximum(1 - totals / len(wanted), 0.05))
-        difference = np.where(totals >= LEAST_DOCUMENTS, np.abs(positive - totals * share) / np.maximum(spread, 1e-9), 0)
-        chosen = np.sort(np.argsort(-difference, kind="stable")[:MOST_WORDS])
-        chosen = chosen[difference[chosen] >= LEAST_DIFFERENCE]
+        chosen = np.flatnonzero(_differences(totals, positive, wanted.mean(), len(wanted)) >= LEAST_DIFFERENCE)
         column = np.full(len(words), -1)
         column[chosen] = np.arange(len(chosen))
-        rows, used = np.zeros((len(documents), len(chosen))), column[places] >= 0
+        rows, used = np.zeros((len(documents), len(chosen) + 1)), column[places] >= 0
         rows[owners[used], column[places][used]] = 1
+        rows[:, -1] = [lesson.hint(document) for document in documents]
         weights = _fit(rows, wanted)
-        return cls(words[chosen], weights[:-1], float(weights[-1]))
+        return cls(words[chosen], weights[:-2], float(weights[-1]), lesson, float(weights[-2]))
 
     def score(self, words: np.ndarray) -> float:
-        return self.intercept + float(self.weights[np.isin(self.words, words)].sum())
+        return self.intercept + float(self.weights[np.isin(self.words, words)].sum()) + self.trust * self.lesson.hint(words)
 
 
 @dataclass
@@ -116,17 +167,17 @@ class MetadataView:
     weights: np.ndarray
 
     @classmethod
-    def train(cls, measures: np.ndarray, wanted: np.ndarray) -> MetadataView:
+    def train(cls, measures: np.ndarray, wanted: np.ndarray, lesson: Lesson) -> MetadataView:
         view = cls(measures.mean(axis=0), measures.std(axis=0) + 1e-6, np.zeros(0))
-        view.weights = _fit(view._rows(measures), wanted)
+        view.weights = _fit(view.rows(measures), wanted, lesson=lesson)
         return view
 
-    def _rows(self, measures: np.ndarray) -> np.ndarray:
+    def rows(self, measures: np.ndarray) -> np.ndarray:
         standard = np.clip((measures - self.centre) / self.scale, -6, 6)
-        return np.concatenate([standard, standard**2], axis=-1)
+        return np.concatenate([standard, standard[..., :-INDICATORS] ** 2], axis=-1)
 
     def score(self, measures: np.ndarray) -> np.ndarray:
-        return self._rows(measures) @ self.weights[:-1] + self.weights[-1]
+        return self.rows(measures) @ self.weights[:-1] + self.weights[-1]
 
 
 @dataclass
@@ -142,59 +193,100 @@ class Classifier:
         return float(1 / (1 + np.exp(-(scores @ self.combination[:-1] + self.combination[-1]))))
 
 
-def co_train(documents: list[np.ndarray], measures: np.ndarray, labels: np.ndarray) -> Classifier | None:
-    """Train on documents whose label is 0, 1 or, where unknown, NaN. None if a class has no example."""
-    labelled = np.flatnonzero(~np.isnan(labels))
-    if len(set(labels[labelled])) < 2:
-        return None
-    held = labelled[::HELD_BACK]
-    first = np.setdiff1d(labelled, held)
-    if len(set(labels[first])) < 2 or len(set(labels[held])) < 2:
-        held = first = labelled
-    known = [dict(zip(first.tolist(), labels[first])) for _ in range(2)]
-    pool = np.flatnonzero(np.isnan(labels))
-    for round_ in range(ROUNDS + 1):
-        rows = [np.array(sorted(view)) for view in known]
-        by_content = ContentView.train([documents[row] for row in rows[0]], np.array([known[0][row] for row in rows[0]]))
-        by_metadata = MetadataView.train(measures[rows[1]], np.array([known[1][row] for row in rows[1]]))
-        if round_ == ROUNDS or not len(pool):
-            break
-        scores = [np.array([by_content.score(documents[row]) for row in pool]), by_metadata.score(measures[pool])]
-        for giver, taker in ((0, 1), (1, 0)):
-            for label, sureness in ((1.0, scores[giver]), (0.0, -scores[giver])):
-                surest = np.argsort(-sureness, kind="stable")[:GIVEN]
-                for at in surest[sureness[surest] > math.log(SURE / (1 - SURE))]:
-                    known[taker].setdefault(int(pool[at]), label)
-    both = np.column_stack([[by_content.score(documents[row]) for row in held], by_metadata.score(measures[held])])
-    return Classifier(by_content, by_metadata, _fit(np.clip(both, -12, 12), labels[held], ridge=0.1))
-
-
-def _sample(documents: DataFrame, labels: DataFrame, key: str, text: str):
-    """Features and labels of a bounded sample. Only keys are sorted; texts are read for the chosen ones alone."""
-    known = labels.where(F.coalesce(*TARGETS).isNotNull()).groupBy(key).agg(*(F.max(target).cast("double").alias(target) for target in TARGETS))
-    keys = documents.select(key).where(F.col(key).isNotNull()).distinct().join(known, key, "left")
-    labelled = F.coalesce(*TARGETS).isNotNull()
-    order = F.xxhash64(key), F.col(key)
-    chosen = keys.where(labelled).orderBy(*order).limit(LABELLED).union(keys.where(~labelled).orderBy(*order).limit(UNLABELLED))
-    features = F.udf(lambda given: (content(given).tobytes(), metadata(given)), "struct<words:binary,measures:array<double>>")
-    rows = documents.select(key, text).join(F.broadcast(chosen), key).select(key, *TARGETS, features(text).alias("f"))
-    return sorted(rows.select(key, *TARGETS, "f.*").toLocalIterator(), key=lambda row: (row[0], bytes(row["words"])))
+def _teach(unlabelled: DataFrame, views: dict[str, tuple[ContentView, MetadataView]]) -> dict[str, tuple[Lesson, Lesson]]:
+    """Score all unlabelled documents by both views, and sum up what each view is to learn from the other's sure labels."""
+    certain = math.log(SURE / (1 - SURE))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, str], np.ndarray] = {}
+        for batch in batches:
+            words = [np.frombuffer(one, np.uint32) for one in batch.column(0).to_pylist()]
+            measures = np.array(batch.column(1).to_pylist(), float)
+            for target, (content_view, metadata_view) in views.items() if words else ():
+                by_content = np.array([content_view.score(one) for one in words])
+                by_metadata = metadata_view.score(measures)
+                sure = np.flatnonzero(np.abs(by_metadata) > certain)
+                if len(sure):
+                    positive = by_metadata[sure] > 0
+                    sizes = [len(words[at]) for at in sure]
+                    found, places, totals = np.unique(np.concatenate([words[at] for at in sure]), return_inverse=True, return_counts=True)
+                    yield rows(target, "words", found, totals, np.bincount(places, np.repeat(positive, sizes), minlength=len(found)))
+                    yield rows(target, "labelled by metadata", [0], [len(sure)], [positive.sum()])
+                sure = np.abs(by_content) > certain
+                x = np.column_stack([metadata_view.rows(measures[sure]), np.ones(sure.sum())])
+                share = 1 / (1 + np.exp(-np.clip(by_metadata[sure], -30, 30)))
+                for name, value in (("slope", x.T @ (share - (by_content[sure] > 0))), ("curve", ((x * (share * (1 - share))[:, None]).T @ x).ravel()),
+                                    ("labelled by content", np.array([float(sure.sum())]))):
+                    held[target, name] = held.get((target, name), 0) + value
+        for (target, name), value in held.items():
+            yield rows(target, name, np.arange(len(value)), value, np.zeros(len(value)))
+
+    def rows(target: str, name: str, cells, totals, positive) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([target] * len(cells)), pa.array([name] * len(cells)), pa.array(cells, pa.int64()),
+                                           pa.array(np.asarray(totals, float)), pa.array(np.asarray(positive, float))],
+                                          ["target", "name", "cell", "total", "positive"])
+
+    summed = materialize(unlabelled.select("words", "measures").mapInArrow(sums, "target string, name string, cell long, total double, positive double")
+                         .groupBy("target", "name", "cell").agg(F.sum("total").alias("total"), F.sum("positive").alias("positive")), "lessons")
+    found: dict[tuple[str, str], list] = {}
+    for row in summed.where("name != 'words'").orderBy("cell").collect():  # their number follows from the measures alone
+        found.setdefault((row["target"], row["name"]), []).append((row["total"], row["positive"]))
+    lessons = {}
+    for target, (_, metadata_view) in views.items():
+        for_content, for_metadata = Lesson(), Lesson()
+        documents, positive = found.get((target, "labelled by metadata"), [(0, 0)])[0]
+        if 0 < positive < documents:
+            common = summed.where((F.col("target") == target) & (F.col("name") == "words") & (F.col("total") >= max(LEAST_DOCUMENTS, documents / RARE)))
+            table = common.orderBy("cell").select("cell", "total", "positive").toPandas()
+            totals, having = table["total"].to_numpy(), table["positive"].to_numpy()
+            share = positive / documents
+            telling = _differences(totals, having, share, documents) >= LEAST_DIFFERENCE
+            odds = np.log((having + share) / (totals - having + 1 - share)) - math.log(share / (1 - share))
+            for_content = Lesson(documents, table["cell"].to_numpy()[telling].astype(np.uint32), odds[telling])
+        if (target, "slope") in found:
+            slope, curve = (np.array([total for total, _ in found[target, name]]) for name in ("slope", "curve"))
+            for_metadata = Lesson(found[target, "labelled by content"][0][0], at=metadata_view.weights, slope=slope, curve=curve.reshape(len(slope), -1))
+        lessons[target] = for_content, for_metadata
+    return lessons
 
 
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> dict[str, Classifier]:
     """A classifier for each property that has labelled examples of both kinds.
 
     ``labels`` has the key, ``quality`` and ``toxic`` (0, 1 or NULL); of
-    several labels of a key the greater counts.
+    several labels of a key the greater counts. Features of all documents are
+    stored once and read in every round.
     """
-    rows = _sample(documents, labels, key, text)
+    known = labels.where(F.coalesce(*TARGETS).isNotNull()).groupBy(key).agg(*(F.max(target).cast("double").alias(target) for target in TARGETS))
+    chosen = documents.select(key).distinct().join(known, key).orderBy(F.xxhash64(key), key).limit(LABELLED).withColumn("labelled", F.lit(True))
+    features = F.udf(lambda given, descriptions: (content(given).tobytes(), metadata(given, descriptions)), "struct<words:binary,measures:array<double>>")
+    given = documents.select(F.col(key), features(F.col(text), _descriptions(documents)).alias("f")).join(F.broadcast(chosen), key, "left")
+    stored = materialize(given.select(key, *TARGETS, "labelled", "f.*"), "classifier-features")
+    rows = sorted(stored.where("labelled").collect(), key=lambda row: (row[0], row["words"]))
     words = [np.frombuffer(row["words"], np.uint32) for row in rows]
     measures = np.array([row["measures"] for row in rows])
-    found: dict[str, Classifier] = {}
+    first: dict[str, np.ndarray] = {}
+    held: dict[str, np.ndarray] = {}
+    wanted: dict[str, np.ndarray] = {}
     for target in TARGETS:
-        values = np.array([np.nan if row[target] is None else row[target] for row in rows], dtype=float)
-        if (trained := co_train(words, measures, values)) is not None:
-            found[target] = trained
+        wanted[target] = np.array([np.nan if row[target] is None else row[target] for row in rows], dtype=float)
+        labelled = np.flatnonzero(~np.isnan(wanted[target]))
+        if len({*wanted[target][labelled]}) == 2:
+            held[target], first[target] = labelled[::HELD_BACK], np.delete(labelled, np.s_[::HELD_BACK])
+            if any(len({*wanted[target][part]}) < 2 for part in (held[target], first[target])):
+                held[target] = first[target] = labelled
+    views: dict[str, tuple[ContentView, MetadataView]] = {}
+    lessons = {target: (Lesson(), Lesson()) for target in first}
+    for round_ in range(ROUNDS + 1 if first else 0):
+        views = {target: (ContentView.train([words[at] for at in part], wanted[target][part], lessons[target][0]),
+                          MetadataView.train(measures[part], wanted[target][part], lessons[target][1])) for target, part in first.items()}
+        if round_ < ROUNDS:
+            lessons = _teach(stored.where("labelled is null"), views)
+    found = {}
+    for target, (by_content, by_metadata) in views.items():
+        part = held[target]
+        both = np.column_stack([[by_content.score(words[at]) for at in part], by_metadata.score(measures[part])])
+        found[target] = Classifier(by_content, by_metadata, _fit(np.clip(both, -12, 12), wanted[target][part]))
     return found
 
 
@@ -207,13 +299,14 @@ def score(documents: DataFrame, classifiers: dict[str, Classifier], text: str =
     """
     model = documents.sparkSession.sparkContext.broadcast(classifiers)
 
-    def probabilities(given: str | None) -> tuple[float, float]:
-        words, measures = content(given), metadata(given)
+    def probabilities(given: str | None, descriptions: list[str]) -> tuple[float, float]:
+        words, measures = content(given), metadata(given, descriptions)
         return tuple(model.value[target].probability(words, measures) if target in model.value else default
                      for target, default in zip(TARGETS, (1.0, 0.0)))
 
     names = ["quality_score", "toxic_score", "kept"]
-    scored = documents.drop(*names).withColumn("_scores", F.udf(lambda given: probabilities(given), "struct<quality:double,toxic:double>")(text))
+    scored = documents.drop(*names).withColumn("_scores", F.udf(
+        lambda given, descriptions: probabilities(given, descriptions), "struct<quality:double,toxic:double>")(text, _descriptions(documents)))
     return scored.withColumns({
         "quality_score": F.col("_scores.quality"), "toxic_score": F.col("_scores.toxic"),
         "kept": (F.col("_scores.quality") >= 0.5) & (F.col("_scores.toxic") < 0.5)}).drop("_scores")

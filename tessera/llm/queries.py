@@ -91,7 +91,7 @@ def classify_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How likely each document is good and how likely toxic, learned from the labelled ones, and whether to keep it."""
     documents = read_table(spark, tables, "documents")
     classifiers = quality_classifier.train(documents, read_table(spark, tables, "labels"))
-    return quality_classifier.score(documents.select("doc_id", "text"), classifiers).drop("text")
+    return quality_classifier.score(documents, classifiers).select("doc_id", "quality_score", "toxic_score", "kept")
 
 
 def identify_languages(spark: SparkSession, tables: str) -> DataFrame:

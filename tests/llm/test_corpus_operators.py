@@ -304,3 +304,24 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, data_root):
     assert packed.select("doc_id").distinct().count() == before
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_lessons_cover_all_unlabelled_documents(spark):
+    """Sums over partitions equal direct sums over every unlabelled document."""
+    texts = [invented(i, 30) + (" good" * 3 if i % 2 else " BAD !! !!") for i in range(400)]
+    documents = spark.createDataFrame([(i, text, f"s{i % 3}") for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    rows = [(quality_classifier.content(text), quality_classifier.metadata(text, [f"source=s{i % 3}"])) for i, text in enumerate(texts)]
+    words, measures, wanted = [row[0] for row in rows], np.array([row[1] for row in rows]), np.arange(400) % 2.0
+    part, nothing = np.arange(100), quality_classifier.Lesson()
+    views = (quality_classifier.ContentView.train([words[at] for at in part], wanted[part], nothing),
+             quality_classifier.MetadataView.train(measures[part], wanted[part], nothing))
+    stored = spark.createDataFrame([(bytearray(own.tobytes()), list(map(float, row))) for own, row in zip(words, measures)], "words binary, measures array<double>")
+    for_content, for_metadata = quality_classifier._teach(stored.repartition(5), {"quality": views})["quality"]
+    certain = np.log(quality_classifier.SURE / (1 - quality_classifier.SURE))
+    by_content, by_metadata = np.array([views[0].score(own) for own in words]), views[1].score(measures)
+    assert for_content.documents == (abs(by_metadata) > certain).sum() > 300 and len(for_content.words)
+    sure = abs(by_content) > certain
+    x = np.column_stack([views[1].rows(measures[sure]), np.ones(sure.sum())])
+    assert for_metadata.documents == sure.sum() > 300
+    assert np.allclose(for_metadata.slope, x.T @ (1 / (1 + np.exp(-by_metadata[sure])) - (by_content[sure] > 0)))
+    assert quality_classifier.train(documents, documents.selectExpr("doc_id", "doc_id % 2 AS quality", "NULL AS toxic").where("doc_id < 100")).keys() == {"quality"}
