@@ -28,7 +28,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are probably good and not toxic, judged by a classifier trained on the labelled ones."""
     classifiers = quality_classifier.train(docs, read_table(spark, sf_dir, "labels"))
-    scored = quality_classifier.score(docs.select(F.struct("*").alias("_row"), F.col("text")), classifiers)
+    read = ["text", *(name for name in quality_classifier.DESCRIBED_BY if name in docs.columns)]
+    scored = quality_classifier.score(docs.select(F.struct("*").alias("_row"), *read), classifiers)
     return scored.where("kept").select("_row.*")
 
 
