@@ -33,6 +33,8 @@ LABELLED = 20_000
 ROUNDS = 3
 #: A view teaches the other what it is at least as sure of.
 SURE = 0.98
+#: Rows that the fit on the Spark driver works on at once.
+BLOCK = 1024
 #: One labelled document in so many is kept for calibration.
 HELD_BACK = 4
 #: Words count if as many documents have them, and their share differs by so many standard errors between the classes.
@@ -98,28 +100,32 @@ class Lesson:
         return float(np.clip(self.odds[places[self.words[places] == words]].sum(), -20, 20)) if len(self.words) else 0.0
 
 
-def _fit(rows: np.ndarray, wanted: np.ndarray, ridge: float = 0.1, lesson: Lesson | None = None) -> np.ndarray:
+def _fit(rows: np.ndarray, wanted: np.ndarray, ridge: float = 0.1, lesson: Lesson | None = None,
+         start_at: np.ndarray | None = None) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; the last is the intercept, which isn't shrunk.
 
     The loss over the documents of a ``lesson`` is added as a quadratic, with the
     weight that ``rows`` have together.
     """
-    rows = np.column_stack([rows, np.ones(len(rows))])
-    weights = np.zeros(rows.shape[1])
+    rows = np.column_stack([rows, np.ones(len(rows), rows.dtype)])
+    weights = np.zeros(rows.shape[1]) if start_at is None else start_at.copy()
     penalty = np.full(len(weights), ridge)
     penalty[-1] = 1e-3
     taught = lesson is not None and lesson.at is not None and lesson.documents > 0
     share_of_lesson = min(1.0, len(rows) / lesson.documents) if taught else 0.0
     for _ in range(25):
-        share = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (share - wanted) + penalty * weights
-        curve = (rows * (share * (1 - share))[:, None]).T @ rows + np.diag(penalty)
+        slope, curve = penalty * weights, np.diag(penalty)
+        for start in range(0, len(rows), BLOCK):
+            block = rows[start : start + BLOCK].astype(float)
+            share = 1 / (1 + np.exp(-np.clip(block @ weights, -30, 30)))
+            slope += block.T @ (share - wanted[start : start + BLOCK])
+            curve += (block * (share * (1 - share))[:, None]).T @ block
         if taught:
             slope += share_of_lesson * (lesson.slope + lesson.curve @ (weights - lesson.at))
             curve += share_of_lesson * lesson.curve
         step = np.linalg.solve(curve, slope)
         weights -= step / max(1.0, np.abs(step).max() / 4)
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-4:
             break
     return weights
 
@@ -141,17 +147,18 @@ class ContentView:
     trust: float
 
     @classmethod
-    def train(cls, documents: list[np.ndarray], wanted: np.ndarray, lesson: Lesson) -> ContentView:
+    def train(cls, documents: list[np.ndarray], wanted: np.ndarray, lesson: Lesson, before: ContentView | None = None) -> ContentView:
+        """``before`` is the view of the last round, trained on the same documents, from which the search goes on."""
         owners = np.repeat(np.arange(len(documents)), [len(document) for document in documents])
         words, places, totals = np.unique(np.concatenate(documents), return_inverse=True, return_counts=True)
         positive = np.bincount(places, wanted[owners], minlength=len(words))
         chosen = np.flatnonzero(_differences(totals, positive, wanted.mean(), len(wanted)) >= LEAST_DIFFERENCE)
         column = np.full(len(words), -1)
         column[chosen] = np.arange(len(chosen))
-        rows, used = np.zeros((len(documents), len(chosen) + 1)), column[places] >= 0
+        rows, used = np.zeros((len(documents), len(chosen) + 1), np.float32), column[places] >= 0
         rows[owners[used], column[places][used]] = 1
         rows[:, -1] = [lesson.hint(document) for document in documents]
-        weights = _fit(rows, wanted)
+        weights = _fit(rows, wanted, start_at=np.array([*before.weights, before.trust, before.intercept]) if before else None)
         return cls(words[chosen], weights[:-2], float(weights[-1]), lesson, float(weights[-2]))
 
     def score(self, words: np.ndarray) -> float:
@@ -201,7 +208,7 @@ def _teach(unlabelled: DataFrame, views: dict[str, tuple[ContentView, MetadataVi
         held: dict[tuple[str, str], np.ndarray] = {}
         for batch in batches:
             words = [np.frombuffer(one, np.uint32) for one in batch.column(0).to_pylist()]
-            measures = np.array(batch.column(1).to_pylist(), float)
+            measures = np.array([np.frombuffer(one) for one in batch.column(1).to_pylist()])
             for target, (content_view, metadata_view) in views.items() if words else ():
                 by_content = np.array([content_view.score(one) for one in words])
                 by_metadata = metadata_view.score(measures)
@@ -259,12 +266,13 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     """
     known = labels.where(F.coalesce(*TARGETS).isNotNull()).groupBy(key).agg(*(F.max(target).cast("double").alias(target) for target in TARGETS))
     chosen = documents.select(key).distinct().join(known, key).orderBy(F.xxhash64(key), key).limit(LABELLED).withColumn("labelled", F.lit(True))
-    features = F.udf(lambda given, descriptions: (content(given).tobytes(), metadata(given, descriptions)), "struct<words:binary,measures:array<double>>")
+    features = F.udf(lambda given, descriptions: (content(given).tobytes(), np.array(metadata(given, descriptions)).tobytes()),
+                     "struct<words:binary,measures:binary>")
     given = documents.select(F.col(key), features(F.col(text), _descriptions(documents)).alias("f")).join(F.broadcast(chosen), key, "left")
     stored = materialize(given.select(key, *TARGETS, "labelled", "f.*"), "classifier-features")
     rows = sorted(stored.where("labelled").collect(), key=lambda row: (row[0], row["words"]))
     words = [np.frombuffer(row["words"], np.uint32) for row in rows]
-    measures = np.array([row["measures"] for row in rows])
+    measures = np.array([np.frombuffer(row["measures"]) for row in rows])
     first: dict[str, np.ndarray] = {}
     held: dict[str, np.ndarray] = {}
     wanted: dict[str, np.ndarray] = {}
@@ -278,7 +286,8 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     views: dict[str, tuple[ContentView, MetadataView]] = {}
     lessons = {target: (Lesson(), Lesson()) for target in first}
     for round_ in range(ROUNDS + 1 if first else 0):
-        views = {target: (ContentView.train([words[at] for at in part], wanted[target][part], lessons[target][0]),
+        views = {target: (ContentView.train([words[at] for at in part], wanted[target][part], lessons[target][0],
+                                            views[target][0] if views else None),
                           MetadataView.train(measures[part], wanted[target][part], lessons[target][1])) for target, part in first.items()}
         if round_ < ROUNDS:
             lessons = _teach(stored.where("labelled is null"), views)

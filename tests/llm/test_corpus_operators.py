@@ -315,7 +315,7 @@ def test_lessons_cover_all_unlabelled_documents(spark):
     part, nothing = np.arange(100), quality_classifier.Lesson()
     views = (quality_classifier.ContentView.train([words[at] for at in part], wanted[part], nothing),
              quality_classifier.MetadataView.train(measures[part], wanted[part], nothing))
-    stored = spark.createDataFrame([(bytearray(own.tobytes()), list(map(float, row))) for own, row in zip(words, measures)], "words binary, measures array<double>")
+    stored = spark.createDataFrame([(bytearray(own.tobytes()), bytearray(row.tobytes())) for own, row in zip(words, measures)], "words binary, measures binary")
     for_content, for_metadata = quality_classifier._teach(stored.repartition(5), {"quality": views})["quality"]
     certain = np.log(quality_classifier.SURE / (1 - quality_classifier.SURE))
     by_content, by_metadata = np.array([views[0].score(own) for own in words]), views[1].score(measures)
