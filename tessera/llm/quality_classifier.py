@@ -94,10 +94,20 @@ class Lesson:
     slope: np.ndarray | None = None
     curve: np.ndarray | None = None
 
-    def hint(self, words: np.ndarray) -> float:
-        """How far a document's words speak for the property."""
-        places = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
-        return float(np.clip(self.odds[places[self.words[places] == words]].sum(), -20, 20)) if len(self.words) else 0.0
+    def hints(self, documents: list[np.ndarray]) -> np.ndarray:
+        """How far each document's words speak for the property."""
+        return np.clip(_sums(documents, self.words, self.odds), -20, 20)
+
+
+def _sums(documents: list[np.ndarray], words: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each document the sum of its words' values; ``words`` ascend, and others count nothing."""
+    if not len(words) or not documents:
+        return np.zeros(len(documents))
+    given = np.concatenate(documents)
+    places = np.minimum(np.searchsorted(words, given), len(words) - 1)
+    known = words[places] == given
+    owners = np.repeat(np.arange(len(documents)), [len(document) for document in documents])
+    return np.bincount(owners[known], values[places[known]], minlength=len(documents))
 
 
 def _fit(rows: np.ndarray, wanted: np.ndarray, ridge: float = 0.1, lesson: Lesson | None = None,
@@ -157,12 +167,12 @@ class ContentView:
         column[chosen] = np.arange(len(chosen))
         rows, used = np.zeros((len(documents), len(chosen) + 1), np.float32), column[places] >= 0
         rows[owners[used], column[places][used]] = 1
-        rows[:, -1] = [lesson.hint(document) for document in documents]
+        rows[:, -1] = lesson.hints(documents)
         weights = _fit(rows, wanted, start_at=np.array([*before.weights, before.trust, before.intercept]) if before else None)
         return cls(words[chosen], weights[:-2], float(weights[-1]), lesson, float(weights[-2]))
 
-    def score(self, words: np.ndarray) -> float:
-        return self.intercept + float(self.weights[np.isin(self.words, words)].sum()) + self.trust * self.lesson.hint(words)
+    def scores(self, documents: list[np.ndarray]) -> np.ndarray:
+        return self.intercept + _sums(documents, self.words, self.weights) + self.trust * self.lesson.hints(documents)
 
 
 @dataclass
@@ -196,7 +206,7 @@ class Classifier:
     combination: np.ndarray
 
     def probability(self, words: np.ndarray, measures: list[float]) -> float:
-        scores = np.clip([self.by_content.score(words), float(self.by_metadata.score(np.array(measures)))], -12, 12)
+        scores = np.clip([self.by_content.scores([words])[0], float(self.by_metadata.score(np.array(measures)))], -12, 12)
         return float(1 / (1 + np.exp(-(scores @ self.combination[:-1] + self.combination[-1]))))
 
 
@@ -210,7 +220,7 @@ def _teach(unlabelled: DataFrame, views: dict[str, tuple[ContentView, MetadataVi
             words = [np.frombuffer(one, np.uint32) for one in batch.column(0).to_pylist()]
             measures = np.array([np.frombuffer(one) for one in batch.column(1).to_pylist()])
             for target, (content_view, metadata_view) in views.items() if words else ():
-                by_content = np.array([content_view.score(one) for one in words])
+                by_content = content_view.scores(words)
                 by_metadata = metadata_view.score(measures)
                 sure = np.flatnonzero(np.abs(by_metadata) > certain)
                 if len(sure):
@@ -294,7 +304,7 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     found = {}
     for target, (by_content, by_metadata) in views.items():
         part = held[target]
-        both = np.column_stack([[by_content.score(words[at]) for at in part], by_metadata.score(measures[part])])
+        both = np.column_stack([by_content.scores([words[at] for at in part]), by_metadata.score(measures[part])])
         found[target] = Classifier(by_content, by_metadata, _fit(np.clip(both, -12, 12), wanted[target][part]))
     return found
 

@@ -318,7 +318,7 @@ def test_lessons_cover_all_unlabelled_documents(spark):
     stored = spark.createDataFrame([(bytearray(own.tobytes()), bytearray(row.tobytes())) for own, row in zip(words, measures)], "words binary, measures binary")
     for_content, for_metadata = quality_classifier._teach(stored.repartition(5), {"quality": views})["quality"]
     certain = np.log(quality_classifier.SURE / (1 - quality_classifier.SURE))
-    by_content, by_metadata = np.array([views[0].score(own) for own in words]), views[1].score(measures)
+    by_content, by_metadata = views[0].scores(words), views[1].score(measures)
     assert for_content.documents == (abs(by_metadata) > certain).sum() > 300 and len(for_content.words)
     sure = abs(by_content) > certain
     x = np.column_stack([views[1].rows(measures[sure]), np.ones(sure.sum())])
