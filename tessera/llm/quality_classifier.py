@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -110,23 +110,27 @@ def _sums(documents: list[np.ndarray], words: np.ndarray, values: np.ndarray) ->
     return np.bincount(owners[known], values[places[known]], minlength=len(documents))
 
 
-def _fit(rows: np.ndarray, wanted: np.ndarray, ridge: float = 0.1, lesson: Lesson | None = None,
+def _rows(rows: np.ndarray) -> Callable[[int, int], np.ndarray]:
+    """Reads a stretch of ``rows`` with an intercept."""
+    return lambda start, end: np.column_stack([rows[start:end], np.ones(len(rows[start:end]))])
+
+
+def _fit(rows: Callable[[int, int], np.ndarray], wanted: np.ndarray, ridge: float = 0.1, lesson: Lesson | None = None,
          start_at: np.ndarray | None = None) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; the last is the intercept, which isn't shrunk.
 
-    The loss over the documents of a ``lesson`` is added as a quadratic, with the
+    ``rows`` gives a stretch of the documents' features, so that they are never all there at once. The loss over the documents of a ``lesson`` is added as a quadratic, with the
     weight that ``rows`` have together.
     """
-    rows = np.column_stack([rows, np.ones(len(rows), rows.dtype)])
-    weights = np.zeros(rows.shape[1]) if start_at is None else start_at.copy()
+    weights = np.zeros(rows(0, 1).shape[1]) if start_at is None else start_at.copy()
     penalty = np.full(len(weights), ridge)
     penalty[-1] = 1e-3
     taught = lesson is not None and lesson.at is not None and lesson.documents > 0
-    share_of_lesson = min(1.0, len(rows) / lesson.documents) if taught else 0.0
+    share_of_lesson = min(1.0, len(wanted) / lesson.documents) if taught else 0.0
     for _ in range(25):
         slope, curve = penalty * weights, np.diag(penalty)
-        for start in range(0, len(rows), BLOCK):
-            block = rows[start : start + BLOCK].astype(float)
+        for start in range(0, len(wanted), BLOCK):
+            block = rows(start, min(start + BLOCK, len(wanted)))
             share = 1 / (1 + np.exp(-np.clip(block @ weights, -30, 30)))
             slope += block.T @ (share - wanted[start : start + BLOCK])
             curve += (block * (share * (1 - share))[:, None]).T @ block
@@ -163,13 +167,22 @@ class ContentView:
         words, places, totals = np.unique(np.concatenate(documents), return_inverse=True, return_counts=True)
         positive = np.bincount(places, wanted[owners], minlength=len(words))
         chosen = np.flatnonzero(_differences(totals, positive, wanted.mean(), len(wanted)) >= LEAST_DIFFERENCE)
-        column = np.full(len(words), -1)
+        column = np.full(len(words), -1, np.int32)
         column[chosen] = np.arange(len(chosen))
-        rows, used = np.zeros((len(documents), len(chosen) + 1), np.float32), column[places] >= 0
-        rows[owners[used], column[places][used]] = 1
-        rows[:, -1] = lesson.hints(documents)
+        used = column[places] >= 0
+        owners, columns, hints = owners[used].astype(np.int32), column[places[used]], lesson.hints(documents)
+        telling = words[chosen]
+        del words, places, totals, positive, column, used
+
+        def rows(start: int, end: int) -> np.ndarray:
+            block = np.zeros((end - start, len(chosen) + 2))
+            first, last = np.searchsorted(owners, (start, end))
+            block[owners[first:last] - start, columns[first:last]] = 1
+            block[:, -2], block[:, -1] = hints[start:end], 1
+            return block
+
         weights = _fit(rows, wanted, start_at=np.array([*before.weights, before.trust, before.intercept]) if before else None)
-        return cls(words[chosen], weights[:-2], float(weights[-1]), lesson, float(weights[-2]))
+        return cls(telling, weights[:-2], float(weights[-1]), lesson, float(weights[-2]))
 
     def scores(self, documents: list[np.ndarray]) -> np.ndarray:
         return self.intercept + _sums(documents, self.words, self.weights) + self.trust * self.lesson.hints(documents)
@@ -186,7 +199,7 @@ class MetadataView:
     @classmethod
     def train(cls, measures: np.ndarray, wanted: np.ndarray, lesson: Lesson) -> MetadataView:
         view = cls(measures.mean(axis=0), measures.std(axis=0) + 1e-6, np.zeros(0))
-        view.weights = _fit(view.rows(measures), wanted, lesson=lesson)
+        view.weights = _fit(_rows(view.rows(measures)), wanted, lesson=lesson)
         return view
 
     def rows(self, measures: np.ndarray) -> np.ndarray:
@@ -282,7 +295,7 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     stored = materialize(given.select(key, *TARGETS, "labelled", "f.*"), "classifier-features")
     rows = sorted(stored.where("labelled").collect(), key=lambda row: (row[0], row["words"]))
     words = [np.frombuffer(row["words"], np.uint32) for row in rows]
-    measures = np.array([np.frombuffer(row["measures"]) for row in rows])
+    measures = np.array([np.frombuffer(row["measures"]) for row in rows]).reshape(len(rows), -1)
     first: dict[str, np.ndarray] = {}
     held: dict[str, np.ndarray] = {}
     wanted: dict[str, np.ndarray] = {}
@@ -305,7 +318,7 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     for target, (by_content, by_metadata) in views.items():
         part = held[target]
         both = np.column_stack([by_content.scores([words[at] for at in part]), by_metadata.score(measures[part])])
-        found[target] = Classifier(by_content, by_metadata, _fit(np.clip(both, -12, 12), wanted[target][part]))
+        found[target] = Classifier(by_content, by_metadata, _fit(_rows(np.clip(both, -12, 12)), wanted[target][part]))
     return found
 
 
