@@ -67,6 +67,13 @@ def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(silver.clean_customers(read_table(spark, tables_dir, "crm_cust_info"), LOAD_TIME), "silver", "crm_cust_info")
 
 
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of each customer with their validity dates, from the extract and all later changes."""
+    changes = read_table(spark, tables_dir, "cust_info_updates")
+    extract = read_table(spark, tables_dir, "crm_cust_info")
+    return publish(silver.customer_history(extract.unionByName(changes.select(*extract.columns))), "silver", "customer_history")
+
+
 def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product versions with split keys, repaired cost and line, recomputed ends."""
     return publish(silver.clean_products(read_table(spark, tables_dir, "crm_prd_info"), LOAD_TIME), "silver", "crm_prd_info")
@@ -391,6 +398,13 @@ def warehouse_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.published_tables(later)
 
 
+def warehouse_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each silver and gold table before, during and after clean-up, in a store refreshed three times."""
+    found = loads.clean_up_between_refreshes(TableStore(spark, new_scratch_path(spark, "cleaned")), read_bronze(spark, tables_dir), LOAD_TIME)
+    warehouse(spark).attach()  # the names belong to the lasting warehouse again
+    return found
+
+
 # Incremental maintenance ------------------------------------------------------
 
 def incremental_customer_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

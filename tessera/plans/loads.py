@@ -214,8 +214,11 @@ def load_gold(store: TableStore, run: str | None = None) -> list[AuditRow]:
         change.commit()
         return rows, 0
 
-    audit = _run_layer("gold", [("dim_customers", lambda: (write_customer_dimension(change), 0)),
-                                ("dim_products", lambda: (write_product_dimension(change), 0)), ("fact_sales", fact)], store, run)
+    try:
+        audit = _run_layer("gold", [("dim_customers", lambda: (write_customer_dimension(change), 0)),
+                                    ("dim_products", lambda: (write_product_dimension(change), 0)), ("fact_sales", fact)], store, run)
+    finally:
+        change.ended = True
     store.attach()
     for table in GOLD_TABLES:
         store.publish("gold", table, table)
@@ -248,6 +251,40 @@ WAREHOUSE_TABLES = ([("bronze", t) for t in TABLE_ORDER] + [("silver", t) for t
                     + [("gold", t) for t in GOLD_TABLES])
 
 
+def clean_up_between_refreshes(store: TableStore, bronze: dict[str, DataFrame], as_of: dt.datetime | None = None) -> DataFrame:
+    """Refresh silver and gold three times while a reader holds the first version, and clean up before and after it ends.
+
+    One row per table with its versions on disk at each point, the rows that
+    the reader got and those that the table has in the end.
+    """
+    tables = [place for place in WAREHOUSE_TABLES if place[0] != "bronze"]
+
+    def refresh() -> None:
+        load_silver(store, as_of, bronze=bronze)
+        load_gold(store)
+
+    def versions() -> list[int]:
+        return [len(store.versions(*table)) for table in tables]
+
+    def rows(read: Callable[[str, str], DataFrame]) -> list[int]:
+        # The checksum makes Spark read every column to the end; a bare count would only look at file footers.
+        read_to_end = [F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("*")).alias("checksum")]
+        return [read(*table).agg(*read_to_end).first()["rows"] for table in tables]
+
+    refresh()
+    with store.reading() as reader:
+        refresh()
+        refresh()
+        before = versions()
+        store.clean_up()
+        while_read, reader_rows = versions(), rows(reader.read)
+    store.clean_up()
+    found = zip(tables, before, while_read, versions(), reader_rows, rows(lambda layer, table: store.spark.table(f"{layer}.{table}")))
+    return store.spark.createDataFrame(
+        [(*table, *numbers) for table, *numbers in found],
+        "layer string, table_name string, versions_before int, versions_while_read int, versions_after int, reader_rows long, row_count long")
+
+
 def published_tables(session: SparkSession) -> DataFrame:
     """What a session finds under the warehouse's names: schema, table, columns in order and number of rows."""
     found = None

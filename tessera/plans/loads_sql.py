@@ -48,3 +48,9 @@ SELECT * FROM (
   UNION ALL
   SELECT 'gold', table_name, n, 0, 'ok' FROM ({_GOLD_COUNTS}) g) fed
 """
+
+WAREHOUSE_CLEANUP = f"""
+SELECT layer, table_name, 3 AS versions_before, 2 AS versions_while_read, 1 AS versions_after,
+       rows_written AS reader_rows, rows_written AS row_count
+FROM ({LOAD_SILVER} UNION ALL {LOAD_GOLD}) loaded
+"""

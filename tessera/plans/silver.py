@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text
@@ -52,6 +52,28 @@ def clean_customers(raw: DataFrame, as_of: dt.datetime | None = None) -> DataFra
     return stamp(customer_rules(newest_customer_versions(raw)), as_of)
 
 
+CUSTOMER_ATTRIBUTES = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
+
+
+def customer_history(raw: DataFrame) -> DataFrame:
+    """Every version of each customer with the days on which it was valid.
+
+    Of a customer's rows with one create date the greatest counts, so resent
+    and late rows change nothing. Dates with equal cleansed attributes in a row
+    are one version. It ends on the day before the next begins; the last is
+    open, and one that begins with a missing date comes first.
+    """
+    sent = require_keys(raw, ["cst_id"]).groupBy("cst_id", "cst_create_date").agg(F.max(F.struct(*CUSTOMER_ATTRIBUTES)).alias("sent"))
+    # At most one row per day is left of a customer, so a window holds few rows however often they were sent.
+    by_date = Window.partitionBy("cst_id").orderBy(F.col("cst_create_date").asc_nulls_first())
+    attributes = F.struct(*CUSTOMER_ATTRIBUTES)
+    clean = customer_rules(sent.select("cst_id", "sent.*", "cst_create_date"))
+    begins = clean.withColumn("_before", F.lag(attributes).over(by_date)).where(~attributes.eqNullSafe(F.col("_before")))
+    return begins.select(
+        "cst_id", F.row_number().over(by_date).alias("version_no"), *CUSTOMER_ATTRIBUTES,
+        F.col("cst_create_date").alias("valid_from"), F.date_sub(F.lead("cst_create_date").over(by_date), 1).alias("valid_to"))
+
+
 def product_rules(df: DataFrame) -> DataFrame:
     """Split the raw key, repair cost and line, keep start as a date.
 

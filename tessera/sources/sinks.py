@@ -12,6 +12,10 @@ rows, or changes by key, where all rows of a key are those of the last folder
 that has it. Readers merge them, and small folders are gathered as they pile up.
 Everything goes through the DataFrame reader and writer, so the root may be any
 file system that the cluster reaches. One process at a time should change a table.
+
+Folders that a table no longer consists of stay until they are cleaned up. A
+reader that needs them for longer says so in ``{root}/_readers``, where every
+session sees it.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = ("commit string, committed_at timestamp_ntz, layer string, table string, key string, folders array<string>, "
                   "sizes array<long>, feed string, batch string, lines_read long, lines_changed long, seconds double")
+_READER_SCHEMA = "event string, reader string, until timestamp_ntz, folders array<string>"
 #: Later folders that a table may have before they are gathered in one.
 MOST_CHANGES = 8
 #: Changes by key are merged into a new first folder when they hold more than this share of its rows.
@@ -66,6 +71,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, Change] = {}  # folders that this object wrote, and for which change
 
     def _table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -117,8 +123,11 @@ class TableStore:
     def change(self) -> Iterator[Change]:
         """Change several tables at once: they are committed at the end, or not at all if an error is raised."""
         change = Change(self)
-        yield change
-        change.commit()
+        try:
+            yield change
+            change.commit()
+        finally:
+            change.ended = True
 
     def write(self, df: DataFrame, layer: str, table: str) -> WriteResult:
         """Replace one table and commit it; returns the rows written."""
@@ -165,6 +174,89 @@ class TableStore:
         """
         return [self._name(*place, self.statement(*place, state)) for place, state in sorted(self.snapshot().items())]
 
+    def _folders(self, states: dict[tuple[str, str], TableState]) -> set[str]:
+        return {f"{self._table_dir(*place)}/v={folder}" for place, state in states.items() for folder in state.folders}
+
+    def _note_reader(self, reader: str, until: dt.datetime, folders: set[str]) -> None:
+        row = (_time_ordered(), reader, until, sorted(folder.removeprefix(self.root) for folder in folders))
+        self.spark.createDataFrame([row], _READER_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_readers")
+
+    @contextmanager
+    def reading(self, at_most: dt.timedelta = dt.timedelta(days=1)) -> Iterator[Reading]:
+        """Read all tables as of one moment; clean-up spares them until the end, or for ``at_most`` if the reader is lost."""
+        reader, now = uuid.uuid4().hex, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        states = None
+        while states != (current := self.snapshot()):  # what was replaced before the note could be seen may be gone
+            states = current
+            self._note_reader(reader, now + at_most, self._folders(states))
+        try:
+            yield Reading(self, states)
+        finally:
+            self._note_reader(reader, now, set())
+
+    def _being_read(self) -> set[str]:
+        try:
+            latest = F.max_by(F.struct("until", "folders"), "event").alias("latest")
+            notes = self.spark.read.schema(_READER_SCHEMA).json(f"{self.root}/_readers").groupBy("reader").agg(latest)
+            now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+            rows = notes.where(F.col("latest.until") > now).select(F.explode("latest.folders")).distinct().collect()
+        except Exception as error:
+            if _missing(error):
+                return set()
+            raise
+        return {self.root + row[0] for row in rows}
+
+    def _path(self, path: str):
+        """A path and its file system, which may be any that Spark reads."""
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return jvm_path, jvm_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def versions(self, layer: str, table: str) -> list[str]:
+        """The folders that a table has on disk, oldest first, current or not."""
+        path, files = self._path(self._table_dir(layer, table))
+        names = [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+        return sorted(name.removeprefix("v=") for name in names if name.startswith("v="))
+
+    def outdated(self) -> list[str]:
+        """Folders of known tables that are neither current nor being read, whoever wrote them.
+
+        Those of a change that another process is still writing are among
+        them, so look at their age before removing any by hand.
+        """
+        places = self.snapshot()
+        found = {f"{self._table_dir(*place)}/v={version}" for place in places for version in self.versions(*place)}
+        ours = {folder for folder, change in self._written.items() if not change.ended}
+        return sorted(found - ours - self._folders(self.snapshot()) - self._being_read())
+
+    def clean_up(self) -> list[str]:
+        """Delete outdated folders and remains of failed changes; returns what was deleted.
+
+        Only folders that this object wrote are deleted; ``outdated`` lists those
+        of earlier runs. Changes in progress and tables being read are spared.
+        Names are moved to the newest versions first, so that they work throughout.
+        """
+        ended = [folder for folder, change in self._written.items() if change.ended]
+        self.attach()
+        spared = self._folders(self.snapshot()) | self._being_read()
+        deleted = [folder for folder in ended if folder not in spared]
+        for folder in deleted:
+            path, files = self._path(folder)
+            if files.exists(path) and not files.delete(path, True):
+                raise OSError(f"could not delete {folder}")
+            del self._written[folder]
+        return deleted
+
+
+@dataclass(frozen=True)
+class Reading:
+    """All tables as they were when a reader began."""
+
+    store: TableStore
+    states: dict[tuple[str, str], TableState]
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        return self.store.spark.sql(self.store.statement(layer, table, self.states[layer, table]))
+
 
 class Change:
     """Tables written but not yet committed. Its reads see what it has written so far."""
@@ -175,11 +267,13 @@ class Change:
         self.states = dict(self.before)
         self._builds_on: set[tuple[str, str]] = set()
         self._batches: list[tuple] = []
+        self.ended = False  # nothing more will be written or committed
 
     def _write(self, df: DataFrame, layer: str, table: str) -> WriteResult:
         start, version = time.monotonic(), _time_ordered()
-        written = Observation(f"write_{layer}_{table}_{version[-8:]}")
-        df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.store._table_dir(layer, table)}/v={version}")
+        written, folder = Observation(f"write_{layer}_{table}_{version[-8:]}"), f"{self.store._table_dir(layer, table)}/v={version}"
+        self.store._written[folder] = self
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
         return WriteResult(layer, table, version, int(written.get["rows"]), time.monotonic() - start)
 
     def has(self, layer: str, table: str) -> bool:

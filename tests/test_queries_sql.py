@@ -20,6 +20,8 @@ CASES = [
     (catalog.dim_products, gold_sql.DIM_PRODUCTS),
     (catalog.fact_sales, gold_sql.FACT_SALES),
     (catalog.sales_flat, gold_sql.SALES_FLAT),
+    (catalog.customer_history, silver_sql.CUSTOMER_HISTORY),
+    (catalog.warehouse_cleanup, loads_sql.WAREHOUSE_CLEANUP),
     (catalog.orphan_customers, checks_sql.ORPHAN_CUSTOMERS),
     (catalog.orphan_products, checks_sql.ORPHAN_PRODUCTS),
     (catalog.dimension_key_check, checks_sql.DIMENSION_KEY_CHECK),
