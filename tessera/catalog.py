@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import key_norm
-from tessera.plans import analytics, checks, gold, incremental, loads, propensity, reports, silver
+from tessera.plans import analytics, checks, gold, incremental, kept_reports, loads, propensity, reports, silver
 from tessera.session import new_scratch_path, scratch_root
 from tessera.sources import feeds
 from tessera.sources.sinks import TableStore
@@ -36,7 +36,10 @@ def warehouse(spark: SparkSession) -> TableStore:
 def publish(df: DataFrame, layer: str, table: str) -> DataFrame:
     """Store a table as a new version in the warehouse, name it ``layer.table`` and return what was stored."""
     store = warehouse(df.sparkSession)
-    store.write(df, layer, table)
+    with store.change() as change:
+        change.replace(df, layer, table)
+        if layer == "gold":
+            kept_reports.stop_keeping(change)
     return df.sparkSession.table(store.register(layer, table))
 
 
@@ -114,6 +117,7 @@ def _stored_star(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
         change.replace(gold.dim_customers(*(tables[name] for name in CUSTOMER_TABLES)), "gold", "dim_customers")
         change.replace(gold.dim_products(*(tables[name] for name in PRODUCT_TABLES)), "gold", "dim_products")
         change.replace(loads.fact_from_stored_dimensions(change, tables["crm_sales_details"]), "gold", "fact_sales")
+        kept_reports.stop_keeping(change)
     store.attach()
     return spark.table(f"gold.{table}")
 
@@ -442,6 +446,16 @@ def incremental_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFram
             .select("order_number", "order_date", "customer_id", "product_number", "category", "sales_amount", "quantity", "sales_price"))
 
 
+def incremental_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly report as it stood after each arrival day, for the months that the day changed."""
+    store = warehouse(spark)
+    _load_extracts(store, tables_dir)
+    with store.change() as change:
+        kept_reports.store_reports(change)
+    incremental.update_warehouse(store, arrivals=read_table(spark, tables_dir, "sales_arrivals"), as_of=LOAD_TIME)
+    return store.read("gold", kept_reports.DAILY)
+
+
 # Analytics -------------------------------------------------------------------
 
 def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

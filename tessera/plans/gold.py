@@ -91,8 +91,8 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
                       "product_cost", "product_line", "product_start_date")
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order lines with product and customer surrogate keys (NULL when unmatched)."""
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Order lines with product and customer surrogate keys (NULL when unmatched), and their ``extra`` columns."""
     prod_keys = products.select("product_number", F.col("product_key").alias("_product_key"))
     cust_keys = customers.select("customer_id", F.col("customer_key").alias("_customer_key"))
     with_product = left_lookup(sales, prod_keys, key_norm(F.col("sls_prd_key")),
@@ -108,7 +108,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("sales_price"))
+        F.col("sls_price").alias("sales_price"), *extra)
 
 
 def sales_flat(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

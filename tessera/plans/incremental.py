@@ -6,7 +6,8 @@
 * sales: arriving lines are appended, unless a line equal in all nine raw columns
   arrived before (a resend);
 * gold: dimensions are rebuilt when their silver tables changed. The fact gets
-  the new lines, and is rebuilt only if surrogate keys have moved.
+  the new lines, and is rebuilt only if surrogate keys have moved;
+* reports, if they are kept current (see ``tessera.plans.kept_reports``).
 
 Only rows that are new or have changed are written (see
 ``tessera.sources.sinks``). Tables and the record of applied batches are
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import key_norm
 from tessera.operators.history import earlier_first, latest_per_key
-from tessera.plans import loads
+from tessera.plans import kept_reports, loads
 from tessera.plans.silver import customer_rules, product_intervals, product_rules, sales_rules, stamp
 from tessera.schemas import BRONZE, SALES_COLUMNS
+from tessera.session import materialize
 from tessera.sources.sinks import Change, TableStore, WriteResult
 
 _CUSTOMER_RAW = [f.name for f in BRONZE["crm_cust_info"].fields]
@@ -273,19 +275,27 @@ def _keys(change: Change, dimension: str) -> DataFrame:
 
 
 def update_star(change: Change, new_lines: DataFrame | None) -> None:
-    """Bring the stored star up to date with the silver tables that ``change`` has written, ``new_lines`` being clean."""
-    moved = False
+    """Bring the stored star, and reports that are kept, up to date with the silver tables that ``change`` has written.
+
+    ``new_lines`` are clean, with the time they were received.
+    """
+    moved = renewed = False
     for table, dimension, write in (("crm_cust_info", "dim_customers", loads.write_customer_dimension),
                                     ("crm_prd_info", "dim_products", loads.write_product_dimension)):
         if change.states["silver", table] != change.before["silver", table]:
-            old = _keys(change, dimension)
+            renewed, old = True, _keys(change, dimension)
             write(change)
             new = _keys(change, dimension)
             moved = moved or not (old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty())
     if moved:
         change.replace(loads.fact_from_stored_dimensions(change, change.read("silver", "crm_sales_details")), "gold", "fact_sales")
     elif new_lines is not None:
-        change.append(loads.fact_from_stored_dimensions(change, new_lines), "gold", "fact_sales")
+        rows = materialize(loads.fact_from_stored_dimensions(change, new_lines, ("received_at",)), "new-fact-rows")
+        change.append(rows, "gold", "fact_sales")
+        if kept_reports.are_kept(change) and not renewed:
+            kept_reports.update_reports(change, rows.withColumn("arrival_day", F.to_date("received_at")))
+    if renewed and kept_reports.are_kept(change):
+        kept_reports.store_reports(change)
 
 
 def update_warehouse(store: TableStore, customers: DataFrame | None = None, products: DataFrame | None = None,
@@ -307,7 +317,7 @@ def update_warehouse(store: TableStore, customers: DataFrame | None = None, prod
         lines = None
         if arrivals is not None:
             added, audit = append_days(change, arrivals, as_of)
-            lines = sales_rules(added) if audit else None
+            lines = sales_rules(added, extra=("received_at",)) if audit else None
             done += [f"{loads.SALES_ARRIVALS} {day}" for day, _, _ in audit]
         if done:
             update_star(change, lines)

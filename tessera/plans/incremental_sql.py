@@ -91,3 +91,23 @@ FROM ({FACT_SALES}) f
 LEFT JOIN ({DIM_CUSTOMERS}) c ON c.customer_key = f.customer_key
 LEFT JOIN ({DIM_PRODUCTS}) p ON p.product_key = f.product_key
 """
+
+# What each month adds up to after every day that brought lines of it, counted anew over all lines until then.
+INCREMENTAL_REPORTS = f"""
+WITH fact AS (
+  SELECT CAST(NULL AS DATE) AS arrival_day, order_number, customer_key, order_date, sales_amount, quantity FROM ({FACT_SALES}) f
+  UNION ALL
+  SELECT CAST(a.received_at AS DATE), a.sls_ord_num, c.customer_key, a.sls_order_dt, a.sls_sales, a.sls_quantity
+  FROM ({SALES_BATCH_APPEND}) a
+  LEFT JOIN ({DIM_CUSTOMERS}) c ON c.customer_id = a.sls_cust_id
+  LEFT JOIN ({DIM_PRODUCTS}) p ON upper(rtrim(p.product_number, ' ')) = upper(rtrim(a.sls_prd_key, ' '))),
+dated AS (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM fact),
+changed AS (SELECT DISTINCT arrival_day, month FROM dated WHERE arrival_day IS NOT NULL)
+SELECT d.arrival_day, d.month,
+       CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS total_amount,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity,
+       count(DISTINCT order_number) AS order_count,
+       count(DISTINCT customer_key) AS customer_count
+FROM changed d JOIN dated f ON f.month IS NOT DISTINCT FROM d.month AND (f.arrival_day IS NULL OR f.arrival_day <= d.arrival_day)
+GROUP BY d.arrival_day, d.month
+"""

@@ -22,7 +22,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans import gold, reports, silver
+from tessera.plans import gold, kept_reports, reports, silver
 from tessera.schemas import TABLE_ORDER
 from tessera.session import materialize
 from tessera.sources import feeds
@@ -193,9 +193,9 @@ def write_product_dimension(change: Change) -> int:
     return change.replace(df, "gold", "dim_products").rows
 
 
-def fact_from_stored_dimensions(change: Change, sales: DataFrame) -> DataFrame:
+def fact_from_stored_dimensions(change: Change, sales: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows of clean order lines, with the keys that the written dimensions gave."""
-    return gold.fact_sales(sales, change.read("gold", "dim_products"), change.read("gold", "dim_customers"))
+    return gold.fact_sales(sales, change.read("gold", "dim_products"), change.read("gold", "dim_customers"), extra)
 
 
 def load_gold(store: TableStore, run: str | None = None) -> list[AuditRow]:
@@ -211,6 +211,7 @@ def load_gold(store: TableStore, run: str | None = None) -> list[AuditRow]:
     def fact():
         df = fact_from_stored_dimensions(change, change.read("silver", "crm_sales_details"))
         rows = change.replace(df, "gold", "fact_sales").rows
+        kept_reports.stop_keeping(change)
         change.commit()
         return rows, 0
 

@@ -65,6 +65,7 @@ CASES = [
     (catalog.incremental_product_merge, incremental_sql.INCREMENTAL_PRODUCT_MERGE),
     (catalog.sales_batch_append, incremental_sql.SALES_BATCH_APPEND),
     (catalog.incremental_warehouse_load, incremental_sql.INCREMENTAL_WAREHOUSE_LOAD),
+    (catalog.incremental_reports, incremental_sql.INCREMENTAL_REPORTS),
     (catalog.basket_product_pairs, analytics_sql.BASKET_PRODUCT_PAIRS),
     (catalog.sales_amount_anomalies, analytics_sql.SALES_AMOUNT_ANOMALIES),
 ]
