@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import xxhash
@@ -26,14 +27,22 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike
     strong sub sup time tt u var wbr""".split())
 #: Elements that never hold main text.
-REMOVED = frozenset("""head script style template noscript iframe object svg canvas nav footer aside form button
+REMOVED = frozenset("""head title script style template noscript iframe object svg canvas nav footer aside form button
     select textarea dialog menu""".split())
+#: Elements that may stand in a page's head; any other ends it.
+IN_HEAD = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
+#: A form that holds one of these is wrapped around the page, and isn't there to be filled in.
+PAGE_PARTS = frozenset("header nav main article section aside footer h1".split())
+#: Elements within an article that only a name made up of marking words can remove, such as ``notice`` but not ``share-price``.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 #: Words in class, id or role that mark menus, notices, adverts, forms and comments.
 MARKED = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie
     cookies consent disqus footer masthead menu nav navbar navigation newsletter notice pagination popup promo
     related share sharing sidebar social sponsored subscribe toolbar widget complementary contentinfo search""".split())
 MAIN = frozenset(("article", "main"))
 COMMENTS = frozenset(("comment", "comments"))
+#: Names that begin so tell what is beside an element, as ``has-sidebar`` does, not what it is.
+BESIDE = frozenset(("has", "with", "no", "without"))
 #: Elements whose start ends an open element of the second kind.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
@@ -41,24 +50,52 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
 CONTAINERS = frozenset("div section header ul ol table figure details".split())
 
 
+def _marks(names: str) -> tuple[bool, bool, bool]:
+    """Whether a name has a marking word, whether one consists of such words, and whether one speaks of comments."""
+    split = [words for name in names.lower().split() if (words := re.findall("[a-z]+", name)) and words[0] not in BESIDE]
+    return (any(not MARKED.isdisjoint(words) for words in split), any(MARKED.issuperset(words) for words in split),
+            any(not COMMENTS.isdisjoint(words) for words in split))
+
+
+_remembered_marks = lru_cache(10_000)(_marks)
+
+
+def _known_marks(names: str) -> tuple[bool, bool, bool]:
+    """The same, remembered for names of usual length, which recur on all pages of a site."""
+    return _remembered_marks(names) if len(names) < 200 else _marks(names)
+
+
 class Element:
-    """An element with its children: strings and elements."""
+    """An element with its children: strings and elements.
 
-    __slots__ = ("tag", "words", "children", "holds_main")
+    ``names`` are those of its class, id and role; ``root`` is the page.
+    """
+
+    __slots__ = ("tag", "children", "root", "articles", "wraps_page", "is_marked", "is_wholly_marked", "is_comment")
 
-    def __init__(self, tag: str, words: frozenset[str] = frozenset()):
-        self.tag, self.words, self.children, self.holds_main = tag, words, [], False
+    def __init__(self, tag: str, root: Element | None = None, names: str = ""):
+        self.tag, self.children, self.root = tag, [], root or self
+        self.articles, self.wraps_page = 0, False  # the articles in it, and whether it has parts of a page
+        self.is_marked, self.is_wholly_marked, self.is_comment = _known_marks(names) if names else (False, False, False)
 
     @property
     def is_main(self) -> bool:
         """Whether this is an article; readers' comments may use the same tag."""
-        return self.tag in MAIN and COMMENTS.isdisjoint(self.words)
+        return self.tag in MAIN and not self.is_comment
 
     def is_removed(self, inside: bool) -> bool:
-        """Whether the markup says that this is no main text. What holds an article stays, whatever it is called."""
-        if self.holds_main or self.is_main:
+        """Whether the markup says that this is no main text.
+
+        What holds all articles of the page stays, whatever it is called. What
+        holds some of them goes if it is clearly a sidebar, comments or the like.
+        """
+        if self.is_main:
             return False
-        return self.tag in REMOVED or self.tag == "header" and not inside or not MARKED.isdisjoint(self.words)
+        if self.articles:
+            return self.articles < self.root.articles and (self.tag in REMOVED - {"form"} or self.is_wholly_marked or self.is_comment)
+        if self.tag in REMOVED and not (self.tag == "form" and self.wraps_page) or self.tag == "header" and not inside:
+            return True
+        return self.is_wholly_marked if inside and self.tag in PARAGRAPHS else self.is_marked
 
 
 class _Builder(HTMLParser):
@@ -67,7 +104,14 @@ class _Builder(HTMLParser):
         self.root = Element("html")
         self._open = [self.root]
 
+    def _end_head(self) -> None:
+        """Close the page's head, whose end tag may be left out."""
+        if len(self._open) > 1 and self._open[1].tag == "head":
+            del self._open[1:]
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD and tag != "html" and self._open[-1].tag == "head":
+            self._end_head()
         if tag in ("html", "body"):
             return
         if tag not in INLINE and tag not in VOID:
@@ -75,12 +119,14 @@ class _Builder(HTMLParser):
         if tag in CLOSES:
             for open_tag in CLOSES[tag]:
                 self._close(open_tag, until=("ul", "ol", "dl", "table", "select"))
-        words = frozenset(word for name, value in attrs if name in ("class", "id", "role") and value
-                          for word in re.split(r"[^a-z]+", value.lower()))
-        element = Element(tag, words)
+        names = " ".join([value for name, value in attrs if value and name in ("class", "id", "role")]) if attrs else ""
+        element = Element(tag, self.root, names)
         if element.is_main:
             for holder in self._open:
-                holder.holds_main = True
+                holder.articles += 1
+        if tag in PAGE_PARTS:
+            for holder in self._open:
+                holder.wraps_page = True
         self._open[-1].children.append(element)
         if tag not in VOID:
             self._open.append(element)
@@ -94,6 +140,8 @@ class _Builder(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data):
+        if self._open[-1].tag == "head" and data.strip():
+            self._end_head()
         self._open[-1].children.append(data)
 
     def _close(self, tag: str, until: tuple[str, ...] = ()) -> None:
@@ -162,7 +210,7 @@ def _candidates(root: Element) -> Iterator[tuple[Element, bool]]:
         element, inside = waiting.pop()
         inside = inside or element.is_main
         waiting += [(child, inside) for child in element.children if isinstance(child, Element) and not child.is_removed(inside)]
-        if not (element.holds_main or element.is_main or element.tag in INLINE or element is root) \
+        if not (element.articles or element.is_main or element.tag in INLINE or element is root) \
                 and (element.tag in CONTAINERS or not inside):
             yield element, inside
 

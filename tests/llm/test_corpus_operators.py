@@ -93,6 +93,46 @@ PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></hea
 <p>One &amp; <b>two<br>three<p>shared words</p><div class="comments">nice</div></{main}><footer>&copy;</footer>"""
 
 
+ARTICLE = "<article><h1>News</h1><p>Story</p></article>"
+
+
+@pytest.mark.parametrize("page, text", [
+    (ARTICLE + '<aside class="sidebar"><article>More</article></aside>', "News Story"),
+    (ARTICLE + '<section class="comments"><article>Nice</article></section>', "News Story"),
+    (f'<div class="layout sidebar-right">{ARTICLE}</div>', "News Story"),
+    ("<html><head><title>Site</title><meta charset=utf-8><body><p>Story</p></body></html>", "Story"),
+    ("<head><link rel=x>Story", "Story"),
+    ("<title>Site</title><p>Story</p>", "Story"),
+    ("<form><header>Site</header><h1>News</h1><p>Story</p><footer>Imprint</footer></form>", "News Story"),
+    ("<p>Story</p><form><label>Your mail</label></form>", "Story"),
+    ('<div class="has-sidebar"><p>Story</p><div class="sidebar-left">More</div></div>', "Story"),
+    ('<article><p class="share-price">12.30</p><p class="notice">Cookies!</p></article>', "12.30"),
+    ('<div class="menu">Home</div>', ""),
+])
+def test_main_text_of_common_layouts(page, text):
+    assert main_text.main_text(page) == text
+
+
+def test_pages_per_host_are_counted_as_in_a_plain_loop(spark):
+    blocks = [f"<div><p>Block {n}</p></div>" for n in range(6)]
+    pages = [(page, f"http://h{page % 2}.org/{page}", f"<p>Text {page % 9}</p>" + "".join(block for n, block in enumerate(blocks) if page % (n + 2) == 0))
+             for page in range(40)]
+    surroundings: dict[tuple, set] = {}  # of each block on each host: the rest of the pages that have it
+    for page, _, html in pages:
+        for block in blocks:
+            if block in html:
+                surroundings.setdefault((page % 2, block), set()).add(html.replace(block, ""))
+    expected = {}
+    for page, _, html in pages:
+        for block in blocks:
+            if len(surroundings.get((page % 2, block), ())) >= main_text.MIN_PAGES:
+                html = html.replace(block, "")
+        expected[page] = " ".join(html.replace("<", " <").replace(">", "> ").replace("<p>", "").replace("</p>", "").replace("<div>", "").replace("</div>", "").split())
+    assert len({*expected.values()}) > 9 and any("Block" in text for text in expected.values())
+    found = main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {row["page_id"]: row["text"] for row in found.collect()} == expected
+
+
 def test_main_text_drops_markup_and_site_template(spark):
     pages = [(i, f"https://h{i % 2}.example/{i}", PAGE.format(site=f"Site {i % 2}", main="article" if i < 20 else "section") + f"<p>Page {i}") for i in range(40)]
     pages += [(40, None, None), (41, "x", ""), (42, "x", "<p>plain"), (42, "x", "<p>plain"), (43, "https://h0.example/", "<div>" * 3000 + "deep")]
