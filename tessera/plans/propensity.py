@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import materialize
+from tessera.session import materialize, new_scratch_path
 
 #: Days in which an order counts, and past dates to learn from, that far apart.
 AHEAD, DATES = 90, 6
@@ -46,6 +46,17 @@ def histories(sales: DataFrame, as_of: dt.date) -> DataFrame:
         F.max(F.col("day") >= F.col("date")).cast("double").alias("ordered")).where("orders > 0")
 
 
+def _fitted(rows: DataFrame, features: str) -> LogisticRegressionModel:
+    """A model of ``ordered``, read back from storage.
+
+    A model that was just fitted takes its training summary, and the session with
+    it, along to every task. That fails once the session has observed a write.
+    """
+    path = new_scratch_path(rows.sparkSession, "purchase-model")
+    LogisticRegression(featuresCol=features, labelCol="ordered", regParam=1e-4).fit(rows).save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def purchase_propensity(sales: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """``customer_id`` and ``probability`` of an order in the 90 days from ``as_of`` on, for customers with an earlier one.
 
@@ -71,10 +82,9 @@ def purchase_propensity(sales: DataFrame, as_of: dt.date | None = None) -> DataF
     if not mixed(False):
         ordered, customers = (sum(row[name] for row in outcomes.values()) for name in ("ordered", "customers"))
         return current.select("customer_id", F.lit(ordered / customers if customers else 0.0).alias("probability"))
-    model = LogisticRegression(labelCol="ordered", regParam=1e-4).fit(rows.where(F.col("date") < latest))
+    model = _fitted(rows.where(F.col("date") < latest), "features")
     scored = model.transform(current)
     if mixed(True):
         held_out = model.transform(rows.where(F.col("date") == latest)).select("ordered", F.col("rawPrediction").alias("score"))
-        adjusted = LogisticRegression(featuresCol="score", labelCol="ordered", regParam=1e-4).fit(held_out)
-        scored = adjusted.transform(scored.select("customer_id", F.col("rawPrediction").alias("score")))
+        scored = _fitted(held_out, "score").transform(scored.select("customer_id", F.col("rawPrediction").alias("score")))
     return scored.select("customer_id", vector_to_array("probability")[1].alias("probability"))

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tessera import catalog
@@ -52,6 +53,12 @@ def test_propensity_ranks_who_ordered(spark, data_root, scale):
     assert pairs >= 0.78 and abs(sum(found.values()) / len(found) - len(yes) / len(found)) < 0.05
 
 
+def test_propensity_after_an_observed_write(spark, data_root, scratch):
+    spark.range(3).observe(Observation("rows"), F.count("*").alias("n")).write.parquet(f"{scratch}/observed")
+    found = catalog.customer_purchase_propensity(spark, f"{data_root}/sf0.001")
+    assert found.where("probability between 0 and 1").count() == found.count() > 0
+
+
 def test_propensity_uses_nothing_later_and_needs_no_history(spark):
     rows = [(1, dt.date(2014, 1, 1), 5), (2, dt.date(2014, 1, 2), None), (None, dt.date(2014, 1, 2), 5), (3, None, 5), (4, dt.date(2014, 6, 1), 5)]
     sales = spark.createDataFrame(rows, "sls_cust_id long, sls_order_dt date, sls_sales int")
