@@ -266,6 +266,10 @@ def sales_product_asof(sales: DataFrame, products: DataFrame) -> DataFrame:
     lines join on (normalised short key, order month) before the exact range
     check.  A line therefore meets only the versions valid in its month, not
     a key's whole history; lines without a version keep NULLs.
+
+    The listing has many times the rows of the product table, which Spark's
+    size estimate doesn't see. So both sides are sorted, and the listing is
+    never gathered on the driver to be sent to every executor.
     """
     od = F.col("sls_order_dt")
     last = sales.agg(F.max(month_start(od))).first()[0]
@@ -289,7 +293,7 @@ def sales_product_asof(sales: DataFrame, products: DataFrame) -> DataFrame:
             & (month_start(od) == F.col("_vm"))
             & (F.col("version_start") <= od)
             & (F.col("_vend").isNull() | (F.col("_vend") >= od)))
-    return sales.join(months, cond, "left").select(
+    return sales.join(months.hint("merge"), cond, "left").select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", od.alias("order_date"), "sls_sales",
         "sls_quantity", "prd_id", "version_cost", "version_start")
 

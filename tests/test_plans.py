@@ -47,3 +47,8 @@ def test_newest_customer_is_an_aggregation(spark, data_root):
     df = catalog.silver_tables(spark, f"{data_root}/sf0.001", names=("crm_cust_info",))["crm_cust_info"]
     plan = _plan(df)
     assert "Window" not in plan and "Aggregate" in plan
+
+
+def test_version_months_are_not_broadcast(spark, data_root):
+    joins = [line for line in _plan(catalog.sales_product_asof(spark, f"{data_root}/sf0.001")).splitlines() if "Join" in line]
+    assert "SortMergeJoin" in joins[0]
