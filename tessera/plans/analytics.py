@@ -16,6 +16,7 @@ from tessera.functions.dates import month_start, months_between_starts
 from tessera.functions.text import key_norm
 from tessera.operators.history import current_versions
 from tessera.plans.silver import sales_rules
+from tessera.session import materialize
 
 
 def _clean(raw_sales: DataFrame) -> DataFrame:
@@ -104,15 +105,25 @@ def baskets(raw_sales: DataFrame) -> DataFrame:
     return _basket_lines(raw_sales).groupBy("sls_ord_num").agg(F.array_sort(F.collect_list("item")).alias("items"))
 
 
+#: Basket entries for which one task builds its tree of shared item sequences.
+ENTRIES_PER_TREE = 100_000
+
+
 def frequent_itemsets(basket_rows: DataFrame, min_orders: int) -> DataFrame:
-    """Every item set contained in at least ``min_orders`` baskets (parallel FP-growth)."""
-    n = basket_rows.count()
+    """Every item set contained in at least ``min_orders`` baskets (parallel FP-growth).
+
+    Tasks hold trees of their baskets in memory, so the number of tasks grows
+    with the baskets, which are stored once for the passes over them.
+    """
+    stored = materialize(basket_rows.select("items"), "baskets")
+    n, entries = stored.agg(F.count(F.lit(1)), F.sum(F.size("items"))).first()
     if n == 0:
         return basket_rows.sparkSession.createDataFrame([], "items array<string>, freq long")
     # FP-growth keeps sets with count >= ceil(minSupport * n); half an order
     # below the threshold makes that bound exactly min_orders.
     support = max(min_orders - 0.5, 0.0) / n
-    model = FPGrowth(itemsCol="items", minSupport=support).fit(basket_rows.select("items"))
+    trees = entries // ENTRIES_PER_TREE + 1
+    model = FPGrowth(itemsCol="items", minSupport=support, numPartitions=trees).fit(stored.repartition(trees))
     return model.freqItemsets.where(F.col("freq") >= min_orders).select(
         F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
 

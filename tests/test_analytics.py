@@ -22,6 +22,14 @@ def _baskets_py(raw):
     return list(baskets.values())
 
 
+def test_frequent_sets_use_more_tasks_for_more_baskets(spark, monkeypatch):
+    monkeypatch.setattr(analytics, "ENTRIES_PER_TREE", 50, raising=False)
+    rows = spark.createDataFrame([(["a", "b", f"c{n}"],) for n in range(200)], "items array<string>").coalesce(1)
+    found = analytics.frequent_itemsets(rows, 200)
+    assert found.rdd.getNumPartitions() == 13
+    assert sorted((tuple(row["items"]), row["freq"]) for row in found.collect()) == [(("a",), 200), (("a", "b"), 200), (("b",), 200)]
+
+
 def test_frequent_sets_match_brute_force(spark, data_root):
     raw = _sales(spark, data_root)
     min_orders = 20
