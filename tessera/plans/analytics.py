@@ -9,7 +9,7 @@ parallel FP-growth, which never enumerates the item pairs of a basket.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import month_start, months_between_starts
@@ -293,14 +293,13 @@ def product_recommendations(raw_sales: DataFrame, k: int = RECOMMENDATIONS_PER_C
 
     Preferences are the number of distinct orders in which a customer bought
     a product.  Customers and products get dense integer ids from the
-    parallel position operator.  To return ``k`` unbought products exactly,
-    customers are grouped by how many distinct products they bought (up to
-    16, up to 128, more), and each group asks for ``k`` plus its largest
-    count; bought products are then removed and the best ``k`` kept.
+    parallel position operator.  The best products are found exactly, without
+    scoring those that can't be among them (see ``tessera.operators.top_scores``).
     """
     from pyspark.ml.recommendation import ALS
 
     from tessera.operators.ordering import with_positions
+    from tessera.operators.top_scores import top_scores
 
     clean = _clean(raw_sales).select(
         F.col("sls_cust_id").alias("customer_id"),
@@ -312,30 +311,14 @@ def product_recommendations(raw_sales: DataFrame, k: int = RECOMMENDATIONS_PER_C
                            "u", label="als-users")
     items = with_positions(prefs.select("product_key").distinct(), [F.col("product_key")],
                            "i", label="als-items")
-    ratings = (prefs.join(users, "customer_id").join(items, "product_key")
-               .select(F.col("u").cast("int"), F.col("i").cast("int"), "orders"))
-    n_items = items.count()
+    ratings = materialize(prefs.join(users, "customer_id").join(items, "product_key")
+                          .select(F.col("u").cast("int"), F.col("i").cast("int"), "orders"), "ratings")
     als = ALS(userCol="u", itemCol="i", ratingCol="orders", implicitPrefs=True, rank=rank,
               maxIter=max_iter, regParam=0.05, alpha=10.0, seed=seed,
               coldStartStrategy="drop", nonnegative=True)
     model = als.fit(ratings)
-    bought = ratings.groupBy("u").agg(F.count(F.lit(1)).alias("_n"))
-    tier = F.when(F.col("_n") <= 16, 16).when(F.col("_n") <= 128, 128).otherwise(-1)
-    tiers = bought.withColumn("_tier", tier)
-    recs = None
-    for row in tiers.groupBy("_tier").agg(F.max("_n").alias("_max")).collect():
-        bound = row["_tier"] if row["_tier"] > 0 else row["_max"]
-        subset = tiers.where(F.col("_tier") == row["_tier"]).select("u")
-        part = model.recommendForUserSubset(subset, min(n_items, k + bound))
-        recs = part if recs is None else recs.unionByName(part)
-    if recs is None:
-        return raw_sales.sparkSession.createDataFrame(
-            [], "customer_id long, product_key string, rank int, score double")
-    flat = recs.select("u", F.posexplode("recommendations").alias("_p", "_r")).select(
-        "u", F.col("_r.i").alias("i"), F.col("_r.rating").alias("score"))
-    unbought = flat.join(ratings.select("u", "i"), ["u", "i"], "left_anti")
-    w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i").asc())
-    top = unbought.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return (top.join(users, "u").join(items, "i")
+    bought = ratings.groupBy(F.col("u").alias("id")).agg(F.collect_list("i").alias("excluded"))
+    top = top_scores(model.userFactors.join(bought, "id"), model.itemFactors, k)
+    return (top.join(users, F.col("user") == F.col("u")).join(items, F.col("item") == F.col("i"))
             .select("customer_id", "product_key", F.col("rank").cast("int"),
                     F.col("score").cast("double")))
