@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def left_lookup(df: DataFrame, lookup: DataFrame, left_key: Column, right_key: Column,
+def left_lookup(df: DataFrame, lookup: DataFrame, left_key: Column | str, right_key: Column,
                 columns: Sequence[str]) -> DataFrame:
     """Left-join ``lookup``'s ``columns`` onto ``df`` where the keys are equal.
 
     Keys are computed columns, so callers pass normalised forms (case, spaces).
+    The name of a column of ``df`` will do as well; lookups one after another
+    by the same named column shuffle ``df`` once.
     Unmatched rows keep NULLs; a repeated lookup key multiplies the row.
     Adaptive execution broadcasts a small lookup and splits hot keys of ``df``.
     """
     right = lookup.select(right_key.alias("_lookup_key"), *columns)
+    if isinstance(left_key, str):
+        return df.join(right, F.col(left_key) == F.col("_lookup_key"), "left").drop("_lookup_key")
     return (df.withColumn("_left_key", left_key)
             .join(right, F.col("_left_key") == F.col("_lookup_key"), "left")
             .drop("_left_key", "_lookup_key"))

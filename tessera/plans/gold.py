@@ -29,11 +29,10 @@ def enrich_customers(customers: DataFrame, demographics: DataFrame,
     a repeated ERP id multiplies the customer.
     """
     cust = customers.select("cst_id", "cst_key", "cst_firstname", "cst_lastname",
-                            "cst_marital_status", "cst_gndr", "cst_create_date")
-    with_demo = left_lookup(cust, demographics, key_norm(F.col("cst_key")),
-                            key_norm(F.col("cid")), ["bdate", "gen"])
-    return left_lookup(with_demo, locations, key_norm(F.col("cst_key")),
-                       key_norm(F.col("cid")), ["cntry"])
+                            "cst_marital_status", "cst_gndr", "cst_create_date",
+                            key_norm(F.col("cst_key")).alias("_customer"))
+    with_demo = left_lookup(cust, demographics, "_customer", key_norm(F.col("cid")), ["bdate", "gen"])
+    return left_lookup(with_demo, locations, "_customer", key_norm(F.col("cid")), ["cntry"]).drop("_customer")
 
 
 def customer_dimension_rows(enriched: DataFrame) -> DataFrame:

@@ -273,7 +273,7 @@ class Change:
         start, version = time.monotonic(), _time_ordered()
         written, folder = Observation(f"write_{layer}_{table}_{version[-8:]}"), f"{self.store._table_dir(layer, table)}/v={version}"
         self.store._written[folder] = self
-        df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(folder, compression="zstd")
         return WriteResult(layer, table, version, int(written.get["rows"]), time.monotonic() - start)
 
     def has(self, layer: str, table: str) -> bool:

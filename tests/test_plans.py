@@ -1,6 +1,7 @@
 """Physical plans: pruning and pushdown at the scan, no Python, no single-task windows."""
 
 from tessera import catalog
+from tessera.plans import gold
 
 
 def _plan(df):
@@ -52,3 +53,17 @@ def test_newest_customer_is_an_aggregation(spark, data_root):
 def test_version_months_are_not_broadcast(spark, data_root):
     joins = [line for line in _plan(catalog.sales_product_asof(spark, f"{data_root}/sf0.001")).splitlines() if "Join" in line]
     assert "SortMergeJoin" in joins[0]
+
+
+def test_customers_are_shuffled_once_for_both_erp_lookups(spark):
+    names = ("cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date")
+    customers = spark.range(9).selectExpr(*(f"string(id) {name}" for name in names))
+    demographics = spark.range(9).selectExpr("string(id) cid", "date'2000-01-01' bdate", "'M' gen")
+    locations = spark.range(9).selectExpr("string(id) cid", "'France' cntry")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(gold.enrich_customers(customers, demographics, locations))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange hashpartitioning") == 3
