@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COMPACT_DATE_PATTERN = "yyyyMMdd"  # how the order system writes dates as integers
 
+def _calendar_date(c: Column) -> Column:
+    """The date that an integer ``yyyyMMdd`` stands for, NULL if the calendar doesn't have it.
 
-def _compact_text(c: Column) -> Column:
-    return c.cast("string")
+    It is worked out from the number, as parsing its text takes several times as
+    long as all other rules of an order line. An impossible month or day moves the
+    result on to another date, which then doesn't read like the number.
+    """
+    number = F.when(c.between(10_000_000, 99_999_999), c).cast("int")
+    month = F.call_function("div", number, F.lit(100)).cast("int") % 100
+    new_year = F.make_date(F.call_function("div", number, F.lit(10_000)).cast("int"), F.lit(1), F.lit(1))
+    date = F.date_add(F.add_months(new_year, month - 1), number % 100 - 1)
+    return F.when(F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date) == number, date)
 
 
 def parse_compact_date(c: Column, strict: bool = False) -> Column:
@@ -19,22 +27,20 @@ def parse_compact_date(c: Column, strict: bool = False) -> Column:
     characters long give NULL.  An impossible calendar date gives NULL, or an
     error when ``strict`` is set.
     """
-    s = _compact_text(c)
-    parsed = F.try_to_date(s, COMPACT_DATE_PATTERN)
-    if strict:
-        parsed = F.when(parsed.isNull(), F.raise_error(
-            F.concat(F.lit("impossible compact date: "), s))).otherwise(parsed)
-    return F.when(c.isNull() | (c == 0) | (F.length(s) != 8), F.lit(None).cast("date")) \
-        .otherwise(parsed)
+    parsed = _calendar_date(c)
+    if not strict:
+        return parsed
+    s = c.cast("string")
+    return F.when(parsed.isNull() & (F.length(s) == 8), F.raise_error(
+        F.concat(F.lit("impossible compact date: "), s)).cast("date")).otherwise(parsed)
 
 
 def compact_date_class(c: Column) -> Column:
     """Classify a compact date: null, zero, bad_length, impossible or valid."""
-    s = _compact_text(c)
     return (F.when(c.isNull(), F.lit("null"))
             .when(c == 0, F.lit("zero"))
-            .when(F.length(s) != 8, F.lit("bad_length"))
-            .when(F.try_to_date(s, COMPACT_DATE_PATTERN).isNull(), F.lit("impossible"))
+            .when(F.length(c.cast("string")) != 8, F.lit("bad_length"))
+            .when(_calendar_date(c).isNull(), F.lit("impossible"))
             .otherwise(F.lit("valid")))
 
 

@@ -69,6 +69,12 @@ def test_compact_dates(spark):
         ["valid", "zero", "bad_length", "bad_length", "null", "impossible", "impossible", "valid"]
 
 
+def test_compact_dates_are_worked_out_without_text(spark, capsys):
+    spark.createDataFrame([(20110105,)], "v int").select(parse_compact_date(F.col("v")).alias("d")).explain()
+    plan = capsys.readouterr().out
+    assert "make_date" in plan and "as string" not in plan and "gettimestamp" not in plan
+
+
 def test_strict_compact_dates_raise(spark):
     import pytest
     df = spark.createDataFrame([(20230230,)], "v int")
