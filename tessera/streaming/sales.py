@@ -19,12 +19,13 @@ recomputed from stored lines and overwritten, so they never double count.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.dates import month_start
-from tessera.operators.history import earlier_first, latest_per_key
+from tessera.functions.dates import month_start, parse_compact_date
 from tessera.plans.incremental import line_key
 from tessera.plans.silver import sales_rules
 from tessera.schemas import SALES_COLUMNS
@@ -39,6 +40,15 @@ def _order_bucket(order_date) -> F.Column:
                       F.lit(_NO_MONTH))
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Every distinct raw line once, with its earliest arrival.
+
+    Grouping by the columns themselves needs no sort, and each task drops its
+    copies before the shuffle.
+    """
+    return rows.groupBy(*SALES_COLUMNS).agg(F.min("received_at").alias("received_at"))
+
+
 class SalesStream:
     """Stored clean sales fed by a stream of arriving lines."""
 
@@ -67,33 +77,27 @@ class SalesStream:
         """Apply one micro-batch; an epoch already recorded is skipped unless ``force``."""
         if not force and self.epochs.done(epoch):
             return
-        rows = (batch.withColumn("line_key", line_key())
-                .withColumn("arrival_day", F.to_date("received_at"))).persist()
-        try:
-            self._apply(rows, epoch)
-        finally:
-            rows.unpersist()
+        self._apply(batch, epoch)
         self.epochs.mark(epoch)
 
     def _apply(self, rows: DataFrame, epoch: int) -> None:
         spark = self.spark
-        # One small row per arrival day of the batch: written as one file.
-        (rows.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("lines_received"))
-         .withColumn("epoch", F.lit(epoch)).coalesce(1)
+        # Lines per arrival day and order month of the batch (a few values), from two columns.
+        touched = (rows.groupBy(F.to_date("received_at").alias("arrival_day"),
+                                _order_bucket(parse_compact_date(F.col("sls_order_dt"))).alias("b"))
+                   .count().collect())
+        buckets = sorted({r["b"] for r in touched})
+        received = Counter()
+        for r in touched:
+            received[r["arrival_day"]] += r["count"]
+        days = sorted(received)
+        (spark.createDataFrame([(day, received[day], epoch) for day in days],
+                               "arrival_day date, lines_received long, epoch int").coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(self.arrivals))
-        earliest = latest_per_key(
-            rows.select("line_key", *SILVER_STREAM_COLUMNS, "arrival_day",
-                        earlier_first(F.col("received_at")).alias("_e")),
-            "line_key", ["_e"]).drop("_e")
-        clean = sales_rules(earliest, extra=("received_at", "arrival_day", "line_key")) \
+        clean = sales_rules(first_arrivals(rows), extra=("received_at", F.to_date("received_at").alias("arrival_day"),
+                                             line_key().alias("line_key"))) \
             .withColumn("order_bucket", _order_bucket(F.col("sls_order_dt")))
-        # The order months and arrival days the batch touches (a few values).
-        touched = (sales_rules(rows, extra=("arrival_day",))
-                   .select(_order_bucket(F.col("sls_order_dt")).alias("b"), "arrival_day")
-                   .distinct().collect())
-        buckets = sorted({r["b"] for r in touched})
-        days = sorted({r["arrival_day"] for r in touched})
         self._has_lines = self._has_lines or path_exists(spark, self.lines)
         if self._has_lines:
             stored = spark.read.parquet(self.lines) \

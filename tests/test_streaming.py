@@ -5,7 +5,7 @@ import datetime as dt
 
 from tessera.streaming import alerts
 from tessera.streaming.common import file_stream, run_available
-from tessera.streaming.sales import SalesStream
+from tessera.streaming.sales import SalesStream, first_arrivals
 
 SCHEMA = ("sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt int, "
           "sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int, "
@@ -65,3 +65,14 @@ def test_late_line_alerts(spark, scratch):
                                          f"{scratch}/ck"))
     late = spark.read.parquet(f"{scratch}/late").collect()
     assert sorted((r.sls_ord_num, r.delay_days) for r in late) == [("SO1", 8), ("SO4", 69)]
+
+
+def test_copies_in_a_batch_are_dropped_without_a_sort(spark, capsys):
+    # Made-up lines: one arrives twice, one of NULLs twice at once, one differs in its price.
+    early, late = dt.datetime(2015, 1, 1, 8), dt.datetime(2015, 1, 2, 8)
+    line, gaps = ("SO1", "A", 1, 20141230, 20150102, 0, 10, 2, 5), ("SO1", None, None, None, None, None, None, None, None)
+    rows = spark.createDataFrame([(*line, late), (*line, early), (*gaps, late), (*gaps, late), (*line[:-1], 6, late)], SCHEMA)
+    found = first_arrivals(rows)
+    found.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert {tuple(row) for row in found.collect()} == {(*line, early), (*gaps, late), (*line[:-1], 6, late)} and found.count() == 3
