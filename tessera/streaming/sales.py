@@ -49,6 +49,16 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SALES_COLUMNS).agg(F.min("received_at").alias("received_at"))
 
 
+def not_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``line_key`` isn't among those of ``stored``.
+
+    Many stored keys are shuffled for few new lines, so they go as bytes, which
+    take half the room of their text.
+    """
+    keys = stored.select(F.unhex("line_key").alias("_stored"))
+    return lines.join(keys, F.unhex("line_key") == F.col("_stored"), "left_anti")
+
+
 class SalesStream:
     """Stored clean sales fed by a stream of arriving lines."""
 
@@ -95,14 +105,14 @@ class SalesStream:
                                "arrival_day date, lines_received long, epoch int").coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(self.arrivals))
-        clean = sales_rules(first_arrivals(rows), extra=("received_at", F.to_date("received_at").alias("arrival_day"),
-                                             line_key().alias("line_key"))) \
+        clean = sales_rules(first_arrivals(rows), extra=(
+            "received_at", F.to_date("received_at").alias("arrival_day"), line_key().alias("line_key"))) \
             .withColumn("order_bucket", _order_bucket(F.col("sls_order_dt")))
         self._has_lines = self._has_lines or path_exists(spark, self.lines)
         if self._has_lines:
             stored = spark.read.parquet(self.lines) \
-                .where(F.col("order_bucket").isin(*buckets)).select("line_key")
-            clean = clean.join(stored, "line_key", "left_anti")
+                .where(F.col("order_bucket").isin(*buckets))
+            clean = not_stored(clean, stored)
         # Lines of an order month are gathered into few files; a large month is split.
         (clean.withColumn("epoch", F.lit(epoch)).hint("rebalance", "order_bucket")
          .write.mode("append").partitionBy("order_bucket", "epoch").parquet(self.lines))

@@ -5,7 +5,7 @@ import datetime as dt
 
 from tessera.streaming import alerts
 from tessera.streaming.common import file_stream, run_available
-from tessera.streaming.sales import SalesStream, first_arrivals
+from tessera.streaming.sales import SalesStream, first_arrivals, not_stored
 
 SCHEMA = ("sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt int, "
           "sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int, "
@@ -76,3 +76,12 @@ def test_copies_in_a_batch_are_dropped_without_a_sort(spark, capsys):
     found.explain()
     assert "Sort" not in capsys.readouterr().out
     assert {tuple(row) for row in found.collect()} == {(*line, early), (*gaps, late), (*line[:-1], 6, late)} and found.count() == 3
+
+
+def test_stored_lines_are_found_by_the_bytes_of_their_keys(spark):
+    # Made-up keys; one is stored twice.
+    lines = spark.createDataFrame([("00ff", 1), ("ab01", 2), ("ab02", 3)], "line_key string, n int")
+    stored = spark.createDataFrame([("ab01", 1.5), ("ab01", 2.5), ("cd03", 3.5)], "line_key string, x double")
+    found = not_stored(lines, stored)
+    assert found.columns == ["line_key", "n"] and sorted(map(tuple, found.collect())) == [("00ff", 1), ("ab02", 3)]
+    assert "unhex(line_key" in found._jdf.queryExecution().optimizedPlan().toString()
